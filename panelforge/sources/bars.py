@@ -36,12 +36,16 @@ def bars_latest_version(price_bars: DataFrame) -> DataFrame:
 
     Ties on (fetched_at, run_id) are exact repeats, so any of them may win.
     Landing a file twice changes nothing, since a repeat never outranks itself.
+    Each column is its own ``max_by`` over the same version order, so every
+    column comes from the winning row, and Catalyst drops the aggregates (and
+    the Parquet columns) that a downstream query does not read.
     """
+    version = fetch_version()
     payload = [c for c in BAR_COLUMNS if c not in ("ticker", "bar_ts")]
     latest = price_bars.groupBy("ticker", "bar_ts").agg(
-        F.max_by(F.struct(*payload), fetch_version()).alias("v")
+        *[F.max_by(c, version).alias(c) for c in payload]
     )
-    return _clean_prices(latest.select("ticker", "bar_ts", *[F.col(f"v.{c}").alias(c) for c in payload]))
+    return _clean_prices(latest.select(*BAR_COLUMNS))
 
 
 def quarantine_reason(
