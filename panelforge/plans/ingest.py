@@ -19,13 +19,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelforge.operators import audit, timeseries
 from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import macro
-from panelforge.sources.tables import TableStore
+from panelforge.sources.tables import BucketedTable, TableStore
 from panelforge.schemas import PANEL_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -65,13 +66,17 @@ def run_ingest(
     lookahead: bool = True,
     table: str | None = None,
     csv_name: str | None = "panel_csv",
+    n_buckets: int = 16,
 ) -> IngestResult:
     """Build and store the raw panel; see the module docstring for the steps."""
     check_macro(land)
     filled = build_filled(land, lookahead)
     panel = timeseries.drop_missing_macro(filled, land.policy.required_macro).select(*PANEL_COLUMNS)
     table = table or ("panel_raw" if lookahead else "panel_raw_pit")
-    stored = store.replace(panel, table)
+    panel_table = BucketedTable(land.spark, store.path(table), n_buckets)
+    panel_table.replace_all(panel_table.with_bucket(panel))
+    store.replace(landing_state(land), f"{table}_state")
+    stored = panel_table.read().select(*PANEL_COLUMNS)
     csv_path = store.export_csv(stored, csv_name, ["ticker", "trade_date"]) if csv_name else None
     summary = audit.ingest_summary(stored).first()
     split = audit.market_split(stored, match="regex").first()
@@ -91,3 +96,78 @@ def run_ingest(
         n_uk_console=split["n_uk"],
         n_other_console=split["n_other"],
     )
+
+
+def landing_state(land: Landing) -> DataFrame:
+    """What a stored panel reflects: landed run ids, chosen macro downloads, and the seed list.
+
+    Rows are (kind, value): one ``run`` row per run id that landed bars or
+    profiles, one ``download`` row per chosen macro download, and one
+    ``watchlist`` row holding a hash of the distinct seed values.
+    """
+    runs = (
+        land.price_bars.select("run_id")
+        .unionByName(land.table("asset_profiles").select("run_id"))
+        .distinct()
+        .select(F.lit("run").alias("kind"), F.col("run_id").alias("value"))
+    )
+    chosen = macro.macro_download_check(land.downloads).where(F.col("chosen_download_id").isNotNull())
+    downloads = chosen.select(F.lit("download").alias("kind"), F.col("chosen_download_id").alias("value"))
+    seeds = land.watchlist.select(F.xxhash64("ticker").alias("h")).distinct()
+    seed_hash = seeds.agg(
+        F.lit("watchlist").alias("kind"),
+        F.coalesce(F.bit_xor("h"), F.lit(0)).cast("bigint").alias("value"),
+    )
+    return runs.unionByName(downloads).unionByName(seed_hash)
+
+
+def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw", n_buckets: int = 16) -> DataFrame:
+    """Bring ``panel_raw`` up to date with the landing, redoing only what changed.
+
+    The stored panel is committed together with its state table (written
+    after the panel), which records the runs and downloads it reflects. On a
+    restart:
+
+    * no state, a changed seed list or a changed macro download: full ingest
+      (a macro change can move every ticker's values);
+    * nothing new: the table is left unchanged;
+    * new runs: every ticker fetched by them lands in a hash bucket; those
+      buckets are recomputed from the whole landing and replaced. A new run can
+      restate any earlier session, and the fills run over whole tickers, so
+      recomputing whole tickers keeps them exact; tickers that stop being ok
+      disappear with their bucket's rewrite.
+
+    An attempt that stopped before committing its state is simply redone, so
+    the result equals a full rebuild whatever point the attempt reached.
+    """
+    spark: SparkSession = land.spark
+    panel_table = BucketedTable(spark, store.path(table), n_buckets)
+    state_name = f"{table}_state"
+    if not store.exists(state_name) or not panel_table.exists():
+        return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
+    check_macro(land)
+    ensure_checkpoint_dir(spark)
+    current = landing_state(land).checkpoint(eager=True)
+    stored = store.read(state_name).checkpoint(eager=True)
+    context = F.col("kind").isin("download", "watchlist")
+    changed = current.where(context).exceptAll(stored.where(context)).union(
+        stored.where(context).exceptAll(current.where(context))
+    )
+    if not changed.isEmpty():
+        return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
+    new_runs = current.where(F.col("kind") == "run").join(
+        stored.where(F.col("kind") == "run"), ["kind", "value"], "left_anti"
+    ).select(F.col("value").alias("run_id"))
+    if new_runs.isEmpty():
+        return panel_table.read().select(*PANEL_COLUMNS)
+    fetched = (
+        land.price_bars.join(new_runs, "run_id", "left_semi").select("ticker")
+        .unionByName(land.table("asset_profiles").join(new_runs, "run_id", "left_semi").select("ticker"))
+    )
+    buckets = sorted(
+        r["bucket"] for r in panel_table.with_bucket(fetched).select("bucket").distinct().collect()
+    )
+    rows = panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)).where(F.col("bucket").isin(buckets))
+    panel_table.replace_buckets(rows.checkpoint(eager=True), buckets)
+    store.replace(current, state_name)
+    return panel_table.read().select(*PANEL_COLUMNS)

@@ -18,6 +18,7 @@ from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import bars, macro, profiles
 from panelforge.sources.tables import TableStore
+from panelforge.streaming.current import StreamTables
 
 
 def _land(spark: SparkSession, landing_dir: str, **kw) -> Landing:
@@ -208,6 +209,11 @@ def ingest_panel_no_lookahead(spark: SparkSession, landing_dir: str) -> DataFram
     return ingest.run_ingest(land, _store(spark, landing_dir), lookahead=False, csv_name=None).panel
 
 
+def ingest_panel_resume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bring table ``panel_raw`` up to date, recomputing only tickers touched by new runs."""
+    return ingest.run_ingest_resume(_land(spark, landing_dir), _store(spark, landing_dir))
+
+
 def panel_csv_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Export the raw panel as CSV files sorted by ticker and date; returns them read back."""
     land = _land(spark, landing_dir)
@@ -343,3 +349,19 @@ def universe_segment_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     selected = screening.sector_quota_select(eligible, land.sector_quotas)
     return screening.universe_segment_counts(land.sector_quotas, ranked, selected)
 
+
+
+# Streams ----------------------------------------------------------------------
+def bars_stream_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current-bars table kept up to date from the bar landing read as a stream."""
+    return StreamTables(spark, landing_dir).run_bars()
+
+
+def profile_stream_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current profile attributes kept up to date from the profile landing read as a stream."""
+    return StreamTables(spark, landing_dir).run_profiles()
+
+
+def panel_stream_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw panel kept current as bars and profiles land, both read as streams."""
+    return StreamTables(spark, landing_dir).run_panel()

@@ -36,6 +36,10 @@ class Landing:
     mode: str = "utc"
     policy: ScreenPolicy = DEFAULT_POLICY
     lags: dict = field(default_factory=lambda: dict(DEFAULT_LAGS))
+    # Optional already-current inputs (e.g. maintained by a stream) replacing
+    # the versions derived from the landed files.
+    latest_bars_input: DataFrame | None = None
+    profiles_input: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return landing.read_landing(self.spark, self.landing_dir, name)
@@ -51,6 +55,8 @@ class Landing:
 
     @cached_property
     def latest_bars(self) -> DataFrame:
+        if self.latest_bars_input is not None:
+            return self.latest_bars_input
         return bars.bars_latest_version(self.price_bars)
 
     @cached_property
@@ -63,6 +69,8 @@ class Landing:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        if self.profiles_input is not None:
+            return self.profiles_input
         return profiles.profile_defaults(self.table("asset_profiles"))
 
     @cached_property

@@ -16,14 +16,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    configured = checkpoint_root(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """Stable shared folder for checkpoints that must outlive a session (stream progress).
+
+    ``spark.checkpoint.dir`` when the cluster names one, else a folder under
+    the warehouse directory. Unlike ``SparkContext.getCheckpointDir()`` it has
+    no per-session suffix, so a restarted stream finds its progress.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir"
+    )
+    if configured:
+        return configured.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+
+
 def build_session(app_name: str = "panelforge", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off, for command-line runs."""
     builder = (

@@ -74,6 +74,20 @@ def latest_profiles(asset_profiles: DataFrame) -> DataFrame:
     )
 
 
+def latest_profile_rows(asset_profiles: DataFrame) -> DataFrame:
+    """Latest landed profile row per ticker, keeping its run id and fetch time."""
+    version = fetch_version()
+    return asset_profiles.groupBy("ticker").agg(
+        *[F.max_by(c, version).alias(c) for c in ("run_id", "fetched_at", "payload")]
+    )
+
+
+def attributes_of_payloads(latest: DataFrame) -> DataFrame:
+    """Profile attributes of one payload per ticker (see ``profile_attributes``)."""
+    parsed = latest.select("ticker", parse_payload("payload").alias("p")).select("ticker", "p.valid", "p.attrs")
+    return profile_attributes(parsed)
+
+
 def profile_attributes(parsed: DataFrame) -> DataFrame:
     """Sector, dividend yield and size from parsed profiles, with provider defaults.
 
@@ -100,8 +114,4 @@ def profile_attributes(parsed: DataFrame) -> DataFrame:
 
 def profile_defaults(asset_profiles: DataFrame) -> DataFrame:
     """One row per profiled ticker from its latest profile; older valid ones are not used."""
-    latest = latest_profiles(asset_profiles)
-    parsed = latest.select("ticker", parse_payload("payload").alias("p")).select(
-        "ticker", "p.valid", "p.attrs"
-    )
-    return profile_attributes(parsed)
+    return attributes_of_payloads(latest_profiles(asset_profiles))

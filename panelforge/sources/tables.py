@@ -89,3 +89,68 @@ class TableStore:
 
     def read_csv(self, name: str, schema=PANEL) -> DataFrame:
         return self.spark.read.schema(schema).options(**CSV_OPTIONS).csv(self.path(name))
+
+
+def bucket_of(ticker: str = "ticker", n_buckets: int = 16):
+    """Hash bucket of a symbol: the unit in which incremental jobs replace a table."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(ticker)), F.lit(n_buckets)).cast("int")
+
+
+class BucketedTable:
+    """A Parquet table partitioned by ``bucket`` = hash(ticker) mod ``n_buckets``.
+
+    Incremental jobs rewrite only the buckets a change touches, with Spark's
+    dynamic partition overwrite; every other bucket's files stay untouched.
+    Readers filtering on ``bucket`` read only those partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.n_buckets = n_buckets
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return self.read().where(F.col("bucket").isin([int(b) for b in buckets]))
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", bucket_of("ticker", self.n_buckets))
+
+    def replace_all(self, df: DataFrame) -> None:
+        """Rewrite the whole table from ``df`` (which carries ``bucket``)."""
+        df.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+
+    def replace_buckets(self, df: DataFrame, buckets: list[int]) -> None:
+        """Replace exactly ``buckets`` with the rows of ``df`` (which carries ``bucket``).
+
+        ``df`` must not read this table (checkpoint it first). Buckets that end
+        up with no rows are rewritten as empty partitions, so rows that should
+        disappear do.
+        """
+        from pyspark.sql import functions as F
+
+        present = {r["bucket"] for r in df.select("bucket").distinct().collect()}
+        if present:
+            (
+                df.where(F.col("bucket").isin(sorted(present)))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(self.path)
+            )
+        empty = df.limit(0).drop("bucket")
+        for b in sorted(set(int(x) for x in buckets) - present):
+            empty.write.mode("overwrite").parquet(f"{self.path}/bucket={b}")
