@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge import __version__
 from panelforge.operators import audit, timeseries
 from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
@@ -102,8 +103,10 @@ def landing_state(land: Landing) -> DataFrame:
     """What a stored panel reflects: landed run ids, chosen macro downloads, and the seed list.
 
     Rows are (kind, value): one ``run`` row per run id that landed bars or
-    profiles, one ``download`` row per chosen macro download, and one
-    ``watchlist`` row holding a hash of the distinct seed values.
+    profiles, one ``download`` row per chosen macro download, one
+    ``watchlist`` row holding a hash of the distinct seed values, and one
+    ``version`` row naming the library release that built the panel (a new
+    release may compute the panel differently, so it forces a rebuild).
     """
     runs = (
         land.price_bars.select("run_id")
@@ -118,7 +121,10 @@ def landing_state(land: Landing) -> DataFrame:
         F.lit("watchlist").alias("kind"),
         F.coalesce(F.bit_xor("h"), F.lit(0)).cast("bigint").alias("value"),
     )
-    return runs.unionByName(downloads).unionByName(seed_hash)
+    version = seed_hash.select(
+        F.lit("version").alias("kind"), F.xxhash64(F.lit(__version__)).alias("value")
+    )
+    return runs.unionByName(downloads).unionByName(seed_hash).unionByName(version)
 
 
 def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw", n_buckets: int = 16) -> DataFrame:
@@ -128,8 +134,9 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     after the panel), which records the runs and downloads it reflects. On a
     restart:
 
-    * no state, a changed seed list or a changed macro download: full ingest
-      (a macro change can move every ticker's values);
+    * no state, a changed seed list, a changed macro download or a new
+      library release: full ingest (a macro change can move every ticker's
+      values);
     * nothing new: the table is left unchanged;
     * new runs: every ticker fetched by them lands in a hash bucket; those
       buckets are recomputed from the whole landing and replaced. A new run can
@@ -149,7 +156,7 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     ensure_checkpoint_dir(spark)
     current = landing_state(land).checkpoint(eager=True)
     stored = store.read(state_name).checkpoint(eager=True)
-    context = F.col("kind").isin("download", "watchlist")
+    context = F.col("kind").isin("download", "watchlist", "version")
     changed = current.where(context).exceptAll(stored.where(context)).union(
         stored.where(context).exceptAll(current.where(context))
     )

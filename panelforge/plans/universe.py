@@ -1,8 +1,9 @@
 """Universe jobs: clean layer, quality report and the two selections.
 
-The clean layer is created only when absent, as the selection's contract
-requires; the selections read the layer they are given, and replace their own
-output tables on every run.
+The clean layer is created only when absent (an existing layer is kept even
+when stale, so a hand-corrected clean layer survives reruns); the selections
+read the layer they are given, and replace their own output tables on every
+run.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge import __version__
 from panelforge.plans.landing import Landing
 from panelforge.schemas import BAR_COLUMNS, LANDING, PANEL_COLUMNS
 from panelforge.session import ensure_checkpoint_dir
@@ -128,14 +129,15 @@ class StreamTables:
 
     # Panel ---------------------------------------------------------------
     def _context_fingerprint(self, land: Landing) -> str:
-        """Fingerprint of the inputs read as tables each batch: the seed list and the chosen macro downloads."""
+        """Fingerprint of what the panel depends on besides the streams: the seed list,
+        the chosen macro downloads and the library release."""
         seeds = land.watchlist.select(F.xxhash64("ticker").alias("h")).distinct()
         seed_row = seeds.agg(F.bit_xor("h").alias("s"), F.count(F.lit(1)).alias("n")).first()
         chosen = macro.macro_download_check(land.downloads).select(
             F.xxhash64("series_id", "chosen_download_id").alias("h")
         )
         macro_row = chosen.agg(F.bit_xor("h").alias("s"), F.count(F.lit(1)).alias("n")).first()
-        return f"{seed_row['s']}:{seed_row['n']}:{macro_row['s']}:{macro_row['n']}"
+        return f"{__version__}:{seed_row['s']}:{seed_row['n']}:{macro_row['s']}:{macro_row['n']}"
 
     def refresh_panel(self, buckets: list[int] | None) -> None:
         """Recompute the panel rows of every ticker in ``buckets`` (all buckets when None)."""
