@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from panelforge.operators import screening
 from panelforge.plans.landing import Landing
+from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,13 @@ def run_universe_assets(land: Landing, store: TableStore, clean: DataFrame | Non
 
 
 def run_universe_history(land: Landing, store: TableStore, clean: DataFrame | None = None) -> DataFrame:
-    """Full clean history of the selected assets; replaces table ``universe_history``."""
-    clean = land.clean() if clean is None else clean
+    """Full clean history of the selected assets; replaces table ``universe_history``.
+
+    The clean layer feeds both the selection and the history join, so it is
+    checkpointed once instead of being derived twice from the landing.
+    """
+    if clean is None:
+        ensure_checkpoint_dir(land.spark)
+        clean = land.clean().checkpoint(eager=True)
     selected = run_universe_assets(land, store, clean)
     return store.replace(screening.universe_asset_history(clean, selected), "universe_history")
