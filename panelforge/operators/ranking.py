@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.operators.sizing import checked_broadcast
 from panelforge.session import ensure_checkpoint_dir
 
 
@@ -61,7 +62,7 @@ def rank_within_groups(
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group_cols, span_keys)]
     cond.append(F.col("_part") == F.col("_span_part"))
-    joined = positioned.join(F.broadcast(spans), on=cond, how="inner")
+    joined = positioned.join(checked_broadcast(spans), on=cond, how="inner")
     rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     return joined.select(*df.columns, rank.alias(name))
 

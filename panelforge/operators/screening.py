@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.columns import is_uk_suffix, market_of, segment_of
 from panelforge.operators.ranking import rank_within_groups, top_k_within_groups
+from panelforge.operators.sizing import checked_broadcast
 from panelforge.policy import DEFAULT_POLICY, ETF_SECTOR, ScreenPolicy
 from panelforge.schemas import PANEL_COLUMNS
 
@@ -166,9 +167,9 @@ def apply_quotas(ranked: DataFrame, quotas: DataFrame) -> DataFrame:
 
     Sectors without a quota row and NULL sectors are dropped, and unused slots
     are not given to other sectors. The quota table is a fixed policy table of
-    a few dozen rows, so it is broadcast.
+    a few dozen rows, so it is broadcast (after a size check).
     """
-    q = F.broadcast(quotas.select("market", "sector", "quota"))
+    q = checked_broadcast(quotas.select("market", "sector", "quota"))
     return ranked.join(q, on=["market", "sector"], how="inner").where(
         F.col("sector_rank") <= F.col("quota")
     )
@@ -227,7 +228,7 @@ def universe_asset_history(clean: DataFrame, selected: DataFrame) -> DataFrame:
     """Every clean row (all dates) of a selected ticker, with its market and rank.
 
     The selection holds at most the sum of the quotas (a few hundred rows), so
-    it is broadcast to the panel scan.
+    it is broadcast to the panel scan (after a size check).
     """
-    sel = F.broadcast(selected.select("ticker", "market", "sector_rank"))
+    sel = checked_broadcast(selected.select("ticker", "market", "sector_rank"))
     return clean.join(sel, on="ticker", how="inner").select(*PANEL_COLUMNS, "market", "sector_rank")

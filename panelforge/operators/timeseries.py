@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import local_session_date, utc_session_date
+from panelforge.operators.sizing import checked_broadcast
 from panelforge.policy import DEFAULT_LAGS, MACRO_SERIES_COLUMNS
 from panelforge.schemas import MACRO_COLUMNS, PANEL_COLUMNS
 
@@ -68,7 +69,7 @@ def macro_left_join(panel: DataFrame, macro_wide: DataFrame) -> DataFrame:
     this is an exact join followed by fills, not an as-of join.
     """
     macro = macro_wide.withColumnRenamed("obs_date", "trade_date")
-    joined = panel.join(F.broadcast(macro), on="trade_date", how="left")
+    joined = panel.join(checked_broadcast(macro), on="trade_date", how="left")
     return joined.select(*PANEL_COLUMNS)
 
 
@@ -101,7 +102,7 @@ def macro_asof_attach(panel: DataFrame, macro_wide: DataFrame) -> DataFrame:
     last_day = macro_wide.agg(F.max("obs_date")).scalar()
     keyed = panel.drop(*MACRO_COLUMNS).withColumn("lookup", F.least(F.col("trade_date"), last_day))
     joined = keyed.join(
-        F.broadcast(cal.select(F.col("obs_date").alias("lookup"), *MACRO_COLUMNS)),
+        checked_broadcast(cal.select(F.col("obs_date").alias("lookup"), *MACRO_COLUMNS)),
         on="lookup",
         how="left",
     )

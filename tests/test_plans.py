@@ -55,3 +55,18 @@ def test_top_k_selection_limits_before_the_shuffle(spark, data_dir):
 def test_macro_table_is_broadcast(spark, data_dir):
     land = Landing(spark, os.path.join(data_dir, "sf0.001"))
     assert "BroadcastHashJoin" in plan_text(land.joined)
+
+
+def test_checked_broadcast_only_below_the_limit(spark):
+    from panelforge.operators.sizing import checked_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    hinted = big.join(checked_broadcast(small, max_rows=10), "k")
+    assert "BroadcastHashJoin" in plan_text(hinted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = big.join(checked_broadcast(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" not in plan_text(plain)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
