@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.columns import is_uk_suffix, local_session_date, regex_contains, utc_session_date
+from panelforge.functions.columns import (
+    is_uk_suffix,
+    local_session_date,
+    nan_to_null,
+    regex_contains,
+    utc_session_date,
+)
 from panelforge.policy import UNKNOWN_SECTOR
 from panelforge.schemas import BAR_COLUMNS
 
@@ -112,6 +118,27 @@ def duplicate_bar_report(price_bars: DataFrame) -> DataFrame:
     )
 
 
+def restated_bar_report(price_bars: DataFrame) -> DataFrame:
+    """Per landed ticker: sessions whose close was restated by another fetch, and the largest spread.
+
+    Providers restate adjusted closes when dividends or splits are applied
+    later, so a session fetched twice can carry two closes. ``n_restated``
+    counts sessions with at least two distinct non-missing closes;
+    ``max_close_spread`` is the largest max-minus-min close of a session
+    (0 when nothing was restated). Both levels aggregate map-side first.
+    """
+    close = nan_to_null("close")
+    per_session = price_bars.groupBy("ticker", "bar_ts").agg(
+        F.count_distinct(close).alias("n_closes"),
+        (F.max(close) - F.min(close)).alias("spread"),
+    )
+    return per_session.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count(F.when(F.col("n_closes") > 1, 1)).alias("n_restated"),
+        F.coalesce(F.max("spread"), F.lit(0.0)).alias("max_close_spread"),
+    )
+
+
 def landing_counts_approx(price_bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per exchange zone: exact rows and HyperLogLog estimates of tickers and sessions.
 

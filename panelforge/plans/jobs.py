@@ -45,6 +45,11 @@ def duplicate_bar_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audit.duplicate_bar_report(_land(spark, landing_dir).price_bars)
 
 
+def restated_bar_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per landed ticker: sessions whose close a later fetch restated."""
+    return audit.restated_bar_report(_land(spark, landing_dir).price_bars)
+
+
 def landing_counts_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per exchange zone: rows, and sketched distinct tickers and sessions."""
     return audit.landing_counts_approx(_land(spark, landing_dir).price_bars)
