@@ -65,11 +65,14 @@ def quarantine_reason(
 def bars_quarantine(price_bars: DataFrame) -> DataFrame:
     """Every landed bar (repeats included) that fails a check, with the first reason.
 
+    Rows are copied as landed, except that a NaN close is reported as NULL.
+
     The quarantine only reports; the panel keeps these rows because it never
     fills or drops prices.
     """
     flagged = price_bars.withColumn("reason", quarantine_reason())
-    return _clean_prices(flagged.where(F.col("reason").isNotNull())).select(*BAR_COLUMNS, "reason")
+    reported = flagged.where(F.col("reason").isNotNull()).withColumn("close", nan_to_null("close"))
+    return reported.select(*BAR_COLUMNS, "reason")
 
 
 def seeded_bars(latest: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -1,8 +1,5 @@
--- Landed bars failing a check, with the first failing reason.
-SELECT ticker, bar_ts, tz,
-       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+-- Landed bars failing a check, with the first failing reason; a NaN close reported as NULL.
+SELECT ticker, bar_ts, tz, open, high, low,
        CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
        volume, dividends, stock_splits, run_id, fetched_at, reason
 FROM (

@@ -6,6 +6,7 @@ All symbols, prices and payloads below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import Row
@@ -221,8 +222,15 @@ def test_quarantine_first_reason(spark):
         _bar("E", 2, 1, 1),
         _bar("F", 2, 1, 1, close=float("nan")),
     ]
-    out = {r.ticker: r.reason for r in bars.bars_quarantine(spark.createDataFrame(rows, schemas.PRICE_BARS)).collect()}
-    assert out == {"A": "missing_close", "B": "missing_volume", "C": "bad_zone", "D": "not_midnight", "F": "missing_close"}
+    nan_open = list(_bar("G", 2, 1, 1, close=float("nan")))
+    nan_open[3] = float("nan")
+    rows.append(tuple(nan_open))
+    got = {r.ticker: r for r in bars.bars_quarantine(spark.createDataFrame(rows, schemas.PRICE_BARS)).collect()}
+    out = {t: r.reason for t, r in got.items()}
+    assert out == {"A": "missing_close", "B": "missing_volume", "C": "bad_zone", "D": "not_midnight",
+                   "F": "missing_close", "G": "missing_close"}
+    # Rows are copied as landed; only a NaN close is reported as NULL.
+    assert got["G"].close is None and math.isnan(got["G"].open)
 
 
 def test_seed_matching_is_exact(spark):
