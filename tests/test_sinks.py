@@ -39,3 +39,26 @@ def test_ingest_job_replaces_and_clean_layer_is_kept(spark, data_dir):
     store.replace(raw.limit(3), "panel_raw")
     # The clean layer already exists, so it is left as it is.
     assert jobs.clean_panel_build(spark, small).count() == first.count()
+
+
+def test_bucket_replacement_keeps_others_and_empties_vacated(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from panelforge.sources.tables import BucketedTable
+
+    table = BucketedTable(spark, os.path.join(scratch, "buckets"), n_buckets=4)
+    names = [f"S{i}" for i in range(40)]
+    base = table.with_bucket(spark.createDataFrame([(n, 1) for n in names], "ticker string, v int"))
+    table.replace_all(base)
+    by_bucket = {}
+    for r in base.collect():
+        by_bucket.setdefault(r.bucket, []).append(r.ticker)
+    b_new, b_vacated = sorted(by_bucket)[:2]
+    # Bucket b_new gets new values; bucket b_vacated loses all its symbols.
+    update = base.where(F.col("bucket") == b_new).withColumn("v", F.lit(2))
+    table.replace_buckets(update, [b_new, b_vacated])
+    got = {r.ticker: r.v for r in table.read().collect()}
+    assert all(got[t] == 2 for t in by_bucket[b_new])
+    assert not any(t in got for t in by_bucket[b_vacated])
+    others = [t for b, ts in by_bucket.items() if b not in (b_new, b_vacated) for t in ts]
+    assert all(got[t] == 1 for t in others)
