@@ -175,21 +175,26 @@ def apply_quotas(ranked: DataFrame, quotas: DataFrame) -> DataFrame:
     )
 
 
-def sector_quota_select(eligible_rows: DataFrame, sector_quotas: DataFrame) -> DataFrame:
-    """The selection by asset: top-ranked screened tickers filling each sector's slots.
+def select_assets(assets: DataFrame, sector_quotas: DataFrame) -> DataFrame:
+    """Fill each (market, sector) slot count with the largest screened assets.
 
     Only ranks up to the largest quota can be selected, so the ranking is a
     top-k per (sector, market); ranks agree with ``sector_rank_assets``.
     """
     quotas = quota_table(sector_quotas)
     k = max_quota(quotas)
-    top = top_k_within_groups(screened_assets(eligible_rows), ["sector", "market"], _asset_order(), k, "sector_rank")
+    top = top_k_within_groups(assets, ["sector", "market"], _asset_order(), k, "sector_rank")
     top = top.withColumn("sector_rank", F.col("sector_rank").cast("int"))
     return apply_quotas(top, quotas).select(
         "ticker", "sector", "segment", "market", "aum", "sector_rank", "quota"
     )
 
 
+def sector_quota_select(eligible_rows: DataFrame, sector_quotas: DataFrame) -> DataFrame:
+    """The selection by asset: top-ranked screened tickers filling each sector's slots."""
+    return select_assets(screened_assets(eligible_rows), sector_quotas)
+
+
 def universe_rows(eligible_rows: DataFrame, sector_quotas: DataFrame) -> DataFrame:
     """The selection by daily row: top rows by size per (market, sector) slot count.
 

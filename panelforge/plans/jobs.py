@@ -255,9 +255,15 @@ def seed_not_ingested(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The three audit lists stacked as (check, ticker)."""
+    """The three audit lists stacked as (check, ticker).
+
+    Both panel-based lists need only the panel's distinct (ticker, sector)
+    pairs, a table of about one row per symbol; it is derived once and
+    checkpointed, so the panel is built once for the whole report.
+    """
     land = _land(spark, landing_dir)
-    panel = land.panel()
+    ensure_checkpoint_dir(spark)
+    panel = land.panel().select("ticker", "sector").distinct().checkpoint(eager=True)
     return audit.audit_report(
         audit.seed_not_ingested(land.watchlist, panel),
         audit.ingested_not_seeded(land.price_bars, land.watchlist),
@@ -349,10 +355,10 @@ def universe_asset_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 def universe_segment_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per quota slot: quota, ranked tickers and selected tickers."""
     land = _land(spark, landing_dir)
-    eligible = land.eligible_rows()
-    ranked = screening.screened_assets(eligible)
-    selected = screening.sector_quota_select(eligible, land.sector_quotas)
-    return screening.universe_segment_counts(land.sector_quotas, ranked, selected)
+    ensure_checkpoint_dir(spark)
+    assets = screening.screened_assets(land.eligible_rows()).checkpoint(eager=True)
+    selected = screening.select_assets(assets, land.sector_quotas)
+    return screening.universe_segment_counts(land.sector_quotas, assets, selected)
 
 
 
