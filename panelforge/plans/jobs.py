@@ -79,14 +79,14 @@ def bars_latest_version(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The merge keeps, per (ticker, bar_ts), the latest fetch; it is idempotent,
     so rerunning over the same landing leaves the table unchanged. The merged
-    result is checkpointed before the table is replaced, so the write never
-    reads the files it overwrites.
+    result is checkpointed before an existing table is replaced, so the write
+    never reads the files it overwrites.
     """
     land = _land(spark, landing_dir)
     store = _store(spark, landing_dir)
-    incoming = land.price_bars
-    if store.exists("bars_current"):
-        incoming = incoming.unionByName(store.read("bars_current"))
+    if not store.exists("bars_current"):
+        return store.replace(bars.bars_latest_version(land.price_bars), "bars_current")
+    incoming = land.price_bars.unionByName(store.read("bars_current"))
     ensure_checkpoint_dir(spark)
     merged = bars.bars_latest_version(incoming).checkpoint(eager=True)
     return store.replace(merged, "bars_current")
