@@ -10,7 +10,10 @@ replaces a version fetched later, and replaying a batch changes nothing.
 
 The merged buckets are checkpointed (reliable checkpoint in the shared
 checkpoint folder) before they replace the old ones, so a write never reads
-the files it overwrites and a lost executor only costs its own tasks.
+the files it overwrites and a lost executor only costs its own tasks. Each
+handler records the batch id it is applying; a batch that comes back after a
+stopped attempt (same id) rebuilds its buckets from all landed files rather
+than from stored buckets that the stopped attempt may have half replaced.
 """
 
 from __future__ import annotations
@@ -48,26 +51,40 @@ def _buckets_of(df: DataFrame, table: BucketedTable) -> list[int]:
     return sorted(r["bucket"] for r in table.with_bucket(df.select("ticker")).select("bucket").distinct().collect())
 
 
-def upsert_bars(batch: DataFrame, table: BucketedTable) -> list[int]:
-    """Merge landed bar rows into the current-bars table; returns the touched buckets."""
+def upsert_bars(batch: DataFrame, table: BucketedTable, rebuild_from: DataFrame | None = None) -> list[int]:
+    """Merge landed bar rows into the current-bars table; returns the touched buckets.
+
+    With ``rebuild_from`` (all landed bars), the touched buckets are rebuilt
+    from it instead of from their stored rows, which may be incomplete.
+    """
     buckets = _buckets_of(batch, table)
     if not buckets:
         return []
     rows = batch.select(*BAR_COLUMNS)
-    if table.exists():
+    if rebuild_from is not None:
+        base = table.with_bucket(rebuild_from.select(*BAR_COLUMNS)).where(F.col("bucket").isin(buckets))
+        rows = rows.unionByName(base.select(*BAR_COLUMNS))
+    elif table.exists():
         rows = rows.unionByName(table.read_buckets(buckets).select(*BAR_COLUMNS))
     merged = table.with_bucket(bars.bars_latest_version(rows)).checkpoint(eager=True)
     table.replace_buckets(merged, buckets)
     return buckets
 
 
-def upsert_profiles(batch: DataFrame, table: BucketedTable) -> list[int]:
-    """Merge landed profile rows into the current-profiles table; returns the touched buckets."""
+def upsert_profiles(batch: DataFrame, table: BucketedTable, rebuild_from: DataFrame | None = None) -> list[int]:
+    """Merge landed profile rows into the current-profiles table; returns the touched buckets.
+
+    With ``rebuild_from`` (all landed profiles), the touched buckets are
+    rebuilt from it instead of from their stored rows.
+    """
     buckets = _buckets_of(batch, table)
     if not buckets:
         return []
     rows = batch.select("ticker", "run_id", "fetched_at", "payload")
-    if table.exists():
+    if rebuild_from is not None:
+        base = table.with_bucket(rebuild_from.select("ticker", "run_id", "fetched_at", "payload"))
+        rows = rows.unionByName(base.where(F.col("bucket").isin(buckets)).drop("bucket"))
+    elif table.exists():
         rows = rows.unionByName(table.read_buckets(buckets).select("ticker", "run_id", "fetched_at", "payload"))
     latest = profiles.latest_profile_rows(rows)
     attrs = profiles.attributes_of_payloads(latest.select("ticker", "payload"))
@@ -99,6 +116,20 @@ class StreamTables:
         self.panel = BucketedTable(spark, self.store.path("panel_raw"), n_buckets)
         ensure_checkpoint_dir(spark)
 
+    def _replayed(self, query: str, batch_id: int) -> bool:
+        """Record that ``batch_id`` is being applied; True if it was recorded before.
+
+        A micro-batch is run again with the same id only when an earlier
+        attempt did not finish, so its bucket rewrites may be partial.
+        """
+        name = f"_progress/{query}-applying"
+        before = self.store.read(name).first()["batch_id"] if self.store.exists(name) else None
+        self.store.replace(self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint"), name)
+        return before == batch_id
+
+    def _landed(self, name: str) -> DataFrame:
+        return self.spark.read.schema(LANDING[name]).parquet(f"{self.landing_dir.rstrip('/')}/{name}.parquet*")
+
     def checkpoint(self, query: str) -> str:
         """Stream progress, kept beside the tables it describes so the two never disagree."""
         return self.store.path(f"_progress/{query}")
@@ -108,7 +139,8 @@ class StreamTables:
         """Bring the current-bars table up to date with every landed bar file."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            touched = upsert_bars(batch, self.bars)
+            rebuild = self._landed("price_bars") if self._replayed("bars_current", batch_id) else None
+            touched = upsert_bars(batch, self.bars, rebuild)
             log.info("bars batch %d touched %d buckets", batch_id, len(touched))
 
         stream = landing_stream(self.spark, self.landing_dir, "price_bars", max_files_per_trigger)
@@ -120,7 +152,8 @@ class StreamTables:
         """Bring the current-profiles table up to date with every landed profile file."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            touched = upsert_profiles(batch, self.profiles)
+            rebuild = self._landed("asset_profiles") if self._replayed("profiles_current", batch_id) else None
+            touched = upsert_profiles(batch, self.profiles, rebuild)
             log.info("profiles batch %d touched %d buckets", batch_id, len(touched))
 
         stream = landing_stream(self.spark, self.landing_dir, "asset_profiles", max_files_per_trigger)
@@ -184,8 +217,11 @@ class StreamTables:
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                touched = set(upsert_bars(batch.where(F.col("kind") == "bar"), self.bars))
-                touched |= set(upsert_profiles(batch.where(F.col("kind") == "profile"), self.profiles))
+                replayed = self._replayed("panel_raw", batch_id)
+                bar_base = self._landed("price_bars") if replayed else None
+                prof_base = self._landed("asset_profiles") if replayed else None
+                touched = set(upsert_bars(batch.where(F.col("kind") == "bar"), self.bars, bar_base))
+                touched |= set(upsert_profiles(batch.where(F.col("kind") == "profile"), self.profiles, prof_base))
                 self.refresh_panel(sorted(touched))
                 log.info("panel batch %d refreshed %d buckets", batch_id, len(touched))
             finally:

@@ -101,3 +101,24 @@ def test_resume_after_new_runs_and_interruption(spark, src):
     got = ingest.run_ingest_resume(Landing(spark, landing), store)
     assert rows(got) == full
     assert rows(ingest.run_ingest_resume(Landing(spark, landing), store)) == full
+
+
+def test_bar_stream_recovers_from_a_stopped_batch(spark, src):
+    all_runs = _runs(pq.read_table(os.path.join(src, "price_bars.parquet")))
+    landing = make_landing(src, runs_wanted=set(all_runs[:2]))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = StreamTables(spark, landing, root=root)
+    tables.run_bars(max_files_per_trigger=1)
+    last = tables.store.read("_progress/bars_current-applying").first()["batch_id"]
+    add_runs(src, landing, runs_wanted=set(all_runs[2:]))
+    # Simulated stop: the next batch recorded its id and emptied the buckets it
+    # had started to replace, then the process ended before the batch committed.
+    tables.store.replace(spark.createDataFrame([(last + 1,)], "batch_id bigint"), "_progress/bars_current-applying")
+    next_file = spark.read.parquet(os.path.join(landing, "price_bars.parquet", f"run-{all_runs[2]}.parquet"))
+    buckets = sorted(r["bucket"] for r in tables.bars.with_bucket(next_file).select("bucket").distinct().collect())
+    before = tables.bars.read().count()
+    tables.bars.replace_buckets(tables.bars.read().limit(0).checkpoint(eager=True), buckets)
+    assert tables.bars.read().count() < before
+    got = StreamTables(spark, landing, root=root).run_bars(max_files_per_trigger=1)
+    expected = bars.bars_latest_version(spark.read.parquet(os.path.join(src, "price_bars.parquet")))
+    assert rows(got) == rows(expected.select(*BAR_COLUMNS))
