@@ -27,9 +27,26 @@ def numeric_coerce(c: str | Column) -> Column:
     return nan_to_null(F.trim(_col(c)).try_cast("double"))
 
 
+def suffix_match(c: str | Column, suffix: str) -> Column:
+    """True when the text ends with ``suffix``, ignoring ASCII case (SQL ``ILIKE '%suffix'``)."""
+    return F.lower(_col(c)).endswith(suffix.lower())
+
+
 def is_uk_suffix(ticker: str | Column = "ticker") -> Column:
     """True when the symbol ends with '.L' in any ASCII case (London listing)."""
-    return F.lower(_col(ticker)).endswith(".l")
+    return suffix_match(ticker, ".L")
+
+
+def date_parse(text: str | Column, fmt: str = "yyyy-MM-dd", what: str | Column = "value") -> Column:
+    """Parse a date strictly: unparseable or missing text fails the query, naming ``what``.
+
+    The failure does not depend on the session's ANSI setting.
+    """
+    t = _col(text)
+    parsed = F.try_to_date(t, fmt)
+    label = F.lit(what) if isinstance(what, str) else what
+    message = F.concat(F.lit("unparseable date in "), label, F.lit(": "), F.coalesce(t, F.lit("<missing>")))
+    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed).cast("date")
 
 
 def regex_contains(c: str | Column, pattern: str) -> Column:

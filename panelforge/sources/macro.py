@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions.columns import numeric_coerce
+from panelforge.functions.columns import date_parse, numeric_coerce
 from panelforge.policy import REQUIRED_SERIES
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -71,23 +71,13 @@ def observation_lines(chosen: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), ",")
     date_text = F.trim(F.get(fields, F.col("date_idx") - 1))
     value_text = F.get(fields, F.col("value_idx") - 1)
-    parsed_date = F.try_to_date(date_text, DATE_FORMAT)
-    obs_date = F.when(
-        parsed_date.isNull(),
-        F.raise_error(
-            F.concat(
-                F.lit("unparseable date in macro series "),
-                F.col("series_id"),
-                F.lit(": "),
-                F.coalesce(date_text, F.lit("<missing>")),
-            )
-        ),
-    ).otherwise(parsed_date)
+    what = F.concat(F.lit("macro series "), F.col("series_id"))
+    obs_date = date_parse(date_text, DATE_FORMAT, what)
     return exploded.select(
         "series_id",
         "download_id",
         "line_no",
-        obs_date.cast("date").alias("obs_date"),
+        obs_date.alias("obs_date"),
         numeric_coerce(value_text).alias("value"),
     )
 
