@@ -100,31 +100,70 @@ def run_ingest(
 
 
 def landing_state(land: Landing) -> DataFrame:
-    """What a stored panel reflects: landed run ids, chosen macro downloads, and the seed list.
-
-    Rows are (kind, value): one ``run`` row per run id that landed bars or
-    profiles, one ``download`` row per chosen macro download, one
-    ``watchlist`` row holding a hash of the distinct seed values, and one
-    ``version`` row naming the library release that built the panel (a new
-    release may compute the panel differently, so it forces a rebuild).
+    """What a stored panel reflects, as rows (kind, value, n).
+
+    * ``run``: one row per run id that landed bars or profiles, with its row
+      count (a run whose files grow counts as changed);
+    * ``download``: one row per chosen macro download;
+    * ``watchlist``: a hash and the count of the distinct seed values;
+    * ``version``: the library release that built the panel (a new release may
+      compute the panel differently, so it forces a rebuild);
+    * ``params``: a hash of the build parameters (window, date mode, lags,
+      required macro columns).
     """
     runs = (
         land.price_bars.select("run_id")
         .unionByName(land.table("asset_profiles").select("run_id"))
-        .distinct()
-        .select(F.lit("run").alias("kind"), F.col("run_id").alias("value"))
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit("run").alias("kind"), F.col("run_id").alias("value"), "n")
     )
     chosen = macro.macro_download_check(land.downloads).where(F.col("chosen_download_id").isNotNull())
-    downloads = chosen.select(F.lit("download").alias("kind"), F.col("chosen_download_id").alias("value"))
+    downloads = chosen.select(
+        F.lit("download").alias("kind"), F.col("chosen_download_id").alias("value"), F.lit(None).cast("bigint").alias("n")
+    )
     seeds = land.watchlist.select(F.xxhash64("ticker").alias("h")).distinct()
     seed_hash = seeds.agg(
         F.lit("watchlist").alias("kind"),
         F.coalesce(F.bit_xor("h"), F.lit(0)).cast("bigint").alias("value"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    params = "|".join(
+        [
+            __version__,
+            str(land.start),
+            str(land.end),
+            land.mode,
+            repr(sorted(land.lags.items())),
+            repr(tuple(land.policy.required_macro)),
+        ]
     )
-    version = seed_hash.select(
-        F.lit("version").alias("kind"), F.xxhash64(F.lit(__version__)).alias("value")
+    build = seed_hash.select(
+        F.lit("params").alias("kind"), F.xxhash64(F.lit(params)).alias("value"), F.lit(None).cast("bigint").alias("n")
     )
-    return runs.unionByName(downloads).unionByName(seed_hash).unionByName(version)
+    return runs.unionByName(downloads).unionByName(seed_hash).unionByName(build)
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def current_panel(land: Landing, store: TableStore, table: str = "panel_raw") -> DataFrame | None:
+    """The stored raw panel when its recorded state matches the landing, else None.
+
+    Lets reports and selections read the stored layer instead of deriving the
+    panel again from every landed bar; checking costs one pass over the run-id
+    column of the landing and the small macro and seed tables.
+    """
+    state_name = f"{table}_state"
+    if not store.exists(state_name) or not store.exists(table):
+        return None
+    stored = store.read(state_name)
+    if stored.columns != ["kind", "value", "n"]:
+        return None
+    if not _same_rows(stored, landing_state(land)):
+        return None
+    return store.read(table).select(*PANEL_COLUMNS)
 
 
 def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw", n_buckets: int = 16) -> DataFrame:
@@ -134,11 +173,11 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     after the panel), which records the runs and downloads it reflects. On a
     restart:
 
-    * no state, a changed seed list, a changed macro download or a new
-      library release: full ingest (a macro change can move every ticker's
-      values);
+    * no state, a changed seed list, a changed macro download, a new library
+      release or other build parameters: full ingest (a macro change can move
+      every ticker's values);
     * nothing new: the table is left unchanged;
-    * new runs: every ticker fetched by them lands in a hash bucket; those
+    * new or grown runs: every ticker fetched by them lands in a hash bucket; those
       buckets are recomputed from the whole landing and replaced. A new run can
       restate any earlier session, and the fills run over whole tickers, so
       recomputing whole tickers keeps them exact; tickers that stop being ok
@@ -155,15 +194,15 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     check_macro(land)
     ensure_checkpoint_dir(spark)
     current = landing_state(land).checkpoint(eager=True)
-    stored = store.read(state_name).checkpoint(eager=True)
-    context = F.col("kind").isin("download", "watchlist", "version")
-    changed = current.where(context).exceptAll(stored.where(context)).union(
-        stored.where(context).exceptAll(current.where(context))
-    )
-    if not changed.isEmpty():
+    stored = store.read(state_name)
+    if stored.columns != ["kind", "value", "n"]:
+        return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
+    stored = stored.checkpoint(eager=True)
+    context = F.col("kind") != F.lit("run")
+    if not _same_rows(current.where(context), stored.where(context)):
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
     new_runs = current.where(F.col("kind") == "run").join(
-        stored.where(F.col("kind") == "run"), ["kind", "value"], "left_anti"
+        stored.where(F.col("kind") == "run"), ["kind", "value", "n"], "left_anti"
     ).select(F.col("value").alias("run_id"))
     if new_runs.isEmpty():
         return panel_table.read().select(*PANEL_COLUMNS)

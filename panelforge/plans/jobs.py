@@ -29,6 +29,17 @@ def _store(spark: SparkSession, landing_dir: str) -> TableStore:
     return TableStore.for_landing(spark, landing_dir)
 
 
+def _land_panel(spark: SparkSession, landing_dir: str) -> Landing:
+    """A landing whose raw panel is the stored ``panel_raw`` when that reflects the landing.
+
+    Reports and selections then read the stored layer instead of deriving the
+    panel again from every landed bar; otherwise the panel is derived.
+    """
+    land = _land(spark, landing_dir)
+    land.raw_panel_input = ingest.current_panel(land, _store(spark, landing_dir))
+    return land
+
+
 # Landing checks ------------------------------------------------------------
 def watchlist_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The seed list as typed, every row kept."""
@@ -221,7 +232,7 @@ def ingest_panel_resume(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def panel_csv_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Export the raw panel as CSV files sorted by ticker and date; returns them read back."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     store = _store(spark, landing_dir)
     store.export_csv(land.panel(), "panel_csv", ["ticker", "trade_date"])
     return store.read_csv("panel_csv")
@@ -230,27 +241,27 @@ def panel_csv_export(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Audit of the raw panel -----------------------------------------------------
 def ingest_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rows and distinct tickers of the raw panel."""
-    return audit.ingest_summary(_land(spark, landing_dir).panel())
+    return audit.ingest_summary(_land_panel(spark, landing_dir).panel())
 
 
 def market_split_regex(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw-panel tickers split by the console's '.L' pattern."""
-    return audit.market_split(_land(spark, landing_dir).panel(), match="regex")
+    return audit.market_split(_land_panel(spark, landing_dir).panel(), match="regex")
 
 
 def market_split_suffix(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw-panel tickers split by the '.L' suffix in any case."""
-    return audit.market_split(_land(spark, landing_dir).panel(), match="suffix")
+    return audit.market_split(_land_panel(spark, landing_dir).panel(), match="suffix")
 
 
 def unknown_sector_tickers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw-panel tickers whose profile gave no sector."""
-    return audit.unknown_sector_tickers(_land(spark, landing_dir).panel())
+    return audit.unknown_sector_tickers(_land_panel(spark, landing_dir).panel())
 
 
 def seed_not_ingested(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Seed values with no raw-panel row."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     return audit.seed_not_ingested(land.watchlist, land.panel())
 
 
@@ -261,7 +272,7 @@ def audit_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     pairs, a table of about one row per symbol; it is derived once and
     checkpointed, so the panel is built once for the whole report.
     """
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     ensure_checkpoint_dir(spark)
     panel = land.panel().select("ticker", "sector").distinct().checkpoint(eager=True)
     return audit.audit_report(
@@ -274,87 +285,87 @@ def audit_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Clean layer and screen ------------------------------------------------------
 def sector_override(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw panel rows with the hand-kept sector corrections."""
-    return _land(spark, landing_dir).clean()
+    return _land_panel(spark, landing_dir).clean()
 
 
 def clean_panel_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Create table ``panel_clean`` only if absent; returns its stored rows."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     return universe.build_clean(land, _store(spark, landing_dir))
 
 
 def segment_label(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Segment of each clean (ticker, sector)."""
-    return screening.segment_label(_land(spark, landing_dir).clean())
+    return screening.segment_label(_land_panel(spark, landing_dir).clean())
 
 
 def ticker_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per clean (ticker, sector): largest size, mean volume, days."""
-    return screening.ticker_metrics(_land(spark, landing_dir).clean())
+    return screening.ticker_metrics(_land_panel(spark, landing_dir).clean())
 
 
 def ticker_history_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per clean ticker: mean volume and days."""
-    return screening.ticker_history_stats(_land(spark, landing_dir).clean())
+    return screening.ticker_history_stats(_land_panel(spark, landing_dir).clean())
 
 
 def eligible_tickers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per clean (ticker, sector): screen inputs, segment and verdict."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     return screening.eligible_tickers(screening.ticker_metrics(land.clean()), land.policy)
 
 
 def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per segment: symbols and symbols passing the screen."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     return screening.quality_report(screening.eligible_tickers(screening.ticker_metrics(land.clean()), land.policy))
 
 
 def stats_join_back(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Clean rows with their ticker's history statistics."""
-    return screening.stats_join_back(_land(spark, landing_dir).clean())
+    return screening.stats_join_back(_land_panel(spark, landing_dir).clean())
 
 
 def eligibility_filter(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Clean daily rows passing the screen."""
-    return _land(spark, landing_dir).eligible_rows()
+    return _land_panel(spark, landing_dir).eligible_rows()
 
 
 def sector_rank_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Screened daily rows ranked by size within sector and market."""
-    return screening.sector_rank_rows(_land(spark, landing_dir).eligible_rows())
+    return screening.sector_rank_rows(_land_panel(spark, landing_dir).eligible_rows())
 
 
 def sector_rank_assets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Screened tickers ranked by size within sector and market."""
-    return screening.sector_rank_assets(_land(spark, landing_dir).eligible_rows())
+    return screening.sector_rank_assets(_land_panel(spark, landing_dir).eligible_rows())
 
 
 def sector_quota_select(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Top-ranked screened tickers within each market's sector slots."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     return screening.sector_quota_select(land.eligible_rows(), land.sector_quotas)
 
 
 def universe_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The selection by daily row; replaces table ``universe``."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     return universe.run_universe_rows(land, _store(spark, landing_dir)).universe
 
 
 def universe_assets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The selection by asset; replaces table ``universe_assets``."""
-    return universe.run_universe_assets(_land(spark, landing_dir), _store(spark, landing_dir))
+    return universe.run_universe_assets(_land_panel(spark, landing_dir), _store(spark, landing_dir))
 
 
 def universe_asset_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Full clean history of the selected assets; replaces table ``universe_history``."""
-    return universe.run_universe_history(_land(spark, landing_dir), _store(spark, landing_dir))
+    return universe.run_universe_history(_land_panel(spark, landing_dir), _store(spark, landing_dir))
 
 
 def universe_segment_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per quota slot: quota, ranked tickers and selected tickers."""
-    land = _land(spark, landing_dir)
+    land = _land_panel(spark, landing_dir)
     ensure_checkpoint_dir(spark)
     assets = screening.screened_assets(land.eligible_rows()).checkpoint(eager=True)
     selected = screening.select_assets(assets, land.sector_quotas)

@@ -40,6 +40,8 @@ class Landing:
     # the versions derived from the landed files.
     latest_bars_input: DataFrame | None = None
     profiles_input: DataFrame | None = None
+    # A stored raw panel known to reflect this landing (see plans.ingest.current_panel).
+    raw_panel_input: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return landing.read_landing(self.spark, self.landing_dir, name)
@@ -118,6 +120,8 @@ class Landing:
         With ``lookahead=False`` the backward fill is skipped, so no row carries
         a macro value dated after it.
         """
+        if lookahead and self.raw_panel_input is not None:
+            return self.raw_panel_input
         filled = self.backward_filled if lookahead else self.forward_filled
         return timeseries.drop_missing_macro(filled, self.policy.required_macro)
 

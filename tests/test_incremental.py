@@ -122,3 +122,18 @@ def test_bar_stream_recovers_from_a_stopped_batch(spark, src):
     got = StreamTables(spark, landing, root=root).run_bars(max_files_per_trigger=1)
     expected = bars.bars_latest_version(spark.read.parquet(os.path.join(src, "price_bars.parquet")))
     assert rows(got) == rows(expected.select(*BAR_COLUMNS))
+
+
+def test_stored_panel_is_reused_only_while_current(spark, src):
+    all_runs = _runs(pq.read_table(os.path.join(src, "price_bars.parquet")))
+    landing = make_landing(src, runs_wanted=set(all_runs[:-1]))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert ingest.current_panel(Landing(spark, landing), store) is None
+    ingest.run_ingest(Landing(spark, landing), store, csv_name=None)
+    stored = ingest.current_panel(Landing(spark, landing), store)
+    assert stored is not None and rows(stored) == rows(Landing(spark, landing).panel())
+    # Another build window is another panel.
+    other = Landing(spark, landing, end=Landing(spark, landing).end.replace(year=2020))
+    assert ingest.current_panel(other, store) is None
+    add_runs(src, landing, runs_wanted={all_runs[-1]})
+    assert ingest.current_panel(Landing(spark, landing), store) is None
