@@ -76,10 +76,10 @@ def run_ingest(
     table = table or ("panel_raw" if lookahead else "panel_raw_pit")
     panel_table = BucketedTable(land.spark, store.path(table), n_buckets)
     panel_table.replace_all(panel_table.with_bucket(panel))
-    store.replace(landing_state(land), f"{table}_state")
     stored = panel_table.read().select(*PANEL_COLUMNS)
-    csv_path = store.export_csv(stored, csv_name, ["ticker", "trade_date"]) if csv_name else None
     summary = audit.ingest_summary(stored).first()
+    commit_state(land, store, table, summary["n_rows"])
+    csv_path = store.export_csv(stored, csv_name, ["ticker", "trade_date"]) if csv_name else None
     split = audit.market_split(stored, match="regex").first()
     log.info(
         "ingest %s: %d rows, %d tickers, console market split %d UK / %d other",
@@ -144,6 +144,17 @@ def landing_state(land: Landing) -> DataFrame:
     return runs.unionByName(downloads).unionByName(seed_hash).unionByName(build)
 
 
+def commit_state(land: Landing, store: TableStore, table: str, n_rows: int, state: DataFrame | None = None) -> None:
+    """Record what the just-written ``table`` reflects, with its row count.
+
+    Written after the table, so a stop in between leaves the old state, which
+    no longer matches and makes the next run redo the work.
+    """
+    state = landing_state(land) if state is None else state
+    stamp = state.sparkSession.createDataFrame([("panel", 0, int(n_rows))], "kind string, value bigint, n bigint")
+    store.replace(state.unionByName(stamp), f"{table}_state")
+
+
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
@@ -161,9 +172,13 @@ def current_panel(land: Landing, store: TableStore, table: str = "panel_raw") ->
     stored = store.read(state_name)
     if stored.columns != ["kind", "value", "n"]:
         return None
-    if not _same_rows(stored, landing_state(land)):
+    stamp = stored.where(F.col("kind") == "panel").first()
+    panel = store.read(table).select(*PANEL_COLUMNS)
+    if stamp is None or panel.count() != stamp["n"]:
+        return None
+    if not _same_rows(stored.where(F.col("kind") != "panel"), landing_state(land)):
         return None
-    return store.read(table).select(*PANEL_COLUMNS)
+    return panel
 
 
 def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw", n_buckets: int = 16) -> DataFrame:
@@ -198,6 +213,7 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     if stored.columns != ["kind", "value", "n"]:
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
     stored = stored.checkpoint(eager=True)
+    stored = stored.where(F.col("kind") != F.lit("panel"))
     context = F.col("kind") != F.lit("run")
     if not _same_rows(current.where(context), stored.where(context)):
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
@@ -215,5 +231,6 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     )
     rows = panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)).where(F.col("bucket").isin(buckets))
     panel_table.replace_buckets(rows.checkpoint(eager=True), buckets)
-    store.replace(current, state_name)
-    return panel_table.read().select(*PANEL_COLUMNS)
+    result = panel_table.read().select(*PANEL_COLUMNS)
+    commit_state(land, store, table, result.count(), state=current)
+    return result

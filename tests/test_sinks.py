@@ -5,10 +5,9 @@ from __future__ import annotations
 import glob
 import os
 
-from panelforge.plans import jobs
 from panelforge.plans.landing import Landing
 from panelforge.schemas import PANEL_COLUMNS
-from panelforge.sources.tables import TableStore, default_root
+from panelforge.sources.tables import TableStore
 from tests.helpers import rows
 
 
@@ -29,16 +28,21 @@ def test_csv_export_round_trip_and_order(spark, data_dir, scratch):
     assert len(keys) == panel.count()
 
 
-def test_ingest_job_replaces_and_clean_layer_is_kept(spark, data_dir):
+def test_ingest_job_replaces_and_clean_layer_is_kept(spark, data_dir, scratch):
+    from panelforge.plans import ingest, universe
+
     small = os.path.join(data_dir, "sf0.001")
-    raw = jobs.ingest_panel(spark, small)
+    land = Landing(spark, small)
+    store = TableStore(spark, os.path.join(scratch, "layers"))
+    raw = ingest.run_ingest(land, store, csv_name=None).panel
     assert rows(raw) == rows(Landing(spark, small).panel())
-    first = jobs.clean_panel_build(spark, small)
+    first = universe.build_clean(land, store)
     assert first.count() == raw.count()
-    store = TableStore(spark, default_root(spark, small))
+    # The clean layer already exists, so it is left as it is even when the raw layer differs.
+    assert universe.build_clean(land, store, raw=raw.limit(3)).count() == first.count()
+    # A raw layer overwritten outside the ingest no longer counts as current.
     store.replace(raw.limit(3), "panel_raw")
-    # The clean layer already exists, so it is left as it is.
-    assert jobs.clean_panel_build(spark, small).count() == first.count()
+    assert ingest.current_panel(land, store) is None
 
 
 def test_bucket_replacement_keeps_others_and_empties_vacated(spark, scratch):
