@@ -9,7 +9,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from panelforge import schemas
