@@ -100,3 +100,14 @@ def test_quota_laws(spark, data_dir):
     elig = eligible.withColumn("market", F.expr("CASE WHEN lower(ticker) LIKE '%.l' THEN 'UK' ELSE 'US' END")).groupBy("market", "sector").agg(F.count(F.lit(1)).alias("n"))
     for r in quotas.join(elig, ["market", "sector"], "left").join(per, ["market", "sector"], "left").fillna(0).collect():
         assert r["count"] == min(r.quota, r.n)
+
+
+def test_input_partitioning_changes_no_result(spark, data_dir):
+    path = os.path.join(data_dir, "odd")
+    plain = Landing(spark, path)
+    shuffled = Landing(spark, path)
+    shuffled.__dict__["price_bars"] = plain.table("price_bars").repartition(11, "run_id")
+    assert rows(shuffled.panel()) == rows(plain.panel())
+    a = screening.sector_quota_select(shuffled.eligible_rows(), shuffled.sector_quotas)
+    b = screening.sector_quota_select(plain.eligible_rows(), plain.sector_quotas)
+    assert rows(a) == rows(b)
