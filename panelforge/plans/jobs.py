@@ -2,9 +2,10 @@
 
 Every function takes ``(spark, landing_dir)`` and returns a DataFrame. Jobs
 that store a layer write it under the landing's table root (see
-``panelforge.sources.tables``) and return the stored rows. Reports derived from
-the panel build it lazily from the landed tables, so each job is
-self-contained and its work grows with the landing.
+``panelforge.sources.tables``) and return the stored rows. Reports and
+selections read the stored raw panel while its recorded state matches the
+landing, and otherwise derive the panel from the landed tables, so each job
+gives the same rows either way and its work grows with the landing.
 """
 
 from __future__ import annotations
