@@ -173,6 +173,35 @@ def run_landing_report(ingest_runs: DataFrame, price_bars: DataFrame, asset_prof
     )
 
 
+def run_session_report(ingest_runs: DataFrame, price_bars: DataFrame) -> DataFrame:
+    """Per ingest run: distinct sessions it landed, and those it landed first.
+
+    A session's first landing is the run with the earliest fetch of it
+    (larger run id on a tie). Retry runs show up as runs whose first landings
+    fill gaps that an earlier, aborted run left. Runs that landed nothing have
+    zeros.
+    """
+    first = price_bars.groupBy("ticker", "bar_ts").agg(
+        F.min_by("run_id", F.struct("fetched_at", F.col("run_id") * -1)).alias("run_id")
+    )
+    firsts = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_first_landed"))
+    landed = (
+        price_bars.select("run_id", "ticker", "bar_ts").distinct()
+        .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_sessions"))
+    )
+    return (
+        ingest_runs.select("run_id", "status")
+        .join(landed, "run_id", "left")
+        .join(firsts, "run_id", "left")
+        .select(
+            "run_id",
+            "status",
+            F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
+            F.coalesce("n_first_landed", F.lit(0)).cast("bigint").alias("n_first_landed"),
+        )
+    )
+
+
 def session_date_shift_report(history: DataFrame) -> DataFrame:
     """Per ticker: rows and rows whose UTC date differs from the exchange-local date."""
     shifted = utc_session_date("bar_ts", "tz") != local_session_date("bar_ts")

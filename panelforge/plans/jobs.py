@@ -73,6 +73,12 @@ def run_landing_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audit.run_landing_report(land.table("ingest_runs"), land.price_bars, land.table("asset_profiles"))
 
 
+def run_session_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per ingest run: sessions landed, and sessions it landed first."""
+    land = _land(spark, landing_dir)
+    return audit.run_session_report(land.table("ingest_runs"), land.price_bars)
+
+
 def bars_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed bars that cannot be clean daily bars, stored with their reason."""
     flagged = bars.bars_quarantine(_land(spark, landing_dir).price_bars)
