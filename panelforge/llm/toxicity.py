@@ -4,7 +4,8 @@ The field labels every word toxic or not. Its word weights and transition
 weights are fitted on labelled documents by gradient ascent on the likelihood,
 with forward-backward marginals. Documents carry only one label each, so the
 words they are blamed for are found first: the smallest vocabulary that
-explains the toxic documents and hardly occurs in the others.
+explains the toxic documents and hardly occurs in the others. A word is known by
+itself and by its first letters, so that forms never seen before are recognised by their stem.
 """
 
 from __future__ import annotations
@@ -15,23 +16,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelforge.llm.text import find_words, runs, text_slices, training_sample
+from panelforge.llm.text import LOWER, Slice, Words, find_words, mix, runs, text_slices, training_sample
 
 #: Labelled documents of either class that the field is fitted on, at most.
-SAMPLE_EACH = 1200
+SAMPLE_EACH = 1000
 THRESHOLD = 0.3
-WEIGHT_BITS = 18
+WEIGHT_BITS = 20
+#: Bytes of the word beginnings that are features beside the whole word.
+STEMS = (4, 5, 6, 8)
+
+
+def features(part: Slice, words: Words) -> np.ndarray:
+    """Hashes of each word (one row) and of its beginnings; 0 where the word is too short for one."""
+    out = np.zeros((len(words.hashes), 1 + len(STEMS)), np.uint64)
+    out[:, 0] = words.hashes
+    size, code = words.ends - words.starts, np.zeros(len(out), np.uint64)
+    for k in range(max(STEMS)):
+        long = np.flatnonzero(size > k)
+        code[long] = (code[long] << np.uint64(8)) | LOWER[part.data[words.starts[long] + k]]
+        if k + 1 in STEMS:
+            out[long, 1 + STEMS.index(k + 1)] = mix(code[long] + np.uint64(k))
+    return out
+
+
+def word_weights(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each word's features and the weight of any word, which comes last."""
+    return weights[-1] + sum(weights[(found[:, k] >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)] * (found[:, k] > 0) for k in range(found.shape[1]))
 
 
 def offending_words(docs: list[np.ndarray], toxic: np.ndarray, least: float = 0.05) -> np.ndarray:
-    """Word hashes that toxic documents are blamed for.
+    """Features of words that toxic documents are blamed for; each document is given by its words' features.
 
     A word's gain is the number of toxic documents it is in, less five times the clean ones.
     First, words are picked one by one, each the best for the toxic documents not explained so far,
-    until one explains fewer than ``least`` of all. Words with under a quarter of the best gain aren't picked. The result is every word with at least half the gain
+    until one explains fewer than ``least`` of all. Words with under an eighth of the best gain aren't picked. The result is every word with at least half the gain
     of the weakest pick, which leaves out words that toxic documents share by chance.
     """
-    sets = [np.unique(d) for d in docs]
+    sets = [np.setdiff1d(d, [0]) for d in docs]
     left = [s for s, t in zip(sets, toxic) if t and len(s)]
     if not left:
         return np.zeros(0, np.uint64)
@@ -41,7 +62,7 @@ def offending_words(docs: list[np.ndarray], toxic: np.ndarray, least: float = 0.
     enough, weakest = max(2, least * len(left)), None
     while left:
         near, counts = np.unique(np.concatenate(left), return_counts=True)
-        counts = np.where(np.isin(near, words[gain >= max(1, gain.max() / 4)]), counts, 0)
+        counts = np.where(np.isin(near, words[gain >= max(1, gain.max() / 8)]), counts, 0)
         best = int(np.argmax(counts))
         if counts[best] < enough:
             break
@@ -96,24 +117,26 @@ def marginals(emission: np.ndarray, transition: np.ndarray, first: np.ndarray) -
 def fit(docs: list[np.ndarray], toxic: np.ndarray, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Fit word weights (hashed to ``2**WEIGHT_BITS`` places) and transition weights.
 
-    Words that the sample lacks keep the weight of an average word. What follows a clean word
+    Features that the sample lacks weigh nothing, so unknown words count as average ones. What follows a clean word
     is left to the word weights; only the two transitions from a toxic word are fitted.
     """
-    weights, transition = np.full(1 << WEIGHT_BITS, -9.0), np.zeros((2, 2))
+    weights, transition = np.zeros((1 << WEIGHT_BITS) + 1), np.zeros((2, 2))
     lengths = np.array([len(d) for d in docs], np.int64)
     if not lengths.sum():
+        weights[-1] = -9
         return weights, transition
     words = np.concatenate(docs)
-    labels = np.isin(words, offending_words(docs, toxic)).astype(int)
-    weights[:] = np.log((labels.sum() + 0.5) / len(words))
+    labels = np.isin(words, offending_words(docs, toxic)).any(axis=1).astype(int)
+    weights[-1] = np.log((labels.sum() + 0.5) / len(words))
     places = (words >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
     first = np.zeros(len(words), bool)
     first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
     after_toxic = np.bincount(labels[1:][~first[1:] & (labels[:-1] == 1)], minlength=2)
-    seen = np.bincount(places, minlength=len(weights))
+    seen = np.bincount(places.reshape(-1), minlength=1 << WEIGHT_BITS) + 1
     for _ in range(steps):
-        toxic_word, pairs = marginals(weights[places], transition, first)
-        weights += 6 * np.bincount(places, labels - toxic_word, len(weights)) / (seen + 1)
+        toxic_word, pairs = marginals(word_weights(words, weights), transition, first)
+        for k in range(words.shape[1]):
+            weights[:-1] += 2 * np.bincount(places[:, k], (labels - toxic_word) * (words[:, k] > 0), len(seen)) / seen
         transition[1] += (after_toxic - pairs[~first, 2:].sum(axis=0)) / (after_toxic.sum() + 10)
     return weights, transition
 
@@ -126,7 +149,8 @@ def learn(docs: DataFrame, labels: DataFrame, n_each: int = SAMPLE_EACH) -> tupl
             of = dict(zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist()))
             for part in text_slices([batch]):
                 words = find_words(part)
-                rows = [words.hashes[a:b].tobytes() for a, b in zip(words.offsets, words.offsets[1:])]
+                found = features(part, words)
+                rows = [found[a:b].tobytes() for a, b in zip(words.offsets, words.offsets[1:])]
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": pa.array(part.ids, pa.int64()), "label": pa.array([of[i] for i in part.ids.tolist()], pa.int32()),
                      "words": pa.array(rows, pa.binary())}
@@ -134,7 +158,7 @@ def learn(docs: DataFrame, labels: DataFrame, n_each: int = SAMPLE_EACH) -> tupl
 
     rows = training_sample(docs, labels, "toxic", n_each).mapInArrow(hashes, "doc_id long, label int, words binary").collect()
     rows.sort(key=lambda r: r["doc_id"])
-    return fit([np.frombuffer(r["words"], np.uint64) for r in rows], np.array([r["label"] for r in rows], bool))
+    return fit([np.frombuffer(r["words"], np.uint64).reshape(-1, 1 + len(STEMS)) for r in rows], np.array([r["label"] for r in rows], bool))
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -152,7 +176,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
             words = find_words(part)
             first = np.zeros(len(words.starts), bool)
             first[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
-            toxic, _ = marginals(weights[(words.hashes >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)], transition, first)
+            toxic, _ = marginals(word_weights(features(part, words), weights), transition, first)
             top, spans = np.zeros(len(part.ids)), []
             for k, (a, b) in enumerate(zip(words.offsets, words.offsets[1:])):
                 here = toxic[a:b]
