@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, quality, toxicity
+from panelforge.llm import decontamination, embedding_dedup, line_dedup, mixture, quality, sharding, toxicity
 from panelforge.llm.text import held_out
 
 
@@ -42,3 +42,25 @@ def benchmark_leaks(spark: SparkSession, landing_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def source_mixture(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    mixed = mixture.mix_sources(table(spark, landing_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All documents in 16 shards of near equal bytes, equal texts together."""
+    rows = sharding.shard_documents(table(spark, landing_dir, "documents"), n_shards=16)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_vectors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    return embedding_dedup.find_near_vectors(table(spark, landing_dir, "embeddings"))
+
+
+def pages_without_boilerplate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every web page without the lines that its site repeats."""
+    return line_dedup.drop_site_boilerplate(table(spark, landing_dir, "pages"))
