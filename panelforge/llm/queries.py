@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, embedding_dedup, line_dedup, mixture, quality, sharding, toxicity
+from panelforge.llm import decontamination, embedding_dedup, license_scan, line_dedup, mixture, quality, sharding, toxicity
 from panelforge.llm.text import held_out
 
 
@@ -64,3 +64,13 @@ def near_vectors(spark: SparkSession, landing_dir: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every web page without the lines that its site repeats."""
     return line_dedup.drop_site_boilerplate(table(spark, landing_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = license_scan.find_notices(table(spark, landing_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+        F.concat_ws(",", F.array_sort(F.array_distinct("places.label"))).alias("base_labels"), F.concat_ws(",", "labels").alias("labels"), "score",
+    )
