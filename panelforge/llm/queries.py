@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, embedding_dedup, license_scan, line_dedup, mixture, quality, sharding, toxicity
+from panelforge.llm import decontamination, embedding_dedup, jaccard_join, license_scan, line_dedup, mixture, quality, sharding, toxicity
 from panelforge.llm.text import held_out
 
 
@@ -74,3 +74,8 @@ def license_notices(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
         F.concat_ws(",", F.array_sort(F.array_distinct("places.label"))).alias("base_labels"), F.concat_ws(",", "labels").alias("labels"), "score",
     )
+
+
+def similar_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Components of all documents that share three quarters of their five-word shingles."""
+    return jaccard_join.join_similar(table(spark, landing_dir, "documents"))
