@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, embedding_dedup, jaccard_join, license_scan, line_dedup, mixture, quality, sharding, toxicity
+from panelforge.llm import decontamination, embedding_dedup, jaccard_join, license_scan, line_dedup, mixture
+from panelforge.llm import passage_dedup, quality, sharding, toxicity
 from panelforge.llm.text import held_out
 
 
@@ -79,3 +80,9 @@ def license_notices(spark: SparkSession, landing_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Components of all documents that share three quarters of their five-word shingles."""
     return jaccard_join.join_similar(table(spark, landing_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
+    left = passage_dedup.drop_repeated_passages(table(spark, landing_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
