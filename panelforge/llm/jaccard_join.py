@@ -5,9 +5,9 @@ sets that are similar enough share one of their first shingles (the prefix), so
 documents with a common prefix shingle are compared. Documents with equal sets are one to begin with,
 and those of equal size with the same prefix form a group that is joined as one and then expanded.
 
-Only components are wanted, so pairs that are already connected needn't be compared: first every
-document is compared with one pivot for each prefix shingle, and then only documents that
-are still in different components.
+Only components are wanted, so pairs that are already connected needn't be compared: each prefix shingle
+has a pivot, every document is first compared with the pivot it shares most shingles with, and then
+all documents with a common prefix shingle that are still in different components.
 """
 
 from __future__ import annotations
@@ -85,21 +85,23 @@ def join_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     equal = stored(near.groupBy("n", "print1", "print2").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies")))
     copies = near.select("doc_id", "n", "print1", "print2").join(equal.where("copies > 1"), ["n", "print1", "print2"]).select(F.col("doc_id").alias("a"), "b")
-    sets = near.join(equal.select(F.col("b").alias("doc_id")), "doc_id", "left_semi")
+    # Positions are counted among shared shingles, since no other can be common.
+    sets = near.select("doc_id", "n", "same", F.size("shared").alias("m"), F.expr("slice(shared, 1, prefix)").alias("rare"))
+    sets = stored(sets.join(equal.select(F.col("b").alias("doc_id")), "doc_id", "left_semi"))
 
     groups = sets.groupBy("n", "same").agg(F.min("doc_id").alias("grp"))
     members = stored(sets.select("doc_id", "n", "same").join(groups, ["n", "same"]).select("grp", "doc_id"))
     heads = sets.join(members.where("grp = doc_id").select("doc_id"), "doc_id", "left_semi")
-    rare = F.expr("slice(shared, 1, prefix)")
-    # Positions and numbers left over are counted among shared shingles, since no other can be common.
-    entries = stored(heads.select(F.col("doc_id").alias("grp"), "n", F.size("shared").alias("m"), F.posexplode(rare).alias("at", "token")))
+    entries = stored(heads.select(F.col("doc_id").alias("grp"), "n", "m", F.posexplode("rare").alias("at", "token")))
 
     step = F.floor(F.log("n") / float(np.log(100 / similarity)))
     pivots = entries.withColumn("step", step).groupBy("token", "step").agg(F.min_by(F.struct("grp", "n", "m", "at"), "grp").alias("p"), F.count("*").alias("k"))
     tied = entries.withColumn("step", step).join(pivots.where("k > 1"), ["token", "step"]).where("grp <> p.grp").where(_possible("n", "m", "at", "p.n", "p.m", "p.at", similarity))
-    tied = tied.select(F.col("p.grp").alias("a"), "grp").distinct().join(members, "grp").select("a", F.col("doc_id").alias("b"))
+    tied = tied.groupBy("grp", F.col("p.grp").alias("a")).agg(F.count("*").alias("k"))
+    best = tied.groupBy("grp").agg(F.max_by("a", F.struct("k", -F.col("a"))).alias("a"))
+    best = best.join(members, "grp").select("a", F.col("doc_id").alias("b"))
     inside = members.where("grp <> doc_id").select(F.col("grp").alias("a"), F.col("doc_id").alias("b"))
-    links = stored(_link(tied.unionByName(inside).distinct(), sets, similarity))
+    links = stored(_link(best.unionByName(inside).distinct(), near, similarity))
 
     roots = connected_components(links)
     placed = stored(members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("grp", "doc_id", F.coalesce("component_id", "doc_id").alias("root")))
@@ -111,7 +113,7 @@ def join_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     open_ = outside.join(entries.withColumnsRenamed(names), "token").where("not (low = high and low_ = high_ and low = low_)")
     open_ = open_.where(_possible("n", "m", "at", "n_", "m_", "at_", similarity)).select(F.least("grp", "grp_").alias("one"), F.greatest("grp", "grp_").alias("two")).distinct()
     one, two = (placed.select(F.col("grp").alias(g), F.col("doc_id").alias(k), F.col("root").alias(f"root_{k}")) for g, k in (("one", "a"), ("two", "b")))
-    rest = _link(open_.join(one, "one").join(two, "two").where("root_a <> root_b").select("a", "b"), sets, similarity)
+    rest = _link(open_.join(one, "one").join(two, "two").where("root_a <> root_b").select("a", "b"), near, similarity)
 
     roots = connected_components(links.unionByName(rest).unionByName(copies)).withColumnRenamed("node", "doc_id")
     return described.select("doc_id", F.col("n").alias("n_shingles")).join(roots, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
