@@ -7,7 +7,7 @@ combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import (
@@ -59,12 +59,12 @@ def unknown_sector_tickers(panel: DataFrame) -> DataFrame:
 
 def seed_not_ingested(watchlist: DataFrame, panel: DataFrame) -> DataFrame:
     """Distinct seed values with no panel row; exact, NULL-safe comparison (SQL EXCEPT)."""
-    return watchlist.select("ticker").subtract(panel.select("ticker"))
+    return watchlist.select("ticker").distinct().subtract(panel.select("ticker").distinct())
 
 
 def ingested_not_seeded(price_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Distinct landed tickers missing from the seed list (SQL EXCEPT)."""
-    return price_bars.select("ticker").subtract(watchlist.select("ticker"))
+    return price_bars.select("ticker").distinct().subtract(watchlist.select("ticker").distinct())
 
 
 def audit_report(
@@ -139,16 +139,20 @@ def restated_bar_report(price_bars: DataFrame) -> DataFrame:
     )
 
 
-def landing_counts_approx(price_bars: DataFrame, rsd: float = 0.01) -> DataFrame:
+def landing_counts_approx(price_bars: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Per exchange zone: exact rows and HyperLogLog estimates of tickers and sessions.
 
-    A relative standard deviation of 1% keeps every estimate well inside 5% of
-    the exact count, while the sketch stays a few kilobytes per zone.
+    Sketches with ``2**log_buckets`` buckets keep every estimate well inside 5%
+    of the exact count, small counts included, and stay a few kilobytes per zone.
     """
+
+    def estimate(value: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, log_buckets)).cast("double")
+
     return price_bars.groupBy("tz").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("ticker", rsd).cast("double").alias("n_tickers_est"),
-        F.approx_count_distinct(F.struct("ticker", "bar_ts"), rsd).cast("double").alias("n_sessions_est"),
+        estimate(F.col("ticker")).alias("n_tickers_est"),
+        estimate(F.xxhash64("ticker", "bar_ts")).alias("n_sessions_est"),
     )
 
 

@@ -16,6 +16,7 @@ Order of work:
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from panelforge.operators import audit, timeseries
 from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import macro
+from panelforge.sources.bars import date_range_filter
 from panelforge.sources.tables import BucketedTable, TableStore
 from panelforge.schemas import PANEL_COLUMNS
 
@@ -78,7 +80,7 @@ def run_ingest(
     panel_table.replace_all(panel_table.with_bucket(panel))
     stored = panel_table.read().select(*PANEL_COLUMNS)
     summary = audit.ingest_summary(stored).first()
-    commit_state(land, store, table, summary["n_rows"])
+    commit_state(land, store, table, summary["n_rows"], n_buckets)
     csv_path = store.export_csv(stored, csv_name, ["ticker", "trade_date"]) if csv_name else None
     split = audit.market_split(stored, match="regex").first()
     log.info(
@@ -102,20 +104,24 @@ def run_ingest(
 def landing_state(land: Landing) -> DataFrame:
     """What a stored panel reflects, as rows (kind, value, n).
 
-    * ``run``: one row per run id that landed bars or profiles, with its row
-      count (a run whose files grow counts as changed);
+    * ``run``: one row per run id that landed bars or profiles, with a sum over
+      its rows of a hash of their file's name, size and modification time (a run whose files grow or are replaced
+      counts as changed);
     * ``download``: one row per chosen macro download;
     * ``watchlist``: a hash and the count of the distinct seed values;
     * ``version``: the library release that built the panel (a new release may
       compute the panel differently, so it forces a rebuild);
-    * ``params``: a hash of the build parameters (window, date mode, lags,
+    * ``end``: the exclusive end of the history window, in days since 1970;
+    * ``params``: a hash of the other build parameters (start, date mode, lags,
       required macro columns).
     """
+    file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+    row = F.pmod(file, F.lit(1 << 31)) + 1
     runs = (
-        land.price_bars.select("run_id")
-        .unionByName(land.table("asset_profiles").select("run_id"))
+        land.table("price_bars").select("run_id", row.alias("row"))
+        .unionByName(land.table("asset_profiles").select("run_id", row.alias("row")))
         .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("row").alias("n"))
         .select(F.lit("run").alias("kind"), F.col("run_id").alias("value"), "n")
     )
     chosen = macro.macro_download_check(land.downloads).where(F.col("chosen_download_id").isNotNull())
@@ -132,7 +138,6 @@ def landing_state(land: Landing) -> DataFrame:
         [
             __version__,
             str(land.start),
-            str(land.end),
             land.mode,
             repr(sorted(land.lags.items())),
             repr(tuple(land.policy.required_macro)),
@@ -141,20 +146,41 @@ def landing_state(land: Landing) -> DataFrame:
     build = seed_hash.select(
         F.lit("params").alias("kind"), F.xxhash64(F.lit(params)).alias("value"), F.lit(None).cast("bigint").alias("n")
     )
-    return runs.unionByName(downloads).unionByName(seed_hash).unionByName(build)
+    end = seed_hash.select(
+        F.lit("end").alias("kind"), F.unix_date(F.lit(land.end)).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("n")
+    )
+    return runs.unionByName(downloads).unionByName(seed_hash).unionByName(build).unionByName(end)
 
 
-def commit_state(land: Landing, store: TableStore, table: str, n_rows: int, state: DataFrame | None = None) -> None:
-    """Record what the just-written ``table`` reflects, with its row count.
+def commit_state(
+    land: Landing, store: TableStore, table: str, n_rows: int, n_buckets: int, state: DataFrame | None = None
+) -> None:
+    """Record what the just-written ``table`` reflects, with its row count and number of buckets.
 
     Written after the table, so a stop in between leaves the old state, which
     no longer matches and makes the next run redo the work.
     """
     state = landing_state(land) if state is None else state
-    stamp = state.sparkSession.createDataFrame([("panel", 0, int(n_rows))], "kind string, value bigint, n bigint")
+    stamp = state.sparkSession.createDataFrame([("panel", int(n_buckets), int(n_rows))], "kind string, value bigint, n bigint")
     store.replace(state.unionByName(stamp), f"{table}_state")
 
 
+def _window_moved(land: Landing, stored: DataFrame) -> bool:
+    """Whether a recorded run has a bar between the recorded end of the window and the current one.
+
+    The end moves every day; as long as no bar lies in between, the panel is the same.
+    """
+    end = stored.where(F.col("kind") == "end").first()
+    if end is None:
+        return True
+    then = dt.date(1970, 1, 1) + dt.timedelta(days=end["value"])
+    if then == land.end:
+        return False
+    between = date_range_filter(land.price_bars, min(then, land.end), max(then, land.end))
+    runs = stored.where(F.col("kind") == "run").select(F.col("value").alias("run_id"))
+    return not between.join(runs, "run_id", "left_semi").isEmpty()
+
+
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
@@ -176,7 +202,8 @@ def current_panel(land: Landing, store: TableStore, table: str = "panel_raw") ->
     panel = store.read(table).select(*PANEL_COLUMNS)
     if stamp is None or panel.count() != stamp["n"]:
         return None
-    if not _same_rows(stored.where(F.col("kind") != "panel"), landing_state(land)):
+    recorded = ~F.col("kind").isin("panel", "end")
+    if not _same_rows(stored.where(recorded), landing_state(land).where(recorded)) or _window_moved(land, stored):
         return None
     return panel
 
@@ -189,7 +216,7 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     restart:
 
     * no state, a changed seed list, a changed macro download, a new library
-      release or other build parameters: full ingest (a macro change can move
+      release, another number of buckets or other build parameters: full ingest (a macro change can move
       every ticker's values);
     * nothing new: the table is left unchanged;
     * new or grown runs: every ticker fetched by them lands in a hash bucket; those
@@ -213,9 +240,14 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     if stored.columns != ["kind", "value", "n"]:
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
     stored = stored.checkpoint(eager=True)
-    stored = stored.where(F.col("kind") != F.lit("panel"))
-    context = F.col("kind") != F.lit("run")
-    if not _same_rows(current.where(context), stored.where(context)):
+    stamp = stored.where(F.col("kind") == "panel").first()
+    context = ~F.col("kind").isin("run", "end", "panel")
+    if (
+        stamp is None
+        or stamp["value"] != n_buckets
+        or not _same_rows(current.where(context), stored.where(context))
+        or _window_moved(land, stored)
+    ):
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
     new_runs = current.where(F.col("kind") == "run").join(
         stored.where(F.col("kind") == "run"), ["kind", "value", "n"], "left_anti"
@@ -232,5 +264,5 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
     rows = panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)).where(F.col("bucket").isin(buckets))
     panel_table.replace_buckets(rows.checkpoint(eager=True), buckets)
     result = panel_table.read().select(*PANEL_COLUMNS)
-    commit_state(land, store, table, result.count(), state=current)
+    commit_state(land, store, table, result.count(), n_buckets, state=current)
     return result

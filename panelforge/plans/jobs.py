@@ -192,7 +192,7 @@ def macro_left_join(spark: SparkSession, landing_dir: str) -> DataFrame:
 def macro_asof_attach(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Panel rows with the latest macro values dated on or before each row."""
     land = _land(spark, landing_dir)
-    return timeseries.macro_asof_attach(land.joined, land.macro_wide)
+    return timeseries.macro_asof_attach(land.dated, land.macro_wide)
 
 
 def forward_fill(spark: SparkSession, landing_dir: str) -> DataFrame:

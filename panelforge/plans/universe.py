@@ -2,8 +2,8 @@
 
 The clean layer is created only when absent (an existing layer is kept even
 when stale, so a hand-corrected clean layer survives reruns); the selections
-read the layer they are given, and replace their own output tables on every
-run.
+read current data, never a stale layer, and replace their own output tables on
+every run.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ def build_clean(land: Landing, store: TableStore, raw: DataFrame | None = None)
     return store.create_if_absent(land.clean(raw), "panel_clean")
 
 
+def refresh_clean(land: Landing, store: TableStore) -> DataFrame:
+    """Replace table ``panel_clean`` by the clean layer of the current landing; return its stored rows."""
+    return store.replace(land.clean(), "panel_clean")
+
+
 @dataclass
 class UniverseResult:
     universe: DataFrame
@@ -35,9 +40,12 @@ class UniverseResult:
 def run_universe_rows(land: Landing, store: TableStore, clean: DataFrame | None = None) -> UniverseResult:
     """Select the universe by daily row and replace table ``universe``.
 
-    Also produces the per-segment quality report as a side report.
+    Also creates the clean layer if there is none, and produces the per-segment
+    quality report as a side report.
     """
-    clean = build_clean(land, store) if clean is None else clean
+    if clean is None:
+        build_clean(land, store)
+        clean = land.clean()
     quality = screening.quality_report(
         screening.eligible_tickers(screening.ticker_metrics(clean), land.policy)
     )

@@ -33,9 +33,11 @@ def _last_key_wins(m: Column) -> Column:
 def parse_payload(payload: str | Column = "payload") -> Column:
     """Struct of ``valid`` (a single JSON object) and ``attrs`` (its top-level keys)."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(p, ATTRS_TYPE)
-    trimmed = F.trim(p)
-    valid = parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    # As the only element of an array, a payload can't hide text after its object.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<{ATTRS_TYPE}>", strict)
+    valid = F.coalesce((F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
+    parsed = F.get(parsed, F.lit(0))
     return F.struct(
         valid.alias("valid"),
         F.when(valid, _last_key_wins(parsed)).alias("attrs"),

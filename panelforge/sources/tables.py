@@ -13,10 +13,16 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelforge.schemas import PANEL
 
+#: Stands for an empty text while a CSV export is read, to tell it from a missing value.
+_EMPTY_TEXT = "\u0001"
+
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "escape": '"',
     "nullValue": "",
@@ -71,9 +77,11 @@ class TableStore:
     def create_if_absent(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` only when the table does not exist; returns the stored rows.
 
-        An existing table is left as it is, even when stale.
+        An existing table is left as it is, even when stale. What a stopped
+        first write left behind is no table and is replaced.
         """
-        df.write.mode("ignore").parquet(self.path(name))
+        if not self.exists(name):
+            df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
     def export_csv(self, df: DataFrame, name: str, order_by: list[str]) -> str:
@@ -88,13 +96,15 @@ class TableStore:
         return path
 
     def read_csv(self, name: str, schema=PANEL) -> DataFrame:
-        return self.spark.read.schema(schema).options(**CSV_OPTIONS).csv(self.path(name))
+        """The exported rows; texts may hold line ends, and empty ones differ from missing ones."""
+        reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY_TEXT)
+        rows = reader.csv(self.path(name))
+        texts = [c for c, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def bucket_of(ticker: str = "ticker", n_buckets: int = 16):
     """Hash bucket of a symbol: the unit in which incremental jobs replace a table."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(F.col(ticker)), F.lit(n_buckets)).cast("int")
 
 
@@ -122,8 +132,6 @@ class BucketedTable:
         return self.spark.read.parquet(self.path)
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:
-        from pyspark.sql import functions as F
-
         return self.read().where(F.col("bucket").isin([int(b) for b in buckets]))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
@@ -140,8 +148,6 @@ class BucketedTable:
         up with no rows are rewritten as empty partitions, so rows that should
         disappear do.
         """
-        from pyspark.sql import functions as F
-
         present = {r["bucket"] for r in df.select("bucket").distinct().collect()}
         if present:
             (

@@ -40,8 +40,11 @@ def landing_stream(spark: SparkSession, landing_dir: str, name: str, max_files_p
     """A landed table read as a stream of files, with its fixed schema.
 
     The glob matches a landed table stored as one file or as a folder of files.
+    Files of any age are taken: Spark would otherwise skip those over a week
+    older than the newest, and with them runs landed late. For that, the stream's
+    progress remembers the name of every file it has read.
     """
-    reader = spark.readStream.schema(LANDING[name])
+    reader = spark.readStream.schema(LANDING[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(f"{landing_dir.rstrip('/')}/{name}.parquet*")
@@ -135,7 +138,7 @@ class StreamTables:
         return self.store.path(f"_progress/{query}")
 
     # Current bars --------------------------------------------------------
-    def run_bars(self, max_files_per_trigger: int | None = 1) -> DataFrame:
+    def run_bars(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Bring the current-bars table up to date with every landed bar file."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -148,7 +151,7 @@ class StreamTables:
         return self.bars.read().select(*BAR_COLUMNS)
 
     # Current profiles ----------------------------------------------------
-    def run_profiles(self, max_files_per_trigger: int | None = 1) -> DataFrame:
+    def run_profiles(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Bring the current-profiles table up to date with every landed profile file."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -198,7 +201,7 @@ class StreamTables:
         self.panel.replace_buckets(rows, buckets)
         self.store.replace(self.spark.createDataFrame([(fingerprint,)], "fingerprint string"), state_name)
 
-    def run_panel(self, max_files_per_trigger: int | None = 1) -> DataFrame:
+    def run_panel(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Keep the panel current as bars and profiles land (both landings read as streams)."""
         bar_cols = [F.col(c) for c in BAR_COLUMNS]
         bar_stream = landing_stream(self.spark, self.landing_dir, "price_bars", max_files_per_trigger).select(
