@@ -10,11 +10,13 @@ gives the same rows either way and its work grows with the landing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import audit, screening, timeseries
-from panelforge.plans import ingest, universe
+from panelforge.plans import ingest, rebalance, universe
 from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import bars, macro, profiles
@@ -380,6 +382,40 @@ def universe_segment_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 
+# Monthly rebalance ------------------------------------------------------------
+def clean_panel_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild table ``panel_clean`` from current data; returns its stored rows."""
+    return universe.refresh_clean(_land_panel(spark, landing_dir), _store(spark, landing_dir))
+
+
+def universe_turnover(
+    spark: SparkSession,
+    landing_dir: str,
+    previous: dt.datetime = dt.datetime(2027, 1, 3, tzinfo=dt.timezone.utc),
+    current: dt.datetime = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Symbols that entered or left the selection between two cut-offs."""
+    return rebalance.turnover(
+        *(rebalance.selection_at(spark, landing_dir, cutoff) for cutoff in (previous, current))
+    )
+
+
+def universe_monthly_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly closes and returns of the selected assets."""
+    return rebalance.monthly_returns(universe_asset_history(spark, landing_dir))
+
+
+def universe_return_covariance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Covariance and correlation of monthly returns for every pair of selected assets."""
+    return rebalance.return_covariance(universe_monthly_returns(spark, landing_dir))
+
+
+def panel_gap_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sessions without a bar inside each seeded symbol's history."""
+    land = _land(spark, landing_dir)
+    return rebalance.gap_report(land.history_in_window, land.table("exchange_holidays"))
+
+
 # Streams ----------------------------------------------------------------------
 def bars_stream_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Current-bars table kept up to date from the bar landing read as a stream."""

@@ -36,6 +36,8 @@ class Landing:
     mode: str = "utc"
     policy: ScreenPolicy = DEFAULT_POLICY
     lags: dict = field(default_factory=lambda: dict(DEFAULT_LAGS))
+    # Only what was fetched at or before this instant counts, to see the landing as it was then.
+    fetched_until: dt.datetime | None = None
     # Optional already-current inputs (e.g. maintained by a stream) replacing
     # the versions derived from the landed files.
     latest_bars_input: DataFrame | None = None
@@ -44,7 +46,10 @@ class Landing:
     raw_panel_input: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
-        return landing.read_landing(self.spark, self.landing_dir, name)
+        rows = landing.read_landing(self.spark, self.landing_dir, name)
+        if self.fetched_until is not None and "fetched_at" in rows.columns:
+            rows = rows.where(F.col("fetched_at") <= F.lit(self.fetched_until))
+        return rows
 
     # Sources -------------------------------------------------------------
     @cached_property

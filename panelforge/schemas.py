@@ -68,6 +68,10 @@ SECTOR_QUOTAS = T.StructType(
     ]
 )
 
+EXCHANGE_HOLIDAYS = T.StructType(
+    [T.StructField("tz", T.StringType()), T.StructField("holiday_date", T.DateType())]
+)
+
 LANDING = {
     "watchlist": WATCHLIST,
     "price_bars": PRICE_BARS,
@@ -76,6 +80,7 @@ LANDING = {
     "ingest_runs": INGEST_RUNS,
     "sector_fixes": SECTOR_FIXES,
     "sector_quotas": SECTOR_QUOTAS,
+    "exchange_holidays": EXCHANGE_HOLIDAYS,
 }
 
 # The nine columns of the raw and clean panel layers, in stored order.
