@@ -121,7 +121,7 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                     labels[doc].add(label)
                     score[doc] = 1
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": pa.array(part.ids, pa.int64()), "n_words": n, "places": pa.array(places, pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),
+                {"doc_id": pa.array(part.ids, pa.int64()), "n_words": n, "places": pa.array([sorted(p, key=lambda x: x["word"]) for p in places], pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),
                  "labels": pa.array([sorted(x) for x in labels], pa.list_(pa.string())), "score": score}
             )
 
