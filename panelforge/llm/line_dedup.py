@@ -11,13 +11,14 @@ RATIO = 0.3
 LEAST_PAGES = 3
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>"
-_BREAKS = r"(?i)\s*(?:[\r\n]|</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul)\b[^>]*>)\s*"
+_BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul)\b[^>]*>"
 
 
 def page_lines(html: Column) -> Column:
     """Visible lines of a page: its text cut at line ends and block elements, without tags or outer white space; no empty lines."""
-    lines = F.split(F.regexp_replace(html, _HIDDEN, "\n"), _BREAKS)
-    return F.filter(F.transform(lines, lambda x: F.trim(F.regexp_replace(x, "<[^>]*>", ""))), lambda x: x != "")
+    text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, "\n"), _BREAKS, "\n")
+    lines = F.split(F.regexp_replace(text, "<[^>]*>", ""), "[\r\n]+")
+    return F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != "")
 
 
 def drop_site_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
