@@ -103,20 +103,11 @@ def join_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     inside = members.where("grp <> doc_id").select(F.col("grp").alias("a"), F.col("doc_id").alias("b"))
     links = stored(_link(best.unionByName(inside).distinct(), near, similarity))
 
-    for again in (True, False):
-        roots = connected_components(links).withColumnRenamed("node", "doc_id")
-        placed = stored(members.join(roots, "doc_id", "left").select("grp", "doc_id", F.coalesce("component_id", "doc_id").alias("root")))
-        whole = placed.groupBy("grp").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        known = entries.join(whole, "grp")
-        most = known.groupBy("token", "low").agg(F.count("*").alias("k"), F.min_by(F.struct("grp", "n", "m", "at"), "grp").alias("p"))
-        most = most.groupBy("token").agg(F.max_by(F.struct(F.col("low").alias("main"), "p"), F.struct("k", "low")).alias("x")).select("token", "x.main", "x.p")
-        outside = known.join(most, "token").where("low <> main or high <> main")
-        if again:  # what the first pivot missed is compared with one of the shingle's largest component
-            missed = outside.where("grp <> p.grp").where(_possible("n", "m", "at", "p.n", "p.m", "p.at", similarity))
-            missed = missed.groupBy("grp", F.col("p.grp").alias("a")).agg(F.count("*").alias("k")).groupBy("grp").agg(F.max_by("a", F.struct("k", -F.col("a"))).alias("a"))
-            missed = missed.join(members, "grp").select("a", F.col("doc_id").alias("b"))
-            links = stored(links.unionByName(_link(missed, near, similarity)))
-    outside = outside.drop("main", "p")
+    roots = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = stored(members.join(roots, "doc_id", "left").select("grp", "doc_id", F.coalesce("component_id", "doc_id").alias("root")))
+    known = entries.join(placed.groupBy("grp").agg(F.min("root").alias("low"), F.max("root").alias("high")), "grp")
+    largest = known.groupBy("token", "low").agg(F.count("*").alias("k")).groupBy("token").agg(F.max_by("low", F.struct("k", "low")).alias("main"))
+    outside = known.join(largest, "token").where("low <> main or high <> main").drop("main")
     names = {c: f"{c}_" for c in ("grp", "n", "m", "at", "low", "high")}
     open_ = outside.join(known.withColumnsRenamed(names), "token").where("not (low = high and low_ = high_ and low = low_)")
     open_ = open_.where(_possible("n", "m", "at", "n_", "m_", "at_", similarity)).select(F.least("grp", "grp_").alias("one"), F.greatest("grp", "grp_").alias("two")).distinct()
@@ -128,6 +119,9 @@ def join_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 
 def _possible(n: str, m: str, at: str, n_: str, m_: str, at_: str, similarity: int) -> str:
-    """Whether two sets can be similar: by size, and by how many shingles before and after a common one can be common."""
-    most = f"least({at}, {at_}) + least({m} - {at}, {m_} - {at_})"
-    return f"100 * least({n}, {n_}) >= {similarity} * greatest({n}, {n_}) and {100 + similarity} * ({most}) >= {similarity} * ({n} + {n_})"
+    """Whether two sets can be similar: by size, and by how many shingles are left from a common one on.
+
+    The first common shingle of similar sets passes: nothing before it is common.
+    """
+    most = f"least({m} - {at}, {m_} - {at_})"
+    return f"100 * least({n}, {n_}) >= {similarity} * greatest({n}, {n_}) and {100 + similarity} * {most} >= {similarity} * ({n} + {n_})"
