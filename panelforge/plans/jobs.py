@@ -400,6 +400,12 @@ def universe_turnover(
     )
 
 
+def universe_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The selection by asset as of every month end, from the history known by then."""
+    land = _land_panel(spark, landing_dir)
+    return rebalance.selection_by_month(land.clean(), land.sector_quotas)
+
+
 def universe_monthly_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly closes and returns of the selected assets."""
     return rebalance.monthly_returns(universe_asset_history(spark, landing_dir))

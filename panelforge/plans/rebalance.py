@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.columns import market_of, segment_of
 from panelforge.operators import screening
+from panelforge.operators.ranking import top_k_within_groups
 from panelforge.plans.ingest import check_macro
 from panelforge.plans.landing import Landing
+from panelforge.policy import DEFAULT_POLICY, ScreenPolicy
 from panelforge.sources.macro import MissingSeriesError
 
 
@@ -39,6 +42,32 @@ def turnover(previous: DataFrame, current: DataFrame) -> DataFrame:
     return once.where("n = 1").drop("n")
 
 
+def selection_by_month(clean: DataFrame, sector_quotas: DataFrame, policy: ScreenPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The selection by asset as of each month end in which the panel has rows, from the rows dated up to it.
+
+    Sector and size are a ticker's current ones in every month. The panel shrinks to one row per
+    ticker and month before its history is summed up; only the list of calendar months reaches the driver.
+    """
+    dated = clean.withColumn("month_end", F.last_day("trade_date"))
+    months = F.array(*[F.lit(r.month_end) for r in dated.select("month_end").distinct().orderBy("month_end").collect()])
+    monthly = dated.groupBy("ticker", "sector", "aum", "month_end").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("volume").alias("traded"), F.count("volume").alias("n_traded")
+    )
+    by_month = Window.partitionBy("ticker").orderBy("month_end")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    known = monthly.select(
+        "ticker", "sector", "aum", F.col("month_end").alias("since"), F.lead("month_end").over(by_month).alias("until"),
+        F.sum("n").over(so_far).alias("n_days"), (F.sum("traded").over(so_far) / F.sum("n_traded").over(so_far)).alias("avg_volume"),
+    ).where(screening.screen_passes("aum", policy=policy))
+    # A ticker without rows in a month is judged on its earlier history.
+    valid = F.filter(months.cast("array<date>"), lambda m: (m >= F.col("since")) & (F.col("until").isNull() | (m < F.col("until"))))
+    assets = known.select(F.explode(valid).alias("month_end"), "ticker", "sector", segment_of().alias("segment"), market_of().alias("market"), "aum")
+    quotas = screening.quota_table(sector_quotas)
+    order = [F.desc_nulls_last("aum"), F.asc("ticker")]
+    top = top_k_within_groups(assets, ["month_end", "sector", "market"], order, screening.max_quota(quotas), "sector_rank")
+    return screening.apply_quotas(top, quotas).select("month_end", "ticker", "sector", "segment", "market", "aum", "sector_rank", "quota")
+
+
 def monthly_returns(history: DataFrame) -> DataFrame:
     """Last close of each ticker and calendar month, and its change on the month just before.
 

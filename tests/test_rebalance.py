@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import audit
 from panelforge.plans import jobs, rebalance
+from panelforge.policy import ScreenPolicy
 from panelforge.sources.profiles import parse_payload
 from panelforge.sources.tables import TableStore
 from panelforge.streaming.current import landing_stream
@@ -99,3 +100,21 @@ def test_estimates_hold_for_few_symbols(spark):
     bars = spark.range(300 * 15).selectExpr("concat('z', id % 300) tz", "concat('t', id) ticker", "timestamp_ntz '2024-01-01 00:00:00' bar_ts")
     worst = audit.landing_counts_approx(bars).agg(F.max(F.abs(F.col("n_tickers_est") - 15)), F.max(F.abs(F.col("n_sessions_est") - 15))).first()
     assert max(worst) <= 0.05 * 15
+
+
+def test_selection_by_month_ignores_later_rows(spark):
+    # B overtakes A once it has three days; A has no row in March and stays eligible until then.
+    days = {"A": ["2024-01-02", "2024-01-03", "2024-01-04", "2024-02-01"], "B": ["2024-01-31", "2024-02-01", "2024-03-01"]}
+    rows = [(t, "Tech", 10 + (t == "B"), 5, dt.date.fromisoformat(d)) for t, dates in days.items() for d in dates]
+    clean = spark.createDataFrame(rows, "ticker string, sector string, aum long, volume long, trade_date date")
+    quotas = spark.createDataFrame([("US", "Tech", 1)], "market string, sector string, quota int")
+    policy = ScreenPolicy(min_days=3, min_avg_volume=5, us_min_aum=1)
+    got = rebalance.selection_by_month(clean, quotas, policy).orderBy("month_end").collect()
+    assert [(r.month_end.isoformat(), r.ticker) for r in got] == [("2024-01-31", "A"), ("2024-02-29", "A"), ("2024-03-31", "B")]
+
+
+def test_last_month_is_the_current_selection(spark, data_dir):
+    landing = os.path.join(data_dir, "sf0.1")
+    by_month, current = jobs.universe_by_month(spark, landing).collect(), jobs.universe_assets(spark, landing).collect()
+    last = max(r.month_end for r in by_month)
+    assert current and {tuple(r)[1:] for r in by_month if r.month_end == last} == {tuple(r) for r in current}
