@@ -20,6 +20,7 @@ from panelforge.plans import ingest, rebalance, universe
 from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import bars, macro, profiles
+from panelforge.sources import responses
 from panelforge.sources.tables import TableStore
 from panelforge.streaming.current import StreamTables
 
@@ -43,6 +44,18 @@ def _land_panel(spark: SparkSession, landing_dir: str) -> Landing:
     return land
 
 
+# Recorded answers -----------------------------------------------------------
+def fetch_price_histories(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bars that the provider's recorded answers land for the seeded symbols."""
+    land = _land(spark, landing_dir)
+    return responses.land_histories(land.table("provider_responses"), land.watchlist)
+
+
+def fetch_macro_series(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Downloads that the statistics service's recorded answers land."""
+    return responses.land_macro(_land(spark, landing_dir).table("macro_responses"))
+
+
 # Landing checks ------------------------------------------------------------
 def watchlist_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The seed list as typed, every row kept."""

@@ -44,6 +44,20 @@ MACRO_DOWNLOADS = T.StructType(
     ]
 )
 
+MACRO_RESPONSES = T.StructType([T.StructField("response_id", T.LongType()), *MACRO_DOWNLOADS.fields[1:]])
+
+PROVIDER_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 INGEST_RUNS = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -81,6 +95,8 @@ LANDING = {
     "sector_fixes": SECTOR_FIXES,
     "sector_quotas": SECTOR_QUOTAS,
     "exchange_holidays": EXCHANGE_HOLIDAYS,
+    "provider_responses": PROVIDER_RESPONSES,
+    "macro_responses": MACRO_RESPONSES,
 }
 
 # The nine columns of the raw and clean panel layers, in stored order.
