@@ -24,6 +24,8 @@ THRESHOLD = 0.3
 WEIGHT_BITS = 20
 #: Bytes of the word beginnings that are features beside the whole word.
 STEMS = (4, 5, 6, 8)
+#: Words of the sample that the fit works on at a time, which bounds its memory.
+FIT_WORDS = 100_000
 
 
 def features(part: Slice, words: Words) -> np.ndarray:
@@ -39,9 +41,14 @@ def features(part: Slice, words: Words) -> np.ndarray:
     return out
 
 
+def _places(found: np.ndarray) -> np.ndarray:
+    """Where the weights of features are."""
+    return (found >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+
+
 def word_weights(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Sum of the weights of each word's features and the weight of any word, which comes last."""
-    return weights[-1] + sum(weights[(found[:, k] >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)] * (found[:, k] > 0) for k in range(found.shape[1]))
+    return weights[-1] + sum(weights[_places(found[:, k])] * (found[:, k] > 0) for k in range(found.shape[1]))
 
 
 def offending_words(docs: list[np.ndarray], toxic: np.ndarray, least: float = 0.05) -> np.ndarray:
@@ -126,18 +133,27 @@ def fit(docs: list[np.ndarray], toxic: np.ndarray, steps: int = 12) -> tuple[np.
         weights[-1] = -9
         return weights, transition
     words = np.concatenate(docs)
-    labels = np.isin(words, offending_words(docs, toxic)).any(axis=1).astype(int)
+    ends = np.cumsum(lengths)
+    cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(0, len(words), FIT_WORDS), "right")], [0, len(words)]))
+    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+    offending = offending_words(docs, toxic)
+    labels = np.concatenate([np.isin(words[part], offending).any(axis=1) for part in parts]).astype(int)
     weights[-1] = np.log((labels.sum() + 0.5) / len(words))
-    places = (words >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
     first = np.zeros(len(words), bool)
-    first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+    first[(ends - lengths)[lengths > 0]] = True
     after_toxic = np.bincount(labels[1:][~first[1:] & (labels[:-1] == 1)], minlength=2)
-    seen = np.bincount(places.reshape(-1), minlength=1 << WEIGHT_BITS) + 1
+    seen = np.ones(1 << WEIGHT_BITS)
+    for part in parts:
+        seen += np.bincount(_places(words[part]).reshape(-1), minlength=len(seen))
     for _ in range(steps):
-        toxic_word, pairs = marginals(word_weights(words, weights), transition, first)
-        for k in range(words.shape[1]):
-            weights[:-1] += 2 * np.bincount(places[:, k], (labels - toxic_word) * (words[:, k] > 0), len(seen)) / seen
-        transition[1] += (after_toxic - pairs[~first, 2:].sum(axis=0)) / (after_toxic.sum() + 10)
+        slope, turn = np.zeros(len(seen)), after_toxic.astype(float)
+        for part in parts:
+            toxic_word, pairs = marginals(word_weights(words[part], weights), transition, first[part])
+            misses = (labels[part] - toxic_word)[:, None] * (words[part] > 0)
+            slope += np.bincount(_places(words[part]).reshape(-1), misses.reshape(-1), len(seen))
+            turn -= pairs[~first[part], 2:].sum(axis=0)
+        weights[:-1] += 2 * slope / seen
+        transition[1] += turn / (after_toxic.sum() + 10)
     return weights, transition
 
 
