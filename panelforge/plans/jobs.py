@@ -396,6 +396,12 @@ def universe_segment_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 # Monthly rebalance ------------------------------------------------------------
+def monthly_rebalance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The selection by asset after landing the recorded answers; its tables are stored under ``rebalance/``."""
+    land, store = _land(spark, landing_dir), TableStore(spark, _store(spark, landing_dir).path("rebalance"))
+    return rebalance.run_rebalance(land, store, land.table("provider_responses"), land.table("macro_responses"))
+
+
 def clean_panel_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild table ``panel_clean`` from current data; returns its stored rows."""
     return universe.refresh_clean(_land_panel(spark, landing_dir), _store(spark, landing_dir))

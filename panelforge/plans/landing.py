@@ -42,11 +42,15 @@ class Landing:
     # the versions derived from the landed files.
     latest_bars_input: DataFrame | None = None
     profiles_input: DataFrame | None = None
+    # Rows of landed tables that are not in the landing's own files yet, by table name.
+    fetched: dict[str, DataFrame] = field(default_factory=dict)
     # A stored raw panel known to reflect this landing (see plans.ingest.current_panel).
     raw_panel_input: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         rows = landing.read_landing(self.spark, self.landing_dir, name)
+        if name in self.fetched:
+            rows = rows.unionByName(self.fetched[name])
         if self.fetched_until is not None and "fetched_at" in rows.columns:
             rows = rows.where(F.col("fetched_at") <= F.lit(self.fetched_until))
         return rows

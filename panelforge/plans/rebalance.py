@@ -1,19 +1,52 @@
-"""What the monthly rebalance needs around the selection: turnover, returns, risk and gaps."""
+"""The monthly rebalance and what it needs around the selection: turnover, returns, risk and gaps."""
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import market_of, segment_of
-from panelforge.operators import screening
+from panelforge.operators import audit, screening, timeseries
 from panelforge.operators.ranking import top_k_within_groups
-from panelforge.plans.ingest import check_macro
+from panelforge.plans import universe
+from panelforge.plans.ingest import build_filled, check_macro
 from panelforge.plans.landing import Landing
 from panelforge.policy import DEFAULT_POLICY, ScreenPolicy
+from panelforge.schemas import PANEL_COLUMNS
+from panelforge.sources import responses
 from panelforge.sources.macro import MissingSeriesError
+from panelforge.sources.tables import TableStore
+
+
+def run_rebalance(land: Landing, store: TableStore, provider_answers: DataFrame, macro_answers: DataFrame) -> DataFrame:
+    """Land the recorded answers, rebuild the panel and its clean layer with them, and select the universe.
+
+    The landing's own files stay as they are: what the answers land is stored in ``store`` and read
+    beside them. Every table is replaced, so a second run over the same answers changes nothing. Fails before
+    replacing the panel when a macro series is missing or no seeded ticker is ok.
+    ``audit_report`` and ``quality_report`` are stored too.
+    """
+    fetched = {
+        "price_bars": responses.land_histories(provider_answers, land.watchlist),
+        "asset_profiles": responses.land_profiles(provider_answers, land.watchlist),
+        "macro_downloads": responses.land_macro(macro_answers),
+    }
+    land = replace(land, fetched={name: store.replace(rows, f"fetched/{name}") for name, rows in fetched.items()})
+    check_macro(land)
+    panel = timeseries.drop_missing_macro(build_filled(land), land.policy.required_macro).select(*PANEL_COLUMNS)
+    land.raw_panel_input = panel = store.replace(panel, "panel_raw")
+    clean = universe.refresh_clean(land, store)
+    findings = audit.audit_report(
+        audit.seed_not_ingested(land.watchlist, panel),
+        audit.ingested_not_seeded(land.price_bars, land.watchlist),
+        audit.unknown_sector_tickers(panel),
+    )
+    store.replace(findings, "audit_report")
+    store.replace(screening.quality_report(screening.eligible_tickers(screening.ticker_metrics(clean), land.policy)), "quality_report")
+    return universe.run_universe_assets(land, store, clean)
 
 
 def selection_at(spark: SparkSession, landing_dir: str, cutoff: dt.datetime) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.policy import REQUIRED_SERIES
-from panelforge.schemas import MACRO_DOWNLOADS, PRICE_BARS
+from panelforge.schemas import ASSET_PROFILES, MACRO_DOWNLOADS, PRICE_BARS
+from panelforge.sources.profiles import parse_payload
 
 PRICES = ("open", "high", "low", "close")
 HISTORY_TYPE = (
@@ -36,6 +37,16 @@ def land_histories(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     return last.withColumn("bar_ts", F.convert_timezone(F.lit("UTC"), "tz", utc)).select("*", "bar.*").select(PRICE_BARS.fieldNames())
 
 
+def land_profiles(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every good profile answer for a seeded symbol, once, in the columns of ``asset_profiles``.
+
+    An answer that isn't one whole JSON object lands nothing, so the symbol keeps its earlier profile.
+    """
+    good = responses.where("kind = 'profile' and http_status = 200").where(parse_payload("body")["valid"])
+    seeded = good.join(watchlist.select("ticker").distinct(), "ticker", "left_semi")
+    return seeded.withColumnRenamed("body", "payload").select(ASSET_PROFILES.fieldNames()).distinct()
+
+
 def land_macro(responses: DataFrame) -> DataFrame:
     """Every answer about a series of the panel, once, in the columns of ``macro_downloads``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import audit
 from panelforge.plans import jobs, rebalance
+from panelforge.plans.landing import Landing
 from panelforge.policy import ScreenPolicy
+from panelforge.schemas import MACRO_RESPONSES, PROVIDER_RESPONSES
 from panelforge.sources.profiles import parse_payload
 from panelforge.sources.tables import TableStore
 from panelforge.streaming.current import landing_stream
@@ -54,6 +57,24 @@ def test_turnover_of_equal_cutoffs_is_empty(spark, data_dir):
     assert jobs.universe_turnover(spark, os.path.join(data_dir, "sf0.01"), cutoff, cutoff).isEmpty()
 
 
+def test_rebalance_takes_good_answers_only(spark, data_dir, tmp_path):
+    landing = os.path.join(data_dir, "sf0.1")
+    before = {r.ticker: tuple(r) for r in jobs.universe_assets(spark, landing).collect()}
+    none, store = spark.createDataFrame([], MACRO_RESPONSES), TableStore(spark, str(tmp_path))
+    run = lambda answers: {r.ticker: tuple(r) for r in rebalance.run_rebalance(Landing(spark, landing), store, spark.createDataFrame(answers, PROVIDER_RESPONSES), none).collect()}
+    assert before and run([]) == before
+    larger, same, failed = [r for r in before.values() if r[2] == "US"][:3]
+    # Made-up answers: one good and repeated, one cut off, one refused.
+    profile = lambda r: json.dumps({"sector": r[1], "marketCap": 9 * 10**15})
+    now = dt.datetime(2027, 1, 9)
+    good = (1, 10**6, larger[0], "profile", now, 200, profile(larger))
+    answers = [good, good, (2, 10**6, same[0], "profile", now, 200, profile(same)[:-1]), (3, 10**6, failed[0], "profile", now, 503, profile(failed))]
+    after = run(answers)
+    assert after[larger[0]][4:6] == (9 * 10**15, 1)
+    assert [after[r[0]][4] for r in (same, failed)] == [same[4], failed[4]]
+    assert run(answers) == after and store.read("fetched/asset_profiles").count() == 1
+
+
 def test_stream_takes_files_of_any_age(spark, tmp_path):
     bars = spark.createDataFrame([("A", 1), ("B", 2)], "ticker string, run_id bigint")
     for run, age in ((1, 30), (2, 0)):
