@@ -94,10 +94,10 @@ def duplicate_bar_report(price_bars: DataFrame) -> DataFrame:
     """Per landed ticker: rows, sessions, repeated sessions, exact repeats and runs.
 
     Exact repeats are rows minus distinct whole rows; grouping treats NULL as
-    equal to NULL and NaN as equal to NaN. Each level aggregates map-side
-    before its shuffle, so a ticker refetched by every run is not a hot key.
+    equal to NULL and NaN as equal to NaN. Rows are shuffled once by ticker and session, which
+    serves all three inner groupings and spreads a ticker refetched by every run.
     """
-    whole = price_bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    whole = price_bars.repartition("ticker", "bar_ts").groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_run = whole.groupBy("ticker", "bar_ts", "run_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -111,7 +111,7 @@ def duplicate_bar_report(price_bars: DataFrame) -> DataFrame:
         (F.sum("rows") - F.sum("distinct_rows")).cast("bigint").alias("n_exact_repeats"),
     )
     runs = (
-        per_run.select("ticker", "run_id").distinct().groupBy("ticker").agg(F.count(F.lit(1)).alias("n_runs"))
+        price_bars.select("ticker", "run_id").distinct().groupBy("ticker").agg(F.count(F.lit(1)).alias("n_runs"))
     )
     return sessions.join(runs, "ticker", "inner").select(
         "ticker", "n_rows", "n_sessions", "n_repeated_sessions", "n_exact_repeats", "n_runs"

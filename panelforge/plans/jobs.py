@@ -110,19 +110,27 @@ def ingested_not_seeded(spark: SparkSession, landing_dir: str) -> DataFrame:
 def bars_latest_version(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert the landed bars into the stored current-bars table and return it.
 
-    The merge keeps, per (ticker, bar_ts), the latest fetch; it is idempotent,
-    so rerunning over the same landing leaves the table unchanged. The merged
-    result is checkpointed before an existing table is replaced, so the write
-    never reads the files it overwrites.
+    Only files not merged before are read, and without any the table stays as it is. The
+    merge keeps, per (ticker, bar_ts), the latest fetch; it is idempotent, so files of a run that
+    stopped before recording them are merged again. The merged result is checkpointed before an
+    existing table is replaced, so the write never reads the files it overwrites.
     """
     land = _land(spark, landing_dir)
     store = _store(spark, landing_dir)
-    if not store.exists("bars_current"):
-        return store.replace(bars.bars_latest_version(land.price_bars), "bars_current")
-    incoming = land.price_bars.unionByName(store.read("bars_current"))
+    files = land.price_bars.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     ensure_checkpoint_dir(spark)
-    merged = bars.bars_latest_version(incoming).checkpoint(eager=True)
-    return store.replace(merged, "bars_current")
+    files = files.checkpoint(eager=True)
+    if store.exists("bars_current") and store.exists("bars_current_files"):
+        new = [r.file_path for r in files.subtract(store.read("bars_current_files")).collect()]
+        if not new:
+            return store.read("bars_current")
+        landed = land.price_bars.where(F.col("_metadata.file_path").isin(new))
+        merged = bars.bars_latest_version(landed.unionByName(store.read("bars_current"))).checkpoint(eager=True)
+    else:
+        merged = bars.bars_latest_version(land.price_bars)
+    current = store.replace(merged, "bars_current")
+    store.replace(files, "bars_current_files")
+    return current
 
 
 def price_history_scan(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from panelforge.plans import ingest
+from panelforge.plans import ingest, jobs
 from panelforge.plans.landing import Landing
 from panelforge.schemas import BAR_COLUMNS
 from panelforge.sources import bars, profiles
@@ -76,6 +76,18 @@ def test_bar_and_profile_streams_equal_batch_merge(spark, src):
     assert rows(prof) == rows(expected_prof)
 
 
+def test_current_bars_merge_new_files_only(spark, src):
+    all_runs = _runs(pq.read_table(os.path.join(src, "price_bars.parquet")))
+    landing = make_landing(src, runs_wanted=set(all_runs[1:]))
+    jobs.bars_latest_version(spark, landing)
+    add_runs(src, landing, runs_wanted={all_runs[0]})
+    got = jobs.bars_latest_version(spark, landing)
+    expected = bars.bars_latest_version(spark.read.parquet(os.path.join(src, "price_bars.parquet")))
+    assert rows(got) == rows(expected.select(*BAR_COLUMNS))
+    # With nothing new, the same files stay in place.
+    assert sorted(jobs.bars_latest_version(spark, landing).inputFiles()) == sorted(got.inputFiles())
+
+
 def test_panel_stream_equals_full_ingest(spark, src):
     all_runs = _runs(pq.read_table(os.path.join(src, "price_bars.parquet")))
     landing = make_landing(src, runs_wanted=set(all_runs[:2]))
