@@ -6,6 +6,8 @@ share is compared. Those stretches go to one task for each range of anchor hashe
 transform of all stretches is built column by column from the right: each round puts one more symbol in front of
 every stretch, reorders the suffixes by it, and updates the length that neighbours have in common.
 Neighbours with 50 common bytes are the same window, and all but those of the smallest document go.
+Documents are read in slices, and a slice sends equal stretches once, so many copies of a text take no more room in
+a task than there are slices.
 """
 
 from __future__ import annotations
@@ -49,11 +51,24 @@ def anchors(part: Slice) -> tuple[np.ndarray, np.ndarray]:
             least[~valid[: len(least)]] = 0
             chosen = sliding(np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)]), REACH + 1, np.maximum) == grams
             places.append(np.flatnonzero(chosen) + base)
-            hashes.append(grams[chosen])
+            hashes.append(mix(grams[chosen]))  # the smallest hashes are spread over all ranges again
         base += len(piece.data)
     return np.concatenate(places), np.concatenate(hashes)
 
 
+def first_equal(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each stretch the row of an equal one, of the smallest document that has it."""
+    total = np.zeros(len(docs), np.uint64)
+    for column in stretches.view(np.uint64).T:
+        total = mix(total + column)
+    order = np.lexsort((docs, total))
+    new = np.ones(len(docs), bool)
+    new[1:] = (stretches[order[1:]] != stretches[order[:-1]]).any(axis=1)
+    first = np.empty(len(docs), np.int64)
+    first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return first
+
+
 def repeated_windows(stretches: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each stretch (a row of bytes and 0 outside its document) the windows that a smaller document has, as bits by their start."""
     order, common = np.arange(len(docs)), np.zeros(len(docs), np.int64)  # common[i]: with the suffix before, in order
@@ -101,21 +116,33 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         shared = counts[np.searchsorted(distinct, hashes)] > 1 if len(hashes) else np.zeros(0, bool)
         order = np.argsort(hashes[shared], kind="stable")
         places, hashes = places[shared][order], hashes[shared][order]
-        cuts = range_cuts(hashes, n)
         owner = np.searchsorted(part.offsets, places, "right") - 1
         letters = np.where(part.data == 0, 0xFF, part.data)  # 0 stands for what lies outside, and no UTF-8 text has 0xFF
         padded = np.concatenate([np.zeros(REACH, np.uint8), letters, np.zeros(REACH + ANCHOR, np.uint8)])
+        rows = np.zeros((len(places), 2 * REACH + ANCHOR), np.uint8)
+        for a in range(0, len(places), 20000):
+            own = owner[a : a + 20000, None]
+            near = places[a : a + 20000, None] + np.arange(2 * REACH + ANCHOR) - REACH
+            rows[a : a + 20000] = np.where((near >= part.offsets[own]) & (near < part.offsets[own + 1]), padded[near + REACH], 0)
+        docs = part.ids[owner]
+        first = first_equal(rows, docs)
+        sent = first == np.arange(len(first))
+        # Of equal stretches only the first is compared. Those of other documents have all their windows from it, those of its own share its result.
+        copies, origin = places[~sent], np.where(docs == docs[first], places[first], -1)[~sent]
+        cuts = range_cuts(hashes[sent], n)
         full = np.flatnonzero(np.diff(cuts))
-        columns = {"docs": [], "places": [], "hashes": [], "data": []}
-        for a, b in zip(cuts[full], cuts[full + 1]):
-            near = places[a:b, None] + np.arange(2 * REACH + ANCHOR) - REACH
-            rows = np.where((near >= part.offsets[owner[a:b], None]) & (near < part.offsets[owner[a:b] + 1, None]), padded[near + REACH], 0).astype(np.uint8)
-            for name, x in (("docs", part.ids[owner[a:b]]), ("places", places[a:b]), ("hashes", hashes[a:b]), ("data", rows)):
-                columns[name].append(x.tobytes())
-        return pa.table({"range": pa.array(full, pa.int64()), "slice": pa.array([group.column("slice")[0].as_py()] * len(full), pa.int64()),
-                         **{k: pa.array(v, pa.binary()) for k, v in columns.items()}})
+        columns = {"docs": docs[sent], "places": places[sent], "hashes": hashes[sent], "data": rows[sent]}
+        columns = {name: [x[a:b].tobytes() for a, b in zip(cuts[full], cuts[full + 1])] for name, x in columns.items()}
+        number, ranges = group.column("slice")[0].as_py(), full.tolist()
+        if len(copies):  # a group of its own for each slice, which goes back as it is
+            ranges.append(n + number)
+            for name, x in (("docs", origin.tobytes()), ("places", copies.tobytes()), ("hashes", b""), ("data", b"")):
+                columns[name].append(x)
+        return pa.table({"range": pa.array(ranges, pa.int64()), "slice": pa.array([number] * len(ranges), pa.int64()), **{k: pa.array(v, pa.binary()) for k, v in columns.items()}})
 
     def compare(group: pa.Table) -> pa.Table:
+        if group.column("range")[0].as_py() >= n:
+            return pa.table({"slice": group.column("slice"), "places": group.column("places"), "windows": pa.nulls(len(group), pa.binary()), "origin": group.column("docs")})
         of = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in group.column(name).to_pylist()])
         ids, places, hashes = of("docs", np.int64), of("places", np.int64), of("hashes", np.uint64)
         rows, source = of("data", np.uint8).reshape(len(ids), -1), np.repeat(np.arange(len(group)), [len(x) // 8 for x in group.column("docs").to_pylist()])
@@ -129,17 +156,29 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             at = end
         hit = found > 0
         cut = [np.flatnonzero(hit & (source == k)) for k in range(len(group))]
-        return pa.table({"slice": group.column("slice"), "places": pa.array([places[c].tobytes() for c in cut], pa.binary()), "windows": pa.array([found[c].tobytes() for c in cut], pa.binary())})
+        return pa.table({"slice": group.column("slice"), "places": pa.array([places[c].tobytes() for c in cut], pa.binary()), "windows": pa.array([found[c].tobytes() for c in cut], pa.binary()), "origin": pa.nulls(len(group), pa.binary())})
 
     def remove(group: pa.Table, hits: pa.Table) -> pa.Table:
         part = read_slice(group)
         change = np.zeros(len(part.data) + 1, np.int32)
-        for places, windows in zip(hits.column("places").to_pylist(), hits.column("windows").to_pylist()):
-            places, windows = np.frombuffer(places, np.int64) - REACH, np.frombuffer(windows, np.uint32)
-            for k in range(REACH + 1):
-                starts = places[(windows >> np.uint32(k)) & np.uint32(1) > 0] + k
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + WINDOW, -1)
+        of = lambda name, kind, rows: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        compared, copied = hits.filter(hits.column("origin").is_null()), hits.filter(hits.column("origin").is_valid())
+        places, windows = of("places", np.int64, compared), of("windows", np.uint32, compared)
+        copies, origin = of("places", np.int64, copied), of("origin", np.int64, copied)
+        if len(copies):
+            whole = copies[origin < 0]
+            owner = np.searchsorted(part.offsets, whole, "right") - 1
+            np.add.at(change, np.maximum(whole - REACH, part.offsets[owner]), 1)
+            np.add.at(change, np.minimum(whole + REACH + ANCHOR, part.offsets[owner + 1]), -1)
+            order = np.argsort(places)
+            low, high = (np.searchsorted(places, origin, side, sorter=order) for side in ("left", "right"))
+            same = high > low
+            places, windows = np.concatenate([places, copies[same]]), np.concatenate([windows, windows[order[low[same]]]])
+        places = places - REACH
+        for k in range(REACH + 1):
+            starts = places[(windows >> np.uint32(k)) & np.uint32(1) > 0] + k
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + WINDOW, -1)
         gone, spans, kept = np.cumsum(change)[:-1] > 0, [], []
         for a, b in zip(part.offsets, part.offsets[1:]):
             spans.append([{"start": int(s), "end": int(e)} for s, e in zip(*runs(gone[a:b]))])
@@ -149,7 +188,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     answers = shared_values(dealt, n, values_of)
     sent = dealt.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(stretches, "range long, slice long, docs binary, places binary, hashes binary, data binary")
-    hits = sent.groupBy("range").applyInArrow(compare, "slice long, places binary, windows binary")
+    hits = sent.groupBy("range").applyInArrow(compare, "slice long, places binary, windows binary, origin binary")
     return dealt.groupBy("slice").cogroup(hits.groupBy("slice")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     )

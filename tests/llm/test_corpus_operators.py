@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from panelforge.llm import decontamination, embedding_dedup, jaccard_join, license_scan, line_dedup, mixture
@@ -93,6 +94,17 @@ def test_repeated_passages(docs, no_docs, texts):
     assert passage_dedup.drop_repeated_passages(no_docs).isEmpty()
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    rng = random.Random(7)
+    text, compared, apply = f"{sentence(rng, 200)} {'again and ' * 30}", [], GroupedData.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda self, *a: compared.append(self._df) or apply(self, *a))
+    docs = spark.createDataFrame([(k, text) for k in range(200)] + [(999, f"new start{text}new end")], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in passage_dedup.drop_repeated_passages(docs).collect()}
+    assert got == {0: text, **dict.fromkeys(range(1, 200), ""), 999: "new startnew end"}
+    sent = next(df for df in compared if "data" in df.columns)
+    assert 0 < sent.agg(F.sum(F.length("data"))).first()[0] < 2 * 80 * len(text)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_benchmark_leaks(spark, docs, texts, block_bytes):
     items = {1: " ".join(texts[60].split(" ")[5:40]), 2: "one", 3: None, 4: "", 5: texts[11], 6: "nowhere to be found in any of these texts at all"}
