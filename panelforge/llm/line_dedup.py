@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 RATIO = 0.3
 #: Pages that must have a line before it can be boilerplate.
 LEAST_PAGES = 3
+#: Parts into which the lines of each host are dealt.
+PARTS = 16
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>"
 _BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul)\b[^>]*>"
@@ -33,11 +35,12 @@ def drop_site_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: i
     rows = pages.select("page_id", F.when(host != "", host).alias("host"), F.coalesce(page_lines(F.col("html")), F.array().cast("array<string>")).alias("lines"))
     hashes = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
     site = F.coalesce("host", F.lit(""))
-    counts = rows.select(site.alias("site"), F.explode(F.concat(F.array(F.lit(None).cast("long")), hashes)).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    # The null line stands for the pages of the host themselves.
-    frequent = counts.where((F.col("n") >= least_pages) | F.col("line").isNull())
-    lists = frequent.groupBy("site").agg(F.max(F.when(F.col("line").isNull(), F.col("n"))).alias("total"), F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "n"))).alias("all"))
-    lists = lists.select("site", F.expr(f"transform(filter(all, x -> x.n > {ratio} * total), x -> x.line)").alias("common")).where(F.size("common") > 0)
+    counts = rows.select(site.alias("site"), F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    # A host's total is repeated for each part of its lines, so that the lines of a large host are compared in several tasks.
+    totals = rows.groupBy(site.alias("site")).agg(F.count("*").alias("total")).where(F.col("total") >= least_pages)
+    totals = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<long>")))
+    common = counts.withColumn("part", F.pmod("line", F.lit(PARTS).cast("long"))).join(totals, ["site", "part"]).where(f"n > {ratio} * total")
+    lists = common.groupBy("site").agg(F.collect_list("line").alias("common"))
     joined = rows.withColumn("site", site).join(lists, "site", "left")
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.expr("filter(lines, x -> not array_contains(common, xxhash64(x)))"))
     return joined.withColumn("kept", kept).select(

@@ -205,6 +205,15 @@ def test_site_boilerplate(spark):
     assert got[10] == got[11] == (None, 0, 0, "")
 
 
+def test_only_boilerplate_lines_are_gathered(spark, monkeypatch):
+    """Lines on a few of a large site's pages are sorted out before its list is built."""
+    rows = [(k, "http://site.org/", f"<p>menu<p>topic {k // 4}<p>text {k}") for k in range(80)]
+    collect_list = F.collect_list
+    monkeypatch.setattr(F, "collect_list", lambda x: F.when(F.count(x) <= 1, collect_list(x)).otherwise(F.raise_error(F.lit("a long list"))))
+    got = line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {k: f"topic {k // 4}\ntext {k}" for k in range(80)}
+
+
 def test_forward_backward_by_enumeration():
     rng = np.random.default_rng(0)
     for _ in range(20):
