@@ -30,6 +30,8 @@ NOTICES = {
     "this work is dedicated to the public domain": "public-domain",
 }
 CONTAINMENT = 0.8
+#: Words that tell licenses apart: a block must hold those that its template has, whatever else is missing.
+NAMES = frozenset({"mit", "apache", "mozilla", "domain"})
 #: Blocks begin every so many words and are twice as long, so any passage of up to this length is inside one.
 BLOCK_WORDS = 24
 
@@ -59,13 +61,13 @@ def positions(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
-def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT, names: frozenset[str] = NAMES) -> DataFrame:
     """``doc_id, n_words, places, labels, score`` for each document.
 
     ``places`` has one entry (``word``, ``label``) for each place where the words of a phrase
     stand one after the other, by their number in the document from 0. ``labels`` has the distinct labels of
     phrases and notices found, sorted. ``score`` is the largest share of a template's words that a matching block
-    holds, 1 for a phrase, 0 if nothing matches. Null and empty texts match nothing.
+    holds, 1 for a phrase, 0 if nothing matches. A block without one of the ``names`` that a template has doesn't match it. Null and empty texts match nothing.
     """
     templates = [(t, label, 1.0) for t, label in phrases.items()] + [(t, label, containment) for t, label in notices.items()]
     words_of = [hash_words(t) for t, _, _ in templates]
@@ -73,6 +75,7 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
         raise ValueError(f"a template has more than {BLOCK_WORDS} words")
     vocabulary = np.unique(np.concatenate(words_of))
     often = count_words(docs, vocabulary)
+    naming = positions(np.concatenate([np.zeros(0, np.uint64), *map(hash_words, sorted(names))]), vocabulary)
     plans = []
     for (text, label, share), hashes in zip(templates, words_of):
         own = sorted(set(hashes.tolist()), key=lambda h: (often.get(h, 0), h))
@@ -103,8 +106,9 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                 left = np.arange(len(near))
                 for k, word in enumerate(ranked):
                     at = spots[known[spots] == word]
-                    held[left] += np.searchsorted(at, end[left]) > np.searchsorted(at, start[left])
-                    left = left[held[left] + len(ranked) - k - 1 >= need]
+                    there = np.searchsorted(at, end[left]) > np.searchsorted(at, start[left])
+                    held[left] += there
+                    left = left[(held[left] + len(ranked) - k - 1 >= need) & (there | (word not in naming))]
                 full = left[held[left] >= need]
                 if phrase is None:
                     for k in full.tolist():

@@ -133,6 +133,13 @@ def test_license_notices(docs, no_docs):
     assert license_scan.find_notices(no_docs).isEmpty()
 
 
+def test_notices_hold_the_name_of_their_license(spark):
+    rows = {1: "released under the Apache license", 2: "subject to the terms of the GNU General Public License", 3: "licensed under the Apache license, version 2.0",
+            4: "subject to the terms of the Mozilla license", 5: "licensed under the Foo license version 2.0", 6: "released under MIT license"}
+    got = {r.doc_id: r["labels"] for r in license_scan.find_notices(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: ["gpl"], 3: ["apache"], 4: ["mpl"], 5: [], 6: ["mit"]}
+
+
 def test_source_mixture(docs, no_docs, texts):
     rows = mixture.mix_sources(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {k: len(SPACED.findall(t or "")) for k, t in texts.items()}
