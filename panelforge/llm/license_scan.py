@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.text import find_words, gram_hashes, hash_words, text_slices
+from panelforge.llm.text import find_words, hash_words, text_slices
 
 #: Phrases whose words must stand one after the other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -32,7 +32,7 @@ NOTICES = {
 CONTAINMENT = 0.8
 #: Words that tell licenses apart: a block must hold those that its template has, whatever else is missing.
 NAMES = frozenset({"mit", "apache", "mozilla", "domain"})
-#: Blocks begin every so many words and are twice as long, so any passage of up to this length is inside one.
+#: Blocks begin every so many words and are twice as long, so any passage of up to this length is inside one. Longer templates have blocks of their own length.
 BLOCK_WORDS = 24
 
 
@@ -71,8 +71,6 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     """
     templates = [(t, label, 1.0) for t, label in phrases.items()] + [(t, label, containment) for t, label in notices.items()]
     words_of = [hash_words(t) for t, _, _ in templates]
-    if max(map(len, words_of)) > BLOCK_WORDS:
-        raise ValueError(f"a template has more than {BLOCK_WORDS} words")
     vocabulary = np.unique(np.concatenate(words_of))
     often = count_words(docs, vocabulary)
     naming = positions(np.concatenate([np.zeros(0, np.uint64), *map(hash_words, sorted(names))]), vocabulary)
@@ -81,7 +79,7 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
         own = sorted(set(hashes.tolist()), key=lambda h: (often.get(h, 0), h))
         need = max(1, int(np.ceil(share * len(own) - 1e-9)))
         ranked = np.searchsorted(vocabulary, np.array(own, np.uint64))
-        plans.append((label, len(hashes), need, ranked, int(gram_hashes(hashes, len(hashes))[0]) if share == 1 else None))
+        plans.append((label, len(hashes), need, ranked, hashes if share == 1 else None))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -97,11 +95,12 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                 rare = spots[prefix[known[spots]]]
                 if not len(rare):
                     continue
-                block = (rare - words.offsets[owner[rare]]) // BLOCK_WORDS
+                step = max(BLOCK_WORDS, length)
+                block = (rare - words.offsets[owner[rare]]) // step
                 near = np.unique(np.concatenate([np.stack([owner[rare], block], 1), np.stack([owner[rare], block - 1], 1)]), axis=0)
                 near = near[near[:, 1] >= 0]
-                start = words.offsets[near[:, 0]] + near[:, 1] * BLOCK_WORDS
-                end = np.minimum(words.offsets[near[:, 0] + 1], start + 2 * BLOCK_WORDS)
+                start = words.offsets[near[:, 0]] + near[:, 1] * step
+                end = np.minimum(words.offsets[near[:, 0] + 1], start + 2 * step)
                 held = np.zeros(len(near), np.int64)
                 left = np.arange(len(near))
                 for k, word in enumerate(ranked):
@@ -116,10 +115,9 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                         score[near[k, 0]] = max(score[near[k, 0]], held[k] / len(ranked))
                     continue
                 inside = np.unique(np.concatenate([np.arange(start[k], end[k] - length + 1) for k in full.tolist()] or [np.zeros(0, np.int64)]))
-                hashes = np.zeros(len(inside), np.uint64)
-                if len(inside):
-                    hashes = gram_hashes(np.lib.stride_tricks.sliding_window_view(words.hashes, length)[inside].reshape(-1), length)[::length]
-                for at in inside[hashes == np.uint64(phrase)].tolist():
+                for k, word in enumerate(phrase):
+                    inside = inside[words.hashes[inside + k] == word]
+                for at in inside.tolist():
                     doc = owner[at]
                     places[doc].append({"word": int(at - words.offsets[doc]), "label": label})
                     labels[doc].add(label)

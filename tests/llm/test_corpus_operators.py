@@ -140,6 +140,14 @@ def test_notices_hold_the_name_of_their_license(spark):
     assert got == {1: [], 2: ["gpl"], 3: ["apache"], 4: ["mpl"], 5: [], 6: ["mit"]}
 
 
+def test_long_license_texts(spark):
+    text = " ".join(f"term{k}" for k in range(300))
+    rows = [(1, f"{'before ' * 250}{text} after"), (2, text.replace("term7", "other")), (3, text[:900]), (4, text.replace("term299", "other"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r["labels"], [p.word for p in r.places]) for r in license_scan.find_notices(docs, {text: "whole"}, {text: "most"}).collect()}
+    assert got == {1: (["most", "whole"], [250]), 2: (["most"], []), 3: ([], []), 4: (["most"], [])}
+
+
 def test_source_mixture(docs, no_docs, texts):
     rows = mixture.mix_sources(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {k: len(SPACED.findall(t or "")) for k, t in texts.items()}
