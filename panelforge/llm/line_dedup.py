@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: A line on a larger share of its host's pages than this is boilerplate.
 RATIO = 0.3
 #: Pages that must have a line before it can be boilerplate.
-LEAST_PAGES = 3
+LEAST_PAGES = 2
 #: Parts into which the lines of each host are dealt.
 PARTS = 16
 

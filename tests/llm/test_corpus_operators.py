@@ -220,6 +220,12 @@ def test_site_boilerplate(spark):
     assert got[10] == got[11] == (None, 0, 0, "")
 
 
+def test_boilerplate_of_a_site_with_two_pages(spark):
+    rows = [(k, "http://two.org/", f"<p>menu<p>text {k}") for k in range(2)] + [(2, "http://one.org/", "<p>menu<p>text 2")]
+    got = line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {0: "text 0", 1: "text 1", 2: "menu\ntext 2"}
+
+
 def test_only_boilerplate_lines_are_gathered(spark, monkeypatch):
     """Lines on a few of a large site's pages are sorted out before its list is built."""
     rows = [(k, "http://site.org/", f"<p>menu<p>topic {k // 4}<p>text {k}") for k in range(80)]
