@@ -14,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.text import Slice, Words, find_words, gram_hashes, runs, text_slices
+from panelforge.llm.text import Words, find_words, gram_hashes, runs, stored, text_bytes, text_slices
 
 WINDOW = 10
-#: Benchmark text that is searched for in one pass over the corpus, at most.
-BLOCK_BYTES = 64 << 20
+#: Benchmark windows that are searched for in one pass over the corpus, about.
+BLOCK_WINDOWS = 1 << 20
 SAMPLED = 8
 
 
@@ -101,26 +102,52 @@ class FMIndex:
         return places
 
 
-def phrases_of(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]:
-    """All distinct windows of the items as word numbers, the items that have each, and the vocabulary."""
-    vocabulary = np.unique(words.hashes)
-    numbers = np.searchsorted(vocabulary, words.hashes) + 2  # 0 ends the index, 1 parts its stretches
-    windows, lengths, items = [], [], []
-    for item, a, b in zip(ids, words.offsets, words.offsets[1:]):
-        for at in range(a, max(a + 1, b - WINDOW + 1)) if b > a else ():
-            own = numbers[at : min(b, at + WINDOW)]
-            windows.append(np.pad(own, (0, WINDOW - len(own))))
-            lengths.append(len(own))
-            items.append(item)
-    windows = np.array(windows, np.int64).reshape(-1, WINDOW)
-    distinct, which = np.unique(windows, axis=0, return_inverse=True)
-    order = np.argsort(which, kind="stable")
-    inside = np.ones(max(0, len(words.hashes) - 1), bool)
-    inside[words.offsets[1:-1][(words.offsets[1:-1] > 0) & (words.offsets[1:-1] < len(words.hashes))] - 1] = False
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """``window, item``: every distinct window of each item, as the hashes of its words, eight bytes each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "item"):
+            words = find_words(part)
+            n = np.diff(words.offsets)
+            count = np.where(n > 0, np.maximum(1, n - WINDOW + 1), 0)
+            owner = np.repeat(np.arange(len(n)), count)
+            starts = np.arange(len(owner)) - (np.cumsum(count) - count)[owner] + words.offsets[owner]
+            for at in range(0, len(owner), 1 << 16):
+                own, first = owner[at : at + (1 << 16)], starts[at : at + (1 << 16)]
+                lengths = np.minimum(n[own], WINDOW)
+                places = first[:, None] + np.arange(WINDOW)
+                data = words.hashes[places[np.arange(WINDOW) < lengths[:, None]]]
+                ends = np.concatenate(([0], np.cumsum(8 * lengths))).astype(np.int32)
+                windows = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_pydict({"window": windows, "item": pa.array(part.ids[own], pa.string())})
+
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
+    return items.mapInArrow(cut, "window binary, item string").distinct()
+
+
+def phrases_of(rows: pa.Table) -> dict[str, np.ndarray]:
+    """Distinct windows as word numbers, the items that have each, and the vocabulary, from rows of ``benchmark_windows``."""
+    data, offsets = text_bytes(rows.column("window"))
+    hashes, offsets = data.view(np.uint64), offsets // 8
+    lengths = np.diff(offsets)
+    vocabulary = np.unique(hashes)
+    windows = np.zeros((len(lengths), WINDOW), np.int32)
+    windows[np.arange(WINDOW) < lengths[:, None]] = np.searchsorted(vocabulary, hashes) + 2  # 0 ends the index, 1 parts its stretches
+    _, first, which = np.unique(windows.view(f"V{4 * WINDOW}")[:, 0], return_index=True, return_inverse=True)
+    pairs = [np.zeros(0, np.uint64)]
+    for at in range(0, len(lengths), 1 << 16):
+        ends = offsets[at : at + (1 << 16) + 1]
+        inside = np.ones(ends[-1] - ends[0], bool)
+        inside[ends[1:] - ends[0] - 1] = False
+        pairs.append(np.unique(gram_hashes(hashes[ends[0] : ends[-1]], 2)[inside[:-1]]))
+    items = rows.column("item").combine_chunks().dictionary_encode()
+    items = items.combine_chunks() if isinstance(items, pa.ChunkedArray) else items
     return {
-        "vocabulary": vocabulary, "windows": distinct, "lengths": (distinct > 0).sum(axis=1), "items": np.array(items)[order],
-        "item_offsets": np.concatenate(([0], np.cumsum(np.bincount(which.reshape(-1), minlength=len(distinct))))),
-        "pairs": np.unique(gram_hashes(words.hashes, 2)[inside]),
+        "vocabulary": vocabulary, "windows": windows[first], "lengths": lengths[first],
+        "names": np.array([str(x) for x in items.dictionary.to_pylist()] + ["None"], object),
+        "items": items.indices.fill_null(len(items.dictionary)).to_numpy()[np.argsort(which, kind="stable")],
+        "item_offsets": np.concatenate(([0], np.cumsum(np.bincount(which, minlength=len(first))))),
+        "pairs": np.unique(np.concatenate(pairs)),
     }
 
 
@@ -163,43 +190,31 @@ def occurrences(words: Words, phrases: dict[str, np.ndarray]) -> tuple[np.ndarra
     return origin[index.locate(rows)], np.repeat(np.arange(len(count)), count)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[dict[str, np.ndarray]]:
-    """The benchmark's phrases, for a bounded part of its text at a time."""
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-total // block_bytes)
-    for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-        texts = pa.array([r["text"].encode() for r in rows], pa.binary())
-        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-        offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts.to_pylist()]))).astype(np.int64)
-        yield phrases_of(np.array([str(r["item_id"]) for r in rows], object), find_words(Slice(np.arange(len(rows)), data, offsets)))
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Words of each document that belong to an occurrence of a benchmark window.
 
     Returns ``doc_id, n_words, spans, items``: ``spans`` are merged runs of hit
     words with their numbers and byte offsets (``first_word``, ``end_word``,
     ``start``, ``end``), ``items`` the sorted ids (as text) of the items with a window there. A window has ten
     words; an item with fewer is one window. Null and empty texts have no words
-    and no spans. A benchmark larger than ``block_bytes`` is searched for in several passes.
+    and no spans. A benchmark with more than ``block_windows`` windows is
+    searched for in several passes, so that only a part of it is in memory at a time; what each pass finds is stored.
     """
 
-    def search(blocks: list) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(blocks)
+    def search(phrases: dict[str, np.ndarray]) -> tuple[DataFrame, Broadcast]:
+        shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches):
                 words, spans, items = find_words(part), [[] for _ in part.ids], [set() for _ in part.ids]
                 hit = np.zeros(len(words.hashes) + 1, np.int64)
-                for phrases in shared.value:
-                    starts, which = occurrences(words, phrases)
-                    np.add.at(hit, starts, 1)
-                    np.add.at(hit, starts + phrases["lengths"][which], -1)
-                    owner = np.searchsorted(words.offsets, starts, "right") - 1
-                    for doc, phrase in np.unique(np.stack([owner, which], axis=1), axis=0).tolist():
-                        items[doc].update(phrases["items"][phrases["item_offsets"][phrase] : phrases["item_offsets"][phrase + 1]])
+                phrases = shared.value
+                starts, which = occurrences(words, phrases)
+                np.add.at(hit, starts, 1)
+                np.add.at(hit, starts + phrases["lengths"][which], -1)
+                owner = np.searchsorted(words.offsets, starts, "right") - 1
+                for doc, phrase in np.unique(np.stack([owner, which], axis=1), axis=0).tolist():
+                    items[doc].update(phrases["names"][phrases["items"][phrases["item_offsets"][phrase] : phrases["item_offsets"][phrase + 1]]])
                 covered = np.cumsum(hit)[:-1] > 0
                 for doc in (k for k, found in enumerate(items) if found):
                     a, b = words.offsets[doc], words.offsets[doc + 1]
@@ -213,20 +228,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_B
                 )
 
         span = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
-        return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, n_words long, spans {span}, items array<string>")
+        return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, n_words long, spans {span}, items array<string>"), shared
 
+    windows = stored(benchmark_windows(benchmark))
+    n = max(1, -(-windows.count() // block_windows))
     found = None
-    for block in _blocks(benchmark, block_bytes):
-        found = search([block]) if found is None else _merged(found, search([block]))
-    return search([]) if found is None else found
+    for k in range(n):
+        one, shared = search(phrases_of(windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(n)) == k).toArrow()))
+        if n == 1:
+            return one
+        one = stored(one if found is None else one.where(F.size("spans") > 0))
+        shared.destroy()
+        found = one if found is None else found.unionByName(one)
+    return _merged(found)
 
 
-def _merged(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Join what two passes found in the same documents; spans that overlap or touch become one."""
+def _merged(found: DataFrame) -> DataFrame:
+    """Join what several passes found in the same documents; spans that overlap or touch become one."""
     last = "acc[size(acc) - 1]"
     grown = f"named_struct('first_word', {last}.first_word, 'end_word', greatest({last}.end_word, x.end_word), 'start', {last}.start, 'end', greatest({last}.end, x.end))"
     spans = f"""aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<first_word: long, end_word: long, start: long, end: long>>),
         (acc, x) -> if(size(acc) > 0 and {last}.end_word >= x.first_word, concat(slice(acc, 1, size(acc) - 1), array({grown})), concat(acc, array(x))))"""
-    return one.unionByName(other).groupBy("doc_id").agg(
+    return found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.expr(spans).alias("spans"), F.expr("array_sort(array_distinct(flatten(collect_list(items))))").alias("items")
     )

@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
@@ -105,15 +106,15 @@ def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
     assert 0 < sent.agg(F.sum(F.length("data"))).first()[0] < 2 * 80 * len(text)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 150])
-def test_benchmark_leaks(spark, docs, texts, block_bytes):
+@pytest.mark.parametrize("block_windows", [1 << 20, 20])
+def test_benchmark_leaks(spark, docs, texts, block_windows):
     items = {1: " ".join(texts[60].split(" ")[5:40]), 2: "one", 3: None, 4: "", 5: texts[11], 6: "nowhere to be found in any of these texts at all"}
     windows = {}
     for item, t in items.items():
         words = ALNUM.findall((t or "").translate(LOWER))
         for i in range(max(1, len(words) - 9) if words else 0):
             windows.setdefault(tuple(words[i : i + 10]), set()).add(str(item))
-    found = decontamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"), block_bytes)
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"), block_windows)
     got = {r.doc_id: (r.n_words, sorted(i for s in r.spans for i in range(s.first_word, s.end_word)), r["items"]) for r in found.collect()}
     for k, t in texts.items():
         words, hit, own = ALNUM.findall((t or "").translate(LOWER)), set(), set()
@@ -125,6 +126,15 @@ def test_benchmark_leaks(spark, docs, texts, block_bytes):
         assert got[k] == (len(words), sorted(hit), sorted(own)), k
 
 
+def test_blocks_of_benchmark_windows_are_bounded(spark, docs, monkeypatch):
+    """The windows of one long item are searched for in several passes too."""
+    sizes, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, x: sizes.append(sum(len(p["windows"]) for p in (x if isinstance(x, list) else [x]))) or broadcast(self, x))
+    items = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(909)))], "item_id long, text string")
+    assert decontamination.find_leaks(docs, items, 300).where("size(spans) > 0").isEmpty()
+    assert sum(sizes) == 900 and max(sizes) < 400
+
+
 def test_license_notices(docs, no_docs):
     got = {r.doc_id: r for r in license_scan.find_notices(docs).collect()}
     assert [(p.word, p.label) for p in got[83].places] == [(0, "reserved"), (5, "cc-by")] and got[83].score == 1
