@@ -5,12 +5,18 @@ Each takes ``(spark, landing_dir)`` and returns one row per document, vector or
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm import decontamination, embedding_dedup, jaccard_join, license_scan, line_dedup, mixture
-from panelforge.llm import passage_dedup, quality, sharding, toxicity
+from panelforge.llm import passage_dedup, quality, sharding, source_audit, token_counts, toxicity
 from panelforge.llm.text import held_out
+from panelforge.sources.tables import TableStore
+
+#: Tokens that a training example holds.
+CONTEXT_TOKENS = 512
 
 
 def table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
@@ -86,3 +92,18 @@ def repeated_passages(spark: SparkSession, landing_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
     left = passage_dedup.drop_repeated_passages(table(spark, landing_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far every source is from the others of its language, and the terms that set it apart."""
+    return source_audit.audit_sources(table(spark, landing_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, landing_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a training example.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names, unless another file is given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(table(spark, landing_dir, "documents"), tokenizer_file, TableStore.for_landing(spark, landing_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

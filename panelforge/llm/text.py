@@ -23,9 +23,12 @@ SLICE_BYTES = 2 << 20
 _BYTES = np.arange(256)
 #: Letters, digits and all non-ASCII characters; ASCII capitals count as their small letters.
 ALPHANUMERIC = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
+#: Letters and all non-ASCII characters; ASCII capitals count as their small letters.
+LETTERS = ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
 #: Everything but ASCII white space.
 NON_SPACE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
+AS_WRITTEN = _BYTES.astype(np.uint8)
 
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C13
@@ -95,9 +98,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], key: str = "doc_id", text: st
         yield from slices_of(ids, *text_bytes(batch.column(text)))
 
 
-def find_words(part: Slice, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
-    """Words (longest runs of word bytes inside one document), ASCII capitals lowered."""
-    data, offsets = LOWER[part.data], part.offsets
+def find_words(part: Slice, word_bytes: np.ndarray = ALPHANUMERIC, fold: np.ndarray = LOWER) -> Words:
+    """Words (longest runs of word bytes inside one document), ASCII capitals lowered unless ``fold`` keeps them."""
+    data, offsets = fold[part.data], part.offsets
     inside = word_bytes[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
