@@ -3,9 +3,9 @@
 Each language has a vocabulary, and each group (a source within a language) uses every word of it in some share of its
 words. The divergence of one group from another prices the difference of those shares, word by word.
 
-Every unordered pair of groups is a task of its own: it merges the two groups' arrays of (term number, share), both sorted by
-term. A galloping search finds the terms they have in common; terms that one group lacks, or both, have the share of a
-count of 0. Both directions come from the same merge. Vocabularies are cut into blocks of bounded size, so a pair never holds more than two blocks.
+Every unordered pair of groups is merged by itself: a galloping search in the two groups' arrays of (term number, share), both sorted
+by term, finds the terms they have in common; terms that one group lacks, or both, have the share of a count of 0. Both directions
+come from the same merge. Vocabularies are cut into blocks of bounded size, which meet in a join, so each array is sent once.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ LEAST_DOCS = 3
 #: Terms listed for each group.
 TOP_TERMS = 200
 #: Terms of a block, about.
-BLOCK_TERMS = 1 << 18
+BLOCK_TERMS = 1 << 14
+#: Bytes of text that are counted at a time, and rows of counts that a task gathers before it sends them on.
+COUNTED_BYTES = 4 << 20
+GATHERED_ROWS = 1 << 20
 
 
 def texts_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -34,89 +37,105 @@ def texts_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(sizes.tobytes()), pa.py_buffer(data[places].tobytes())).cast(pa.string())
 
 
+def count_batch(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    """``lang, source, term, n, n_docs`` of each part of a batch."""
+    names = pa.table({"lang": batch.column("lang"), "source": batch.column("source"), "row": np.arange(len(batch))})
+    groups = names.group_by(["lang", "source"]).aggregate([("row", "list")]).combine_chunks()
+    group_of = np.zeros(len(batch), np.int64)
+    for k, rows in enumerate(groups.column("row_list").to_pylist()):
+        group_of[rows] = k
+    for part in slices_of(np.arange(len(batch)), *text_bytes(batch.column("text")), COUNTED_BYTES):
+        words = find_words(part, LETTERS)
+        _, first, term = np.unique(words.hashes, return_index=True, return_inverse=True)
+        owner = np.repeat(np.arange(len(part.ids)), np.diff(words.offsets))
+        in_docs, n = np.unique(owner * len(first) + term, return_counts=True)
+        doc, term = np.divmod(in_docs, max(1, len(first)))
+        uses, place = np.unique(group_of[part.ids[doc]] * len(first) + term, return_inverse=True)
+        group, term = np.divmod(uses, max(1, len(first)))
+        texts = texts_at(LOWER[part.data], words.starts[first[term]], words.ends[first[term]])
+        counts = {"term": texts, "n": np.bincount(place, n, len(uses)).astype(np.int64), "n_docs": np.bincount(place, minlength=len(uses))}
+        yield pa.table({**{c: groups.column(c).take(pa.array(group)) for c in ("lang", "source")}, **counts})
+
+
+def summed(parts: list[pa.Table]) -> pa.Table:
+    """Counts of several parts, one row for each group and term."""
+    sums = pa.concat_tables(parts).group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("n_docs", "sum")])
+    return sums.select(["lang", "source", "term", "n_sum", "n_docs_sum"]).rename_columns(["lang", "source", "term", "n", "n_docs"])
+
+
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, n_docs``: occurrences of each term in each group, and documents with it."""
+    """``lang, source, term, n, n_docs``: occurrences of each term in each group, and documents with it.
+
+    Tasks sum their counts before they send them. All counts of a term go to one partition, where later steps find them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = pa.table({"lang": batch.column("lang"), "source": batch.column("source"), "row": np.arange(len(batch))})
-            groups = names.group_by(["lang", "source"]).aggregate([("row", "list")])
-            group_of = np.zeros(len(batch), np.int64)
-            for k, rows in enumerate(groups.column("row_list").to_pylist()):
-                group_of[rows] = k
-            for part in slices_of(np.arange(len(batch)), *text_bytes(batch.column("text"))):
-                words = find_words(part, LETTERS)
-                _, first, term = np.unique(words.hashes, return_index=True, return_inverse=True)
-                owner = np.repeat(np.arange(len(part.ids)), np.diff(words.offsets))
-                in_docs, n = np.unique(owner * len(first) + term, return_counts=True)
-                doc, term = np.divmod(in_docs, max(1, len(first)))
-                uses, place = np.unique(group_of[part.ids[doc]] * len(first) + term, return_inverse=True)
-                group, term = np.divmod(uses, max(1, len(first)))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "lang": groups.column("lang").combine_chunks().take(pa.array(group)),
-                        "source": groups.column("source").combine_chunks().take(pa.array(group)),
-                        "term": texts_at(LOWER[part.data], words.starts[first[term]], words.ends[first[term]]),
-                        "n": np.bincount(place, n, len(uses)).astype(np.int64),
-                        "n_docs": np.bincount(place, minlength=len(uses)),
-                    }
-                )
-
-    rows = docs.mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
+        parts: list[pa.Table] = []
+        for part in (part for batch in batches for part in count_batch(batch)):
+            parts.append(part)
+            if sum(map(len, parts)) >= GATHERED_ROWS:
+                parts = [summed(parts)]
+                if len(parts[0]) >= GATHERED_ROWS // 2:
+                    yield from parts.pop().to_batches()
+        if parts:
+            yield from summed(parts).to_batches()
+
+    rows = docs.mapInArrow(count, "lang string, source string, term string, n long, n_docs long").repartition("lang", "term")
     return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def share(n: str, total: str) -> Column:
-    """Smoothed share of a term in billionths, from 1: ``total`` counts the group's kept words and each kept term once more."""
+    """Smoothed share of a term in billionths, from 1: ``total`` counts the kept words and each kept term once more."""
     return F.expr(f"1 + 1000000000BD * ({n} + 1) div {total}")
 
 
-def price(p: str, q: str) -> Column:
-    """What a share ``p`` costs where ``q`` was expected."""
-    return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
+def price(p: np.ndarray, q: np.ndarray) -> int:
+    """What shares ``p`` cost where ``q`` were expected."""
+    return int(((p - q) ** 2 // q).sum())
 
 
-def merge_pair(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Prices both ways of all terms of a block that either group of a pair uses, and how many these are."""
-    sides = [t.column("terms").combine_chunks().flatten() if len(t) else None for t in (left, right)]
-    terms, shares = ([np.zeros(0, np.int64) if s is None else s.field(k).to_numpy() for s in sides] for k in ("term", "share"))
-    info = (left if len(left) else right).slice(0, 1)
+def merge_pair(terms: list[np.ndarray], shares: list[np.ndarray], absent: list[int], n_terms: int) -> tuple[int, int]:
+    """Prices of a block's terms for one group of a pair where the other was expected, and the other way round."""
     few, many = (0, 1) if len(terms[0]) <= len(terms[1]) else (1, 0)
     place = np.searchsorted(terms[many], terms[few])
-    common = np.zeros(len(place), bool)
-    inside = place < len(terms[many])
-    common[inside] = terms[many][place[inside]] == terms[few][inside]
+    common = np.flatnonzero(np.append(terms[many], -1)[place] == terms[few])
     alone = np.ones(len(terms[many]), bool)
     alone[place[common]] = False
-    absent = [info.column(f"absent_{k}")[0].as_py() for k in "ab"]
-    used = [None, None]
-    used[few] = np.concatenate([shares[few], np.full(alone.sum(), absent[few])])
-    used[many] = np.concatenate([np.full(len(place), absent[many]), shares[many][alone]])
-    used[many][: len(place)][common] = shares[many][place[common]]
-    a, b = used
-    square = (a - b) ** 2
-    return info.select(["lang", "a", "b"]).append_column("a_from_b", pa.array([int((square // b).sum())])).append_column(
-        "b_from_a", pa.array([int((square // a).sum())])
-    ).append_column("n_used", pa.array([len(a)]))
+    other = np.full(len(place), absent[many])
+    other[common] = shares[many][place[common]]
+    rest = n_terms - len(place) - int(alone.sum())
+    used = {few: np.concatenate([shares[few], np.full(int(alone.sum()), absent[few])]), many: np.concatenate([other, shares[many][alone]])}
+    neither = [np.array([absent[k]]) for k in (0, 1)]
+    return price(used[0], used[1]) + rest * price(*neither), price(used[1], used[0]) + rest * price(*neither[::-1])
 
 
 def price_pairs(groups: DataFrame, known: DataFrame) -> DataFrame:
     """``lang, source, item, value``: how far each group is from every other one of its language."""
-    arrays = stored(known.groupBy("lang", "source", "block").agg(F.sort_array(F.collect_list(F.struct("term", "share"))).alias("terms")))
-    group = lambda k: groups.select("lang", F.col("source").alias(k), F.col("absent").alias(f"absent_{k}"), *(["n_terms"] if k == "a" else []))
-    pairs = group("a").join(group("b"), "lang").where("a < b")
-    sides = [arrays.withColumnRenamed("source", k).join(pairs, ["lang", k]) for k in "ab"]
-    # Columns of their own for either side, or Spark can't tell the two apart.
-    sides = [side.select(*(F.col(c).alias(c) for c in side.columns)).groupBy("lang", "a", "b", "block") for side in sides]
-    merged = sides[0].cogroup(sides[1]).applyInArrow(merge_pair, "lang string, a string, b string, a_from_b long, b_from_a long, n_used long")
-    sums = merged.groupBy("lang", "a", "b").agg(*(F.sum(c).alias(c) for c in ("a_from_b", "b_from_a", "n_used")))
-    both = pairs.join(sums, ["lang", "a", "b"], "left").withColumn("unused", F.expr("n_terms - coalesce(n_used, 0)"))
-
-    def way(p: str, q: str) -> Column:
-        value = F.coalesce(f"{p}_from_{q}", F.lit(0)) + F.when(F.col("unused") > 0, F.col("unused") * price(f"absent_{p}", f"absent_{q}")).otherwise(0)
-        return F.struct(F.col(p).alias("source"), F.col(q).alias("item"), value.alias("value"))
-
-    return both.select("lang", F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way")).select("lang", "way.*")
+    number = F.dense_rank().over(Window.partitionBy("lang", "block").orderBy("term")).alias("number")
+    numbered = known.select("lang", "source", "block", number, F.col("share").cast("int").alias("share"))
+    arrays = stored(numbered.groupBy("lang", "block", "source").agg(F.sort_array(F.collect_list(F.struct("number", "share"))).alias("terms")))
+    blocks = arrays.groupBy("lang", "block").agg(F.max(F.expr("terms[size(terms) - 1].number")).alias("n_terms"))
+    # Every group takes part in every block, also where it has no terms.
+    full = groups.select("lang", "source", "absent").join(blocks, "lang").join(arrays, ["lang", "block", "source"], "left")
+    sides = [full.select("lang", "block", "n_terms", *(F.col(c).alias(f"{c}_{k}") for c in ("source", "absent", "terms"))) for k in "ab"]
+    pairs = sides[0].join(sides[1].drop("n_terms"), ["lang", "block"]).where("source_a < source_b")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = []
+            for row in range(len(batch)):
+                lists = [batch.column(f"terms_{k}")[row].values for k in "ab"]
+                terms, shares = ([np.zeros(0, np.int64) if x is None else x.field(c).to_numpy().astype(np.int64) for x in lists] for c in ("number", "share"))
+                values.append(merge_pair(terms, shares, [batch.column(f"absent_{k}")[row].as_py() for k in "ab"], batch.column("n_terms")[row].as_py()))
+            names = {"lang": batch.column("lang"), "a": batch.column("source_a"), "b": batch.column("source_b")}
+            yield pa.RecordBatch.from_pydict({**names, **{c: pa.array([v[k] for v in values], pa.int64()) for k, c in enumerate(("a_from_b", "b_from_a"))}})
+
+    merged = pairs.mapInArrow(merge, "lang string, a string, b string, a_from_b long, b_from_a long")
+    ways = F.expr("array(struct(a as source, b as item, a_from_b as value), struct(b as source, a as item, b_from_a as value))")
+    priced = merged.select("lang", F.explode(ways).alias("way")).groupBy("lang", "way.source", "way.item").agg(F.sum("way.value").alias("value"))
+    # Languages without a vocabulary have no blocks, and their groups do not differ.
+    silent = groups.where("absent is null").select("lang", "source")
+    return priced.unionByName(silent.join(silent.withColumnRenamed("source", "item"), "lang").where("source <> item").withColumn("value", F.lit(0).cast("long")))
 
 
 def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -130,21 +149,20 @@ def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int
     all its distances are 0. Repeated rows count each time. All results are whole numbers, so reruns agree.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = stored(count_terms(docs))
-    vocabulary = counts.groupBy("lang", F.col("term").alias("word")).agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs"))
-    vocabulary = stored(vocabulary.where(F.col("n_docs") >= least_docs))
-    blocks = vocabulary.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(vocabulary.count() // BLOCK_TERMS + 1)))
-    numbered = blocks.withColumn("term", F.row_number().over(Window.partitionBy("lang", "block").orderBy("word")).cast("long"))
-    used = stored(counts.select("lang", "source", F.col("term").alias("word"), "n").join(numbered.drop("n_docs"), ["lang", "word"]))
-
-    langs = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"), (F.sum("lang_n") + F.count("*")).alias("lang_total"))
+    word = Window.partitionBy("lang", "term")
+    counts = count_terms(docs).withColumns({"in_docs": F.sum("n_docs").over(word), "lang_n": F.sum("n").over(word), "place": F.row_number().over(word.orderBy("source"))})
+    used = stored(counts.where(F.col("in_docs") >= least_docs).select("lang", "source", "term", "n", "lang_n", (F.col("place") == 1).alias("first")))
+
+    langs = used.groupBy("lang").agg(F.count_if("first").alias("n_terms"), (F.sum("n") + F.count_if("first")).alias("lang_total"))
     groups = docs.select("lang", "source").distinct().join(used.groupBy("lang", "source").agg(F.sum("n").alias("n_words")), ["lang", "source"], "left")
-    groups = groups.join(langs, "lang", "left").na.fill(0, ["n_words", "n_terms"]).withColumn("total", F.expr("nullif(n_words + n_terms, 0)"))
+    groups = groups.join(langs, "lang", "left").withColumn("total", F.expr("coalesce(n_words, 0) + n_terms"))
     groups = stored(groups.withColumn("absent", F.expr("1 + 1000000000 div total")))
-    known = used.join(groups, ["lang", "source"]).withColumns({"share": share("n", "total"), "expected": share("lang_n", "lang_total")})
+    block = F.pmod(F.xxhash64("term"), F.lit(used.where("first").count() // BLOCK_TERMS + 1))
+    known = used.join(groups, ["lang", "source"]).withColumns({"block": block, "share": share("n", "total"), "expected": share("lang_n", "lang_total")})
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    terms = known.where("share > expected").select("lang", "source", F.col("word").alias("item"), price("share", "expected").alias("value"))
+    cost = F.expr("(share - expected) * (share - expected) div expected")
+    terms = known.where("share > expected").select("lang", "source", F.col("term").alias("item"), cost.alias("value"))
     ranked = [
         price_pairs(groups, known).withColumn("rank", F.row_number().over(order)).withColumn("part", F.lit("pair")),
         terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms).withColumn("part", F.lit("term")),

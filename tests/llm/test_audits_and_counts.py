@@ -100,7 +100,7 @@ def brute_audit(rows: list[tuple], least_docs: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("block_terms", [1 << 18, 7])
+@pytest.mark.parametrize("block_terms", [1 << 14, 7])
 def test_divergence_equals_brute_force(spark, monkeypatch, block_terms):
     """Small blocks cut the vocabulary, so that some groups lack whole blocks of it."""
     monkeypatch.setattr(source_audit, "BLOCK_TERMS", block_terms)
