@@ -26,8 +26,8 @@ TOP_TERMS = 200
 #: Terms of a block, about.
 BLOCK_TERMS = 1 << 14
 #: Bytes of text that are counted at a time, and rows of counts that a task gathers before it sends them on.
-COUNTED_BYTES = 4 << 20
-GATHERED_ROWS = 1 << 20
+COUNTED_BYTES = 2 << 20
+GATHERED_ROWS = 1 << 18
 
 
 def texts_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
