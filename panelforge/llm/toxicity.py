@@ -3,29 +3,44 @@
 The field labels every word toxic or not. Its word weights and transition
 weights are fitted on labelled documents by gradient ascent on the likelihood,
 with forward-backward marginals. Documents carry only one label each, so the
-words they are blamed for are found first: the smallest vocabulary that
-explains the toxic documents and hardly occurs in the others. A word is known by
-itself and by its first letters, so that forms never seen before are recognised by their stem.
+features that toxic documents are blamed for are found first: those that occur in them so much more often than in the
+others that chance does not explain it, however many features were tried. A word is known by
+itself and by its first letters, so that forms never seen before are recognised by their stem. A document's
+score weighs how many toxic words the marginals add up to against its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelforge.llm.text import LOWER, Slice, Words, find_words, mix, runs, text_slices, training_sample
+from panelforge.llm.text import LOWER, Slice, Words, find_words, held_out, mix, runs, stored, sums, text_slices, training_sample
 
 #: Labelled documents of either class that the field is fitted on, at most.
 SAMPLE_EACH = 1000
 THRESHOLD = 0.3
-WEIGHT_BITS = 20
 #: Bytes of the word beginnings that are features beside the whole word.
 STEMS = (4, 5, 6, 8)
-#: Words of the sample that the fit works on at a time, which bounds its memory.
-FIT_WORDS = 100_000
+#: Different words of one document that count for one of their beginnings, at most, so that no single document decides.
+MOST_WORDS = 4
+#: How much likelier a feature must be in toxic documents than in others.
+LEAST_ODDS = 8
+
+
+class Model(NamedTuple):
+    """A fitted field: known features (sorted), their weights, the weight of any word, transitions, and weights of the document score."""
+
+    features: np.ndarray
+    weights: np.ndarray
+    any_word: float
+    transition: np.ndarray
+    document: np.ndarray
 
 
 def features(part: Slice, words: Words) -> np.ndarray:
@@ -41,41 +56,43 @@ def features(part: Slice, words: Words) -> np.ndarray:
     return out
 
 
-def _places(found: np.ndarray) -> np.ndarray:
-    """Where the weights of features are."""
-    return (found >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+def known_features(found: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words with a known feature, and for each the places of its features in ``known``; ``len(known)`` where it has none."""
+    places = np.searchsorted(known, found)
+    places[np.append(known, np.uint64(0))[places] != found] = len(known)
+    at = np.flatnonzero((places < len(known)).any(axis=1))
+    return at, places[at].astype(np.int32)
 
 
-def word_weights(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sum of the weights of each word's features and the weight of any word, which comes last."""
-    return weights[-1] + sum(weights[_places(found[:, k])] * (found[:, k] > 0) for k in range(found.shape[1]))
+def count_features(part: Slice, words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each feature of a slice with the different words that have it in toxic and in other documents, up to ``MOST_WORDS`` for each document."""
+    found, owner = features(part, words), np.repeat(np.arange(len(part.ids)), np.diff(words.offsets))
+    order = np.lexsort((found[:, 0], owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(owner[order]) != 0) | (np.diff(found[order, 0]) != 0)
+    found, owner = found[order[new]], np.repeat(owner[order[new]], found.shape[1])
+    there = found.reshape(-1) > 0
+    values, number = np.unique(found.reshape(-1)[there], return_inverse=True)
+    pairs, n = np.unique(owner[there] * len(values) + number, return_counts=True)
+    doc, number = np.divmod(pairs, max(1, len(values)))
+    n = np.minimum(n, MOST_WORDS)
+    return values, *(np.bincount(number, n * (toxic[doc] == k), len(values)).astype(np.int64) for k in (True, False))
 
 
-def offending_words(docs: list[np.ndarray], toxic: np.ndarray, least: float = 0.05) -> np.ndarray:
-    """Features of words that toxic documents are blamed for; each document is given by its words' features.
+def offending_features(counts: DataFrame) -> np.ndarray:
+    """Features that toxic documents are blamed for, sorted, from ``feature, toxic, other``.
 
-    A word's gain is the number of toxic documents it is in, less five times the clean ones.
-    First, words are picked one by one, each the best for the toxic documents not explained so far,
-    until one explains fewer than ``least`` of all. Words with under an eighth of the best gain aren't picked. The result is every word with at least half the gain
-    of the weakest pick, which leaves out words that toxic documents share by chance.
+    The evidence against chance (a binomial tail, by Chernoff's bound) must outweigh the number of features tried, so less than
+    one is taken by chance whatever the sample's size, and a feature must also be ``LEAST_ODDS`` times likelier in toxic documents.
     """
-    sets = [np.setdiff1d(d, [0]) for d in docs]
-    left = [s for s, t in zip(sets, toxic) if t and len(s)]
-    if not left:
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.count("*").alias("n")).first()
+    if not total.toxic or not total.other:
         return np.zeros(0, np.uint64)
-    words, gain = np.unique(np.concatenate(sets), return_inverse=True)
-    gain = np.bincount(gain, np.repeat(np.where(toxic, 1, -5), [len(s) for s in sets]))
-    gains = {w: g for w, g in zip(words.tolist(), gain.tolist()) if g > 0}
-    enough, weakest = max(2, least * len(left)), None
-    while left:
-        near, counts = np.unique(np.concatenate(left), return_counts=True)
-        counts = np.where(np.isin(near, words[gain >= max(1, gain.max() / 8)]), counts, 0)
-        best = int(np.argmax(counts))
-        if counts[best] < enough:
-            break
-        weakest = min(weakest or np.inf, gains[int(near[best])])
-        left = [s for s in left if near[best] not in s]
-    return words[gain >= weakest / 2] if weakest else np.zeros(0, np.uint64)
+    share = total.toxic / (total.toxic + total.other)
+    part = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("toxic") + F.col("other")) / expected)).otherwise(0)
+    often = F.col("toxic") * total.other >= LEAST_ODDS * total.toxic * F.col("other")
+    blamed = counts.where(often & (part("toxic", share) + part("other", 1 - share) > float(np.log(total.n))))
+    return np.sort(np.array([r.feature for r in blamed.select("feature").collect()], np.int64).view(np.uint64))
 
 
 def marginals(emission: np.ndarray, transition: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,87 +138,115 @@ def marginals(emission: np.ndarray, transition: np.ndarray, first: np.ndarray) -
     return both / (1 + both), pairs / pairs.sum(axis=1, keepdims=True)
 
 
-def fit(docs: list[np.ndarray], toxic: np.ndarray, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Fit word weights (hashed to ``2**WEIGHT_BITS`` places) and transition weights.
+def word_weights(n: int, at: np.ndarray, found: np.ndarray, model: Model) -> np.ndarray:
+    """Toxic-minus-clean weight of each of ``n`` words, of which those ``at`` have known features."""
+    out = np.full(n, model.any_word)
+    out[at] += np.append(model.weights, 0)[found].sum(axis=1)
+    return out
+
+
+def document_inputs(toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What a document's score weighs: one, its number of toxic words, and its number of words, both as logarithms."""
+    return np.stack([np.ones(len(offsets) - 1), np.log(sums(toxic, offsets) + 1), np.log(np.diff(offsets) + 10)], axis=1)
+
+
+def chain_starts(offsets: np.ndarray) -> np.ndarray:
+    """Marks the words that start a document."""
+    first = np.zeros(offsets[-1], bool)
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    return first
 
-    Features that the sample lacks weigh nothing, so unknown words count as average ones. What follows a clean word
-    is left to the word weights; only the two transitions from a toxic word are fitted.
+
+def fit(known: np.ndarray, offsets: np.ndarray, at: np.ndarray, found: np.ndarray, toxic: np.ndarray, classes: tuple[int, int], steps: int = 15) -> Model:
+    """Fit the field and the document score on documents laid end to end.
+
+    Words of document k are those from ``offsets[k]`` on; words ``at`` have the features ``found``. They are toxic where the document is.
+    ``classes`` are the numbers of clean and toxic documents that the sample stands for.
     """
-    weights, transition = np.zeros((1 << WEIGHT_BITS) + 1), np.zeros((2, 2))
-    lengths = np.array([len(d) for d in docs], np.int64)
-    if not lengths.sum():
-        weights[-1] = -9
-        return weights, transition
-    words = np.concatenate(docs)
-    ends = np.cumsum(lengths)
-    cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(0, len(words), FIT_WORDS), "right")], [0, len(words)]))
-    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
-    offending = offending_words(docs, toxic)
-    labels = np.concatenate([np.isin(words[part], offending).any(axis=1) for part in parts]).astype(int)
-    weights[-1] = np.log((labels.sum() + 0.5) / len(words))
-    first = np.zeros(len(words), bool)
-    first[(ends - lengths)[lengths > 0]] = True
+    n, first = int(offsets[-1]), chain_starts(offsets)
+    labels = np.zeros(n, int)
+    labels[at] = np.repeat(toxic, np.diff(offsets))[at]
+    # No word without a known feature is toxic, so any word by itself is less likely so than one in the sample.
+    model = Model(known, np.zeros(len(known)), -float(np.log(2 * n + 2)), np.zeros((2, 2)), np.array([-9.0, 0, 0]))
+    if not n:
+        return model
+    seen = np.bincount(found.reshape(-1), minlength=len(known) + 1)[:-1]
     after_toxic = np.bincount(labels[1:][~first[1:] & (labels[:-1] == 1)], minlength=2)
-    seen = np.ones(1 << WEIGHT_BITS)
-    for part in parts:
-        seen += np.bincount(_places(words[part]).reshape(-1), minlength=len(seen))
     for _ in range(steps):
-        slope, turn = np.zeros(len(seen)), after_toxic.astype(float)
-        for part in parts:
-            toxic_word, pairs = marginals(word_weights(words[part], weights), transition, first[part])
-            misses = (labels[part] - toxic_word)[:, None] * (words[part] > 0)
-            slope += np.bincount(_places(words[part]).reshape(-1), misses.reshape(-1), len(seen))
-            turn -= pairs[~first[part], 2:].sum(axis=0)
-        weights[:-1] += 2 * slope / seen
-        transition[1] += turn / (after_toxic.sum() + 10)
-    return weights, transition
-
-
-def learn(docs: DataFrame, labels: DataFrame, n_each: int = SAMPLE_EACH) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the field on a sample of at most ``n_each`` labelled documents of either class."""
+        marginal, pairs = marginals(word_weights(n, at, found, model), model.transition, first)
+        misses = np.repeat((labels - marginal)[at], found.shape[1])
+        model.weights[:] += np.bincount(found.reshape(-1), misses, len(known) + 1)[:-1] / (seen + 1)
+        model.transition[1] += (after_toxic - pairs[~first, 2:].sum(axis=0)) / (after_toxic.sum() + 10)
+    marginal, _ = marginals(word_weights(n, at, found, model), model.transition, first)
+    inputs, document = document_inputs(marginal, offsets), np.zeros(3)
+    weight = np.where(toxic, classes[1] / max(1, toxic.sum()), classes[0] / max(1, (~toxic).sum()))
+    weight *= len(toxic) / weight.sum()
+    for _ in range(25):
+        expected = 1 / (1 + np.exp(-np.clip(inputs @ document, -30, 30)))
+        slope = inputs.T @ (weight * (toxic - expected)) - 0.1 * document
+        document += np.linalg.solve((inputs.T * (weight * (expected * (1 - expected) + 1e-3))) @ inputs + 0.1 * np.eye(3), slope)
+    return model._replace(document=document)
+
+
+def learn(docs: DataFrame, labels: DataFrame, n_each: int = SAMPLE_EACH) -> Model:
+    """Fit the field on a sample of at most ``n_each`` labelled documents of either class.
+
+    Features are counted in Spark; what is fitted here are the sample's words as numbers, and only those with offending features in full.
+    """
+    sample = stored(training_sample(docs, labels, "toxic", n_each))
+    classes = {r.toxic: r.n for r in labels.where(~held_out()).groupBy(F.col("toxic").cast("int").alias("toxic")).agg(F.count("*").alias("n")).collect()}
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Slice, Words, np.ndarray]]:
         for batch in batches:
             of = dict(zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist()))
             for part in text_slices([batch]):
-                words = find_words(part)
-                found = features(part, words)
-                rows = [found[a:b].tobytes() for a, b in zip(words.offsets, words.offsets[1:])]
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": pa.array(part.ids, pa.int64()), "label": pa.array([of[i] for i in part.ids.tolist()], pa.int32()),
-                     "words": pa.array(rows, pa.binary())}
-                )
+                yield part, find_words(part), np.array([of[i] for i in part.ids.tolist()], bool)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, toxic in labelled(batches):
+            values, bad, other = count_features(part, words, toxic)
+            yield pa.RecordBatch.from_pydict({"feature": values.view(np.int64), "toxic": bad, "other": other})
+
+    counts = sample.mapInArrow(count, "feature long, toxic long, other long").groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("toxic", "other")))
+    known = offending_features(stored(counts))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, toxic in labelled(batches):
+            at, found = known_features(features(part, words), known)
+            cuts = np.searchsorted(at, words.offsets)
+            here = [(at[a:b] - start, found[a:b]) for a, b, start in zip(cuts, cuts[1:], words.offsets)]
+            columns = {"doc_id": pa.array(part.ids, pa.int64()), "toxic": pa.array(toxic), "n": np.diff(words.offsets)}
+            yield pa.RecordBatch.from_pydict({**columns, **{c: pa.array([x[k].tobytes() for x in here], pa.binary()) for k, c in enumerate(("at", "found"))}})
 
-    rows = training_sample(docs, labels, "toxic", n_each).mapInArrow(hashes, "doc_id long, label int, words binary").collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    return fit([np.frombuffer(r["words"], np.uint64).reshape(-1, 1 + len(STEMS)) for r in rows], np.array([r["label"] for r in rows], bool))
+    rows = sorted(sample.mapInArrow(locate, "doc_id long, toxic boolean, n long, at binary, found binary").collect(), key=lambda r: (r.doc_id, r.at))
+    offsets = np.concatenate(([0], np.cumsum([r.n for r in rows]))).astype(np.int64)
+    at = [np.frombuffer(r.at, np.int64) + start for r, start in zip(rows, offsets)]
+    found = np.frombuffer(b"".join(r.found for r in rows), np.int32).reshape(-1, 1 + len(STEMS))
+    return fit(known, offsets, np.concatenate([np.zeros(0, np.int64), *at]), found, np.array([r.toxic for r in rows], bool), (classes.get(0, 0), classes.get(1, 0)))
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score whole texts: ``doc_id, score, spans``.
 
-    ``score`` is the highest probability that any word of the document is
-    toxic; texts that are null or have no words score 0. ``spans`` holds the byte offsets (start, end)
+    ``score`` is the probability that a document is toxic, by the number of words that the field
+    expects to be toxic and by its length; texts that are null or have no words score 0. ``spans`` holds the byte offsets (start, end)
     of runs of words that are toxic rather than not, in UTF-8 bytes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, transition = shared.value
         for part in text_slices(batches):
             words = find_words(part)
-            first = np.zeros(len(words.starts), bool)
-            first[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
-            toxic, _ = marginals(word_weights(features(part, words), weights), transition, first)
-            top, spans = np.zeros(len(part.ids)), []
-            for k, (a, b) in enumerate(zip(words.offsets, words.offsets[1:])):
-                here = toxic[a:b]
-                top[k] = here.max(initial=0)
-                starts, ends = runs(here > 0.5) if top[k] > 0.5 else ((), ())
-                spans.append([{"start": int(words.starts[a + s] - part.offsets[k]), "end": int(words.ends[a + e - 1] - part.offsets[k])}
-                              for s, e in zip(starts, ends)])
+            at, found = known_features(features(part, words), model.features)
+            toxic, _ = marginals(word_weights(len(words.starts), at, found, model), model.transition, chain_starts(words.offsets))
+            scores = 1 / (1 + np.exp(-np.clip(document_inputs(toxic, words.offsets) @ model.document, -30, 30)))
+            scores[np.diff(words.offsets) == 0] = 0
+            spans: list[list[dict]] = [[] for _ in part.ids]
+            for k in np.flatnonzero(sums(toxic > 0.5, words.offsets)).tolist():
+                a, b = words.offsets[k : k + 2]
+                places = [(words.starts[a + s], words.ends[a + e - 1]) for s, e in zip(*runs(toxic[a:b] > 0.5))]
+                spans[k] = [{"start": int(s - part.offsets[k]), "end": int(e - part.offsets[k])} for s, e in places]
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": pa.array(part.ids, pa.int64()), "score": np.clip(top, 0, 1),
+                {"doc_id": pa.array(part.ids, pa.int64()), "score": scores,
                  "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}
             )
 

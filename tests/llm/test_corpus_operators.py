@@ -281,6 +281,28 @@ def test_classifiers_on_held_out_documents(spark, no_docs, learner, label):
     assert learner.score(no_docs, learner.learn(no_docs, labels)).isEmpty()
 
 
+def test_toxic_words_are_found_in_a_few_documents_with_many_words(spark):
+    """300 labelled documents of an invented language: most words occur once, and a tenth of the texts have words of a toxic list or stem."""
+    rng = random.Random(8)
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "ar", "en", "ol")]
+    rows, truth = [], {}
+    for k in range(1200):
+        words = ["".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(rng.randint(30, 400))]
+        truth[k] = int(rng.random() < 0.15)
+        for _ in range(truth[k] * rng.randint(2, 4)):
+            words[rng.randrange(len(words))] = rng.choice(["blargh", "zonko", "Quibbly", "xyrrh" + rng.choice(syllables)])
+        rows.append((k, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, v) for k, v in truth.items() if k < 300], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score(docs, toxicity.learn(docs, labels)).collect()}
+    toxic, clean = ([found[k] for k, v in truth.items() if k >= 300 and v == mark] for mark in (1, 0))
+    assert sum(r.score >= toxicity.THRESHOLD for r in toxic) >= 0.9 * len(toxic)
+    assert sum(r.score >= toxicity.THRESHOLD for r in clean) <= 0.05 * len(clean)
+    text = dict(rows)
+    spans = [text[r.doc_id][s.start : s.end].lower() for r in toxic for s in r.spans]
+    assert spans and all(any(bad in s for bad in ("blargh", "zonko", "quibbly", "xyrrh")) for s in spans)
+
+
 def test_digest_matches_kept_bytes(docs):
     row = passage_dedup.drop_repeated_passages(docs).withColumn("digest", F.sha2("kept", 256)).first()
     assert row.digest == hashlib.sha256(bytes(row.kept)).hexdigest()
