@@ -2,6 +2,9 @@
 
 ``run`` applies the stages of ``STAGES`` one after the other to the landed ``documents``.
 Each stage takes what its predecessor kept and reads it back from storage, so a lost executor never costs an earlier stage.
+
+Null and empty texts are clean, similar to nothing and without benchmark passages; they take no words from the mix's budget.
+Of repeated texts the one with the smallest id stays. All columns of the documents are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -39,9 +42,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, one row for each time."""
-    copies = mixture.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(docs.columns)
+    copies = mixture.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
+    times = copies.select("taken_id", F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.join(times, docs.doc_id == times.taken_id).select(*(docs[c] for c in docs.columns))
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
