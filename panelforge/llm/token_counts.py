@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.text import stored
-from panelforge.sources.tables import TableStore
+from panelforge.sources.tables import TableStore, has_files
 
 CACHE = "token_counts"
 #: Characters that are encoded at a time, about, which bounds the memory that encodings take.
@@ -55,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, store: TableStore) -> Dat
     """``doc_id, n_bytes, n_tokens`` for every row of ``docs`` (``doc_id, text`` and any other columns).
 
     ``tokenizer_file`` is a JSON definition for the ``tokenizers`` library, read where the job is started. No tokens are added
-    to a text and none are cut off. ``n_bytes`` is the text's size in UTF-8. The cache is a table of ``store``; counts in it are
+    to a text and none are cut off. ``n_bytes`` is the text's size in UTF-8. The cache is a folder of ``store`` that only grows; counts in it are
     never computed again, and runs side by side may both append the same ones.
 
     Null and empty texts have 0 tokens. Repeated ids, and ids that are null, give one row each. A text is encoded as a whole.
@@ -68,8 +68,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, store: TableStore) -> Dat
 
     # One row for each distinct text, with a document that has it.
     texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    if store.exists(CACHE):
-        cached = store.read(CACHE).where(F.col("tokenizer") == version)
+    if has_files(docs.sparkSession, store.path(CACHE)):
+        cached = docs.sparkSession.read.parquet(store.path(CACHE)).where(F.col("tokenizer") == version)
         texts = texts.join(cached.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "digest", "left")
     else:
         texts = texts.withColumn("n_tokens", F.lit(None).cast("long"))

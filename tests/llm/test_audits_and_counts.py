@@ -133,7 +133,7 @@ def test_token_counts_are_cached_by_content(spark, tmp_path, monkeypatch, tokeni
         return sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(rows, tokenizer_file, store).collect())
 
     assert counted(docs) == expected
-    cached = store.read(token_counts.CACHE)
+    cached = spark.read.parquet(store.path(token_counts.CACHE))
     assert cached.count() == cached.select("digest").distinct().count() == len({t or "" for t in texts}) + 2
 
     encoded = []
