@@ -22,9 +22,15 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
+#: A decimal number, with or without an exponent. Spark's cast also takes texts such as '5d' and 'Infinity'.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def numeric_coerce(c: str | Column) -> Column:
-    """Parse text as a double; blank, '.', 'NaN' and any unparseable text become NULL."""
-    return nan_to_null(F.trim(_col(c)).try_cast("double"))
+    """Parse text as a finite double; blank, '.', 'NaN' and any other text that is no number become NULL."""
+    text = F.trim(_col(c))
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def suffix_match(c: str | Column, suffix: str) -> Column:

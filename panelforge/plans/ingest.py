@@ -19,8 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelforge import __version__
@@ -29,7 +30,8 @@ from panelforge.plans.landing import Landing
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import macro
 from panelforge.sources.bars import date_range_filter
-from panelforge.sources.tables import BucketedTable, TableStore
+from panelforge.sources.landing import landed_files, read_files
+from panelforge.sources.tables import BucketedTable, TableStore, read_pointer
 from panelforge.schemas import PANEL_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -77,53 +79,47 @@ def run_ingest(
     panel = timeseries.drop_missing_macro(filled, land.policy.required_macro).select(*PANEL_COLUMNS)
     table = table or ("panel_raw" if lookahead else "panel_raw_pit")
     panel_table = BucketedTable(land.spark, store.path(table), n_buckets)
-    panel_table.replace_all(panel_table.with_bucket(panel))
+    n_rows = panel_table.replace_all(panel_table.with_bucket(panel))
     stored = panel_table.read().select(*PANEL_COLUMNS)
-    summary = audit.ingest_summary(stored).first()
-    commit_state(land, store, table, summary["n_rows"], n_buckets)
+    commit_state(land, store, table, n_buckets)
     csv_path = store.export_csv(stored, csv_name, ["ticker", "trade_date"]) if csv_name else None
     split = audit.market_split(stored, match="regex").first()
+    n_tickers = split["n_uk"] + split["n_other"]
     log.info(
         "ingest %s: %d rows, %d tickers, console market split %d UK / %d other",
         table,
-        summary["n_rows"],
-        summary["n_tickers"],
+        n_rows,
+        n_tickers,
         split["n_uk"],
         split["n_other"],
     )
     return IngestResult(
         panel=stored,
         csv_path=csv_path,
-        n_rows=summary["n_rows"],
-        n_tickers=summary["n_tickers"],
+        n_rows=n_rows,
+        n_tickers=n_tickers,
         n_uk_console=split["n_uk"],
         n_other_console=split["n_other"],
     )
 
 
+#: Landed tables whose files a stored panel depends on; the others are small and compared by content.
+_FILED = ("price_bars", "asset_profiles")
+
+
 def landing_state(land: Landing) -> DataFrame:
     """What a stored panel reflects, as rows (kind, value, n).
 
-    * ``run``: one row per run id that landed bars or profiles, with a sum over
-      its rows of a hash of their file's name, size and modification time (a run whose files grow or are replaced
-      counts as changed);
+    * ``file``: the version of each landed file of bars or profiles, from the file listing, so no bar is read;
     * ``download``: one row per chosen macro download;
     * ``watchlist``: a hash and the count of the distinct seed values;
-    * ``version``: the library release that built the panel (a new release may
-      compute the panel differently, so it forces a rebuild);
     * ``end``: the exclusive end of the history window, in days since 1970;
-    * ``params``: a hash of the other build parameters (start, date mode, lags,
-      required macro columns).
+    * ``params``: a hash of the library release (a new one may compute the panel differently) and of the
+      other build parameters (start, date mode, lags, required macro columns, which fetches count).
     """
-    file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
-    row = F.pmod(file, F.lit(1 << 31)) + 1
-    runs = (
-        land.table("price_bars").select("run_id", row.alias("row"))
-        .unionByName(land.table("asset_profiles").select("run_id", row.alias("row")))
-        .groupBy("run_id")
-        .agg(F.sum("row").alias("n"))
-        .select(F.lit("run").alias("kind"), F.col("run_id").alias("value"), "n")
-    )
+    nothing = F.lit(None).cast("bigint").alias("n")
+    bars_files, profile_files = (landed_files(land.spark, land.landing_dir, name) for name in _FILED)
+    files = bars_files.unionByName(profile_files).select(F.lit("file").alias("kind"), F.col("version").alias("value"), nothing)
     chosen = macro.macro_download_check(land.downloads).where(F.col("chosen_download_id").isNotNull())
     downloads = chosen.select(
         F.lit("download").alias("kind"), F.col("chosen_download_id").alias("value"), F.lit(None).cast("bigint").alias("n")
@@ -141,6 +137,7 @@ def landing_state(land: Landing) -> DataFrame:
             land.mode,
             repr(sorted(land.lags.items())),
             repr(tuple(land.policy.required_macro)),
+            repr((land.fetched_until, sorted(land.fetched))),
         ]
     )
     build = seed_hash.select(
@@ -149,24 +146,23 @@ def landing_state(land: Landing) -> DataFrame:
     end = seed_hash.select(
         F.lit("end").alias("kind"), F.unix_date(F.lit(land.end)).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("n")
     )
-    return runs.unionByName(downloads).unionByName(seed_hash).unionByName(build).unionByName(end)
+    return files.unionByName(downloads).unionByName(seed_hash).unionByName(build).unionByName(end)
 
 
-def commit_state(
-    land: Landing, store: TableStore, table: str, n_rows: int, n_buckets: int, state: DataFrame | None = None
-) -> None:
-    """Record what the just-written ``table`` reflects, with its row count and number of buckets.
+def commit_state(land: Landing, store: TableStore, table: str, n_buckets: int, state: DataFrame | None = None) -> None:
+    """Record what the just-written ``table`` reflects, with its published version and number of buckets.
 
     Written after the table, so a stop in between leaves the old state, which
     no longer matches and makes the next run redo the work.
     """
     state = landing_state(land) if state is None else state
-    stamp = state.sparkSession.createDataFrame([("panel", int(n_buckets), int(n_rows))], "kind string, value bigint, n bigint")
+    version = read_pointer(land.spark, store.path(table)).version
+    stamp = land.spark.createDataFrame([("panel", int(n_buckets), int(version))], "kind string, value bigint, n bigint")
     store.replace(state.unionByName(stamp), f"{table}_state")
 
 
-def _window_moved(land: Landing, stored: DataFrame) -> bool:
-    """Whether a recorded run has a bar between the recorded end of the window and the current one.
+def _window_moved(land: Landing, stored: DataFrame, new_files: list[str]) -> bool:
+    """Whether a recorded file has a bar between the recorded end of the window and the current one.
 
     The end moves every day; as long as no bar lies in between, the panel is the same.
     """
@@ -176,93 +172,78 @@ def _window_moved(land: Landing, stored: DataFrame) -> bool:
     then = dt.date(1970, 1, 1) + dt.timedelta(days=end["value"])
     if then == land.end:
         return False
-    between = date_range_filter(land.price_bars, min(then, land.end), max(then, land.end))
-    runs = stored.where(F.col("kind") == "run").select(F.col("value").alias("run_id"))
-    return not between.join(runs, "run_id", "left_semi").isEmpty()
+    recorded = land.price_bars.where(~F.col("_metadata.file_name").isin(new_files))
+    return not date_range_filter(recorded, min(then, land.end), max(then, land.end)).isEmpty()
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def _stored_state(store: TableStore, table: str) -> tuple[DataFrame, Row] | None:
+    """The recorded state of a table and its stamp; None unless it describes the version that is published."""
+    pointer = read_pointer(store.spark, store.path(table))
+    if pointer is None or not store.exists(f"{table}_state"):
+        return None
+    state = store.read(f"{table}_state")
+    stamp = state.where(F.col("kind") == "panel").first()
+    return (state, stamp) if stamp["n"] == pointer.version else None
+
+
 def current_panel(land: Landing, store: TableStore, table: str = "panel_raw") -> DataFrame | None:
     """The stored raw panel when its recorded state matches the landing, else None.
 
     Lets reports and selections read the stored layer instead of deriving the
-    panel again from every landed bar; checking costs one pass over the run-id
-    column of the landing and the small macro and seed tables.
+    panel again from every landed bar; checking costs a listing of the landed files and the small macro and seed tables.
     """
-    state_name = f"{table}_state"
-    if not store.exists(state_name) or not store.exists(table):
-        return None
-    stored = store.read(state_name)
-    if stored.columns != ["kind", "value", "n"]:
-        return None
-    stamp = stored.where(F.col("kind") == "panel").first()
-    panel = store.read(table).select(*PANEL_COLUMNS)
-    if stamp is None or panel.count() != stamp["n"]:
+    found = _stored_state(store, table)
+    if found is None:
         return None
     recorded = ~F.col("kind").isin("panel", "end")
-    if not _same_rows(stored.where(recorded), landing_state(land).where(recorded)) or _window_moved(land, stored):
+    if not _same_rows(found[0].where(recorded), landing_state(land).where(recorded)) or _window_moved(land, found[0], []):
         return None
-    return panel
+    return store.read(table).select(*PANEL_COLUMNS)
 
 
 def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw", n_buckets: int = 16) -> DataFrame:
     """Bring ``panel_raw`` up to date with the landing, redoing only what changed.
 
-    The stored panel is committed together with its state table (written
-    after the panel), which records the runs and downloads it reflects. On a
+    The state table, written after the panel, records the files and downloads that the stored panel reflects. On a
     restart:
 
-    * no state, a changed seed list, a changed macro download, a new library
-      release, another number of buckets or other build parameters: full ingest (a macro change can move
-      every ticker's values);
+    * no state for the stored panel, a changed seed list, a changed macro download, a new library
+      release, another number of buckets or other build parameters, or landed files that changed or went away: full ingest
+      (a macro change can move every ticker's values);
     * nothing new: the table is left unchanged;
-    * new or grown runs: every ticker fetched by them lands in a hash bucket; those
-      buckets are recomputed from the whole landing and replaced. A new run can
+    * new files: every ticker in them lands in a hash bucket; those
+      buckets are recomputed from the whole landing and replaced. A new file can
       restate any earlier session, and the fills run over whole tickers, so
       recomputing whole tickers keeps them exact; tickers that stop being ok
       disappear with their bucket's rewrite.
 
-    An attempt that stopped before committing its state is simply redone, so
-    the result equals a full rebuild whatever point the attempt reached.
+    An attempt that stopped before publishing left the panel as it was, and one that stopped before
+    committing its state is redone, so the result equals a full rebuild whatever point the attempt reached.
     """
-    spark: SparkSession = land.spark
-    panel_table = BucketedTable(spark, store.path(table), n_buckets)
-    state_name = f"{table}_state"
-    if not store.exists(state_name) or not panel_table.exists():
+    found, spark = _stored_state(store, table), land.spark
+    if found is None or found[1]["value"] != n_buckets:
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
     check_macro(land)
     ensure_checkpoint_dir(spark)
-    current = landing_state(land).checkpoint(eager=True)
-    stored = store.read(state_name)
-    if stored.columns != ["kind", "value", "n"]:
-        return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
-    stored = stored.checkpoint(eager=True)
-    stamp = stored.where(F.col("kind") == "panel").first()
-    context = ~F.col("kind").isin("run", "end", "panel")
+    stored, current = found[0], landing_state(land).checkpoint(eager=True)
+    context, is_file = ~F.col("kind").isin("file", "end", "panel"), F.col("kind") == "file"
+    known = stored.where(is_file).select(F.col("value").alias("version"))
+    new = {name: landed_files(spark, land.landing_dir, name).join(known, "version", "left_anti").collect() for name in _FILED}
     if (
-        stamp is None
-        or stamp["value"] != n_buckets
+        not stored.where(is_file).join(current.where(is_file), "value", "left_anti").isEmpty()
         or not _same_rows(current.where(context), stored.where(context))
-        or _window_moved(land, stored)
+        or _window_moved(land, stored, [r.file_name for r in new["price_bars"]])
     ):
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
-    new_runs = current.where(F.col("kind") == "run").join(
-        stored.where(F.col("kind") == "run"), ["kind", "value", "n"], "left_anti"
-    ).select(F.col("value").alias("run_id"))
-    if new_runs.isEmpty():
-        return panel_table.read().select(*PANEL_COLUMNS)
-    fetched = (
-        land.price_bars.join(new_runs, "run_id", "left_semi").select("ticker")
-        .unionByName(land.table("asset_profiles").join(new_runs, "run_id", "left_semi").select("ticker"))
-    )
-    buckets = sorted(
-        r["bucket"] for r in panel_table.with_bucket(fetched).select("bucket").distinct().collect()
-    )
-    rows = panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)).where(F.col("bucket").isin(buckets))
-    panel_table.replace_buckets(rows.checkpoint(eager=True), buckets)
-    result = panel_table.read().select(*PANEL_COLUMNS)
-    commit_state(land, store, table, result.count(), n_buckets, state=current)
-    return result
+    panel_table = BucketedTable(spark, store.path(table), n_buckets)
+    if any(new.values()):
+        fetched = [read_files(spark, name, [r.path for r in files]).select("ticker") for name, files in new.items() if files]
+        touched = panel_table.with_bucket(reduce(DataFrame.unionByName, fetched)).select("bucket").distinct()
+        buckets = sorted(r["bucket"] for r in touched.collect())
+        panel_table.replace_buckets(panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)), buckets)
+        commit_state(land, store, table, n_buckets, state=current)
+    return panel_table.read().select(*PANEL_COLUMNS)

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from panelforge.operators import audit, screening, timeseries
 from panelforge.plans import ingest, rebalance, universe
 from panelforge.plans.landing import Landing
+from panelforge.schemas import BAR_COLUMNS
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import bars, macro, profiles
 from panelforge.sources import responses
-from panelforge.sources.tables import TableStore
-from panelforge.streaming.current import StreamTables
+from panelforge.sources.landing import landed_files, read_files
+from panelforge.sources.tables import BucketedTable, TableStore
+from panelforge.streaming.current import StreamTables, upsert_bars
 
 
 def _land(spark: SparkSession, landing_dir: str, **kw) -> Landing:
@@ -110,27 +112,24 @@ def ingested_not_seeded(spark: SparkSession, landing_dir: str) -> DataFrame:
 def bars_latest_version(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert the landed bars into the stored current-bars table and return it.
 
-    Only files not merged before are read, and without any the table stays as it is. The
-    merge keeps, per (ticker, bar_ts), the latest fetch; it is idempotent, so files of a run that
-    stopped before recording them are merged again. The merged result is checkpointed before an
-    existing table is replaced, so the write never reads the files it overwrites.
+    The file listing tells which files were not merged before. Only these are read, and only the buckets of their
+    symbols are rewritten; without any the table stays as it is. The merge keeps, per (ticker, bar_ts), the latest fetch; it is
+    idempotent, so files of a run that stopped before recording them are merged again. Files that changed or went away cause a rebuild.
     """
-    land = _land(spark, landing_dir)
     store = _store(spark, landing_dir)
-    files = land.price_bars.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    table = BucketedTable(spark, store.path("bars_current"))
     ensure_checkpoint_dir(spark)
-    files = files.checkpoint(eager=True)
-    if store.exists("bars_current") and store.exists("bars_current_files"):
-        new = [r.file_path for r in files.subtract(store.read("bars_current_files")).collect()]
-        if not new:
-            return store.read("bars_current")
-        landed = land.price_bars.where(F.col("_metadata.file_path").isin(new))
-        merged = bars.bars_latest_version(landed.unionByName(store.read("bars_current"))).checkpoint(eager=True)
+    files = landed_files(spark, landing_dir, "price_bars").checkpoint(eager=True)
+    merged = store.read("bars_current_files") if table.exists() and store.exists("bars_current_files") else None
+    if merged is None or not merged.join(files, "version", "left_anti").isEmpty():
+        table.replace_all(table.with_bucket(bars.bars_latest_version(_land(spark, landing_dir).price_bars)))
     else:
-        merged = bars.bars_latest_version(land.price_bars)
-    current = store.replace(merged, "bars_current")
+        new = [r.path for r in files.join(merged, "version", "left_anti").collect()]
+        if not new:
+            return table.read().select(*BAR_COLUMNS)
+        upsert_bars(read_files(spark, "price_bars", new), table)
     store.replace(files, "bars_current_files")
-    return current
+    return table.read().select(*BAR_COLUMNS)
 
 
 def price_history_scan(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelforge.schemas import LANDING
 
@@ -24,6 +25,20 @@ def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDING[name]).parquet(landing_path(landing_dir, name))
 
 
+def landed_files(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """``path, file_name, version`` of each file of a landed table, from the file listing alone.
+
+    ``version`` is a hash of the path, size and modification time, so a file that grows or is replaced has another one.
+    """
+    files = spark.read.format("binaryFile").load(landing_path(landing_dir, name)).select("path", "length", "modificationTime")
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), F.xxhash64("path", "length", "modificationTime").alias("version"))
+
+
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Rows of some files of a landed table."""
+    return spark.read.schema(LANDING[name]).parquet(*paths)
+
+
 def watchlist_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The seed list as typed: every row kept, no trimming, case and repeats kept.
 

@@ -2,7 +2,7 @@
 
 Payloads are JSON objects as text. They are parsed with Spark's JSON reader
 into ``map<string,string>``: strings come back unquoted with escapes decoded,
-numbers and booleans as their text, JSON null as a NULL value, and nested
+numbers and booleans as they are written, JSON null as a NULL value, and nested
 values as JSON text. Malformed text parses to NULL and is flagged invalid.
 """
 
@@ -11,23 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.functions.columns import numeric_coerce
 from panelforge.policy import UNKNOWN_SECTOR
 from panelforge.sources.bars import fetch_version
 
 ATTRS_TYPE = "map<string,string>"
+#: What stands before a number since the last one, whole strings included, and the number.
+_NUMBER_IN_JSON = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
-def _last_key_wins(m: Column) -> Column:
-    """Drop all but the last entry of each repeated key of a parsed map."""
-    entries = F.map_entries(m)
+def _last_entries(entries: Column) -> Column:
+    """A map of the last entry of each key."""
 
     def is_last(e: Column, i: Column) -> Column:
         later = F.slice(entries, i + 2, F.size(entries))
         return ~F.exists(later, lambda x: x["key"] == e["key"])
 
-    kept = F.filter(entries, is_last)
-    distinct_keys = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
-    return F.when(distinct_keys, m).otherwise(F.map_from_entries(kept))
+    distinct_keys = F.size(F.array_distinct(F.transform(entries, lambda e: e["key"]))) == F.size(entries)
+    return F.map_from_entries(F.when(distinct_keys, entries).otherwise(F.filter(entries, is_last)))
 
 
 def parse_payload(payload: str | Column = "payload") -> Column:
@@ -35,13 +36,14 @@ def parse_payload(payload: str | Column = "payload") -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     # As the only element of an array, a payload can't hide text after its object.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<{ATTRS_TYPE}>", strict)
+    read = lambda text: F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ATTRS_TYPE}>", strict)
+    parsed = read(p)
     valid = F.coalesce((F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
-    parsed = F.get(parsed, F.lit(0))
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, _last_key_wins(parsed)).alias("attrs"),
-    )
+    # The reader rewrites numbers (1.50 becomes 1.5), but not if they are quoted. Nested values keep the reader's text.
+    as_written = F.get(read(F.regexp_replace(p, _NUMBER_IN_JSON, '$1"$2"')), F.lit(0))
+    nested = lambda v: v.startswith("{") | v.startswith("[")
+    entries = F.zip_with(F.map_entries(F.get(parsed, F.lit(0))), F.map_values(as_written), lambda e, v: F.struct(e["key"], F.when(nested(e["value"]), e["value"]).otherwise(v)))
+    return F.struct(valid.alias("valid"), F.when(valid, _last_entries(entries)).alias("attrs"))
 
 
 def asset_profile_scan(asset_profiles: DataFrame) -> DataFrame:
@@ -52,12 +54,10 @@ def asset_profile_scan(asset_profiles: DataFrame) -> DataFrame:
 
 
 def _integral(text: Column) -> Column:
-    """Integral part of a numeric text, as a long; NULL when not a number."""
-    return F.trim(text).try_cast("decimal(38,10)").try_cast("bigint")
-
-
-def _number(text: Column) -> Column:
-    return F.nanvl(F.trim(text).try_cast("double"), F.lit(None).cast("double"))
+    """Integral part of a numeric text, as a long; NULL when not a number. Digits after the point are cut, never rounded."""
+    number = F.trim(text)
+    plain = F.regexp_extract(number, r"^([+-]?\d+)(\.\d*)?$", 1)
+    return F.when(plain != "", plain.try_cast("bigint")).otherwise(number.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def _key(attrs: Column, key: str) -> Column:
@@ -99,7 +99,7 @@ def profile_attributes(parsed: DataFrame) -> DataFrame:
     a = F.col("attrs")
     ok = F.col("valid")
     sector = F.when(_key(a, "sector"), a["sector"]).otherwise(F.lit(UNKNOWN_SECTOR))
-    div_yield = F.when(_key(a, "dividendYield"), _number(a["dividendYield"])).otherwise(F.lit(0.0))
+    div_yield = F.when(_key(a, "dividendYield"), numeric_coerce(a["dividendYield"])).otherwise(F.lit(0.0))
     aum = (
         F.when(_key(a, "totalAssets"), _integral(a["totalAssets"]))
         .when(_key(a, "marketCap"), _integral(a["marketCap"]))

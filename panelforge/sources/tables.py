@@ -1,19 +1,27 @@
 """Stored layers: Parquet tables under one root folder, plus the CSV export.
 
-A table is a Parquet dataset at ``<root>/<name>``. The root is an argument; by
+A table is a folder ``<root>/<name>``. The root is an argument; by
 default it is a folder under the session's ``spark.sql.warehouse.dir``, which
 on a cluster names shared storage. Writes go through Spark's own writers, so
 the write is as parallel as the data.
+
+New contents never overwrite those in use. They are written beside them, and then one small
+pointer file names the folders that count. A write that stops midway leaves the table as it was, and a job
+may read the table that it replaces. Each part of a table has two folders that take turns, so what the last write replaced stays
+readable until the next one; one job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelforge.schemas import PANEL
 
@@ -28,6 +36,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
 }
+#: Texts that a CSV field must quote: empty ones, padded ones, and those with a comma, a quote or a line end.
+_QUOTED_TEXT = r'(?U)\A\z|\A\s|\s\z|[",\r\n]'
 
 
 def landing_tag(landing_dir: str) -> str:
@@ -42,6 +52,51 @@ def default_root(spark: SparkSession, landing_dir: str) -> str:
     return f"{warehouse.rstrip('/')}/panelforge/{landing_tag(landing_dir)}"
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds Parquet files."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+@dataclass
+class Pointer:
+    """What a table consists of: its schema and the folder of each part, relative to the table's own."""
+
+    version: int = 0
+    schema: str = ""
+    parts: dict[str, str] = field(default_factory=dict)
+
+
+_POINTER_COLUMNS = "version long, schema string, parts map<string, string>"
+
+
+def read_pointer(spark: SparkSession, path: str) -> Pointer | None:
+    """The latest pointer of the table at ``path``; None if nothing was ever published there."""
+    try:
+        last = spark.read.schema(_POINTER_COLUMNS).json(f"{path}/_published").orderBy(F.desc("version")).first()
+    except AnalysisException:
+        return None
+    return Pointer(last.version, last.schema, last.parts or {}) if last else None
+
+
+def publish(spark: SparkSession, path: str, pointer: Pointer) -> None:
+    """Make ``pointer`` the current one. A pointer is one new file, which appears as a whole or not at all."""
+    row = spark.createDataFrame([(pointer.version, pointer.schema, pointer.parts)], _POINTER_COLUMNS)
+    row.coalesce(1).write.mode("append").json(f"{path}/_published")
+
+
+def read_parts(spark: SparkSession, path: str, pointer: Pointer, names: list[str] | None = None) -> DataFrame:
+    """Rows of a table, or of some of its parts."""
+    schema = StructType.fromJson(json.loads(pointer.schema))
+    folders = [f"{path}/{pointer.parts[n]}" for n in (pointer.parts if names is None else names) if n in pointer.parts]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
+
+
 class TableStore:
     """Named Parquet tables under a root folder."""
 
@@ -57,22 +112,23 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        pointer = read_pointer(self.spark, self.path(name))
+        if pointer is None:
+            raise FileNotFoundError(f"no table {self.path(name)}")
+        return read_parts(self.spark, self.path(name), pointer)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
-
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Drop and rebuild a table; returns the stored rows."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        return read_pointer(self.spark, self.path(name)) is not None
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Rebuild a table; returns the stored rows. ``df`` may read the table itself."""
+        path = self.path(name)
+        before = read_pointer(self.spark, path) or Pointer()
+        folder = "copy=b" if before.parts.get("all") == "copy=a" else "copy=a"
+        df.write.mode("overwrite").parquet(f"{path}/{folder}")
+        after = Pointer(before.version + 1, df.schema.json(), {"all": folder})
+        publish(self.spark, path, after)
+        return read_parts(self.spark, path, after)
 
     def create_if_absent(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` only when the table does not exist; returns the stored rows.
@@ -80,19 +136,29 @@ class TableStore:
         An existing table is left as it is, even when stale. What a stopped
         first write left behind is no table and is replaced.
         """
-        if not self.exists(name):
-            df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        return self.read(name) if self.exists(name) else self.replace(df, name)
 
     def export_csv(self, df: DataFrame, name: str, order_by: list[str]) -> str:
         """Write ``df`` as CSV files with a header, lines ordered by ``order_by``.
 
         A global sort range-partitions the rows, so part files are written in
         parallel and their lines, read in part order, follow ``order_by``.
-        Each part starts with the header line. Earlier output is replaced.
+        Each part starts with the header line. Earlier output is replaced. Missing values are
+        empty fields, and empty or padded texts are quoted, which Spark's CSV writer can't do; so lines are put together here.
         """
         path = self.path(name)
-        df.orderBy(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+        def csv_field(c: str, kind: str) -> Column:
+            if kind != "string":
+                return F.coalesce(F.col(c).cast("string"), F.lit(""))
+            quoted = F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when(F.col(c).isNull(), "").when(F.col(c).rlike(_QUOTED_TEXT), quoted).otherwise(F.col(c))
+
+        line = F.concat_ws(",", *(csv_field(c, kind) for c, kind in df.dtypes))
+        # The lower 33 bits of the id count the rows of a partition, which becomes one file.
+        first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        lines = df.orderBy(*order_by).select(F.when(first, F.concat(F.lit(",".join(df.columns) + "\n"), line)).otherwise(line))
+        lines.write.mode("overwrite").text(path)
         return path
 
     def read_csv(self, name: str, schema=PANEL) -> DataFrame:
@@ -111,9 +177,8 @@ def bucket_of(ticker: str = "ticker", n_buckets: int = 16):
 class BucketedTable:
     """A Parquet table partitioned by ``bucket`` = hash(ticker) mod ``n_buckets``.
 
-    Incremental jobs rewrite only the buckets a change touches, with Spark's
-    dynamic partition overwrite; every other bucket's files stay untouched.
-    Readers filtering on ``bucket`` read only those partitions.
+    Incremental jobs rewrite only the buckets a change touches; every other bucket's files stay
+    untouched. All buckets of a write are published at once. Readers of some buckets read only those.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
@@ -122,41 +187,41 @@ class BucketedTable:
         self.n_buckets = n_buckets
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-        except AnalysisException:
-            return False
-        return True
+        return read_pointer(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return read_parts(self.spark, self.path, read_pointer(self.spark, self.path))
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:
-        return self.read().where(F.col("bucket").isin([int(b) for b in buckets]))
+        return read_parts(self.spark, self.path, read_pointer(self.spark, self.path), [str(int(b)) for b in buckets])
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", bucket_of("ticker", self.n_buckets))
 
-    def replace_all(self, df: DataFrame) -> None:
-        """Rewrite the whole table from ``df`` (which carries ``bucket``)."""
-        df.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+    def replace_all(self, df: DataFrame) -> int:
+        """Rewrite the whole table from ``df`` (which carries ``bucket``); returns the rows written, counted on the way."""
+        return self._replace(df, list(range(self.n_buckets)), keep={})
 
-    def replace_buckets(self, df: DataFrame, buckets: list[int]) -> None:
+    def replace_buckets(self, df: DataFrame, buckets: list[int]) -> int:
         """Replace exactly ``buckets`` with the rows of ``df`` (which carries ``bucket``).
 
-        ``df`` must not read this table (checkpoint it first). Buckets that end
-        up with no rows are rewritten as empty partitions, so rows that should
-        disappear do.
+        ``df`` may read this table. Buckets without rows are left out, so rows that should disappear do.
+        Returns the rows written.
         """
-        present = {r["bucket"] for r in df.select("bucket").distinct().collect()}
-        if present:
-            (
-                df.where(F.col("bucket").isin(sorted(present)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.path)
-            )
-        empty = df.limit(0).drop("bucket")
-        for b in sorted(set(int(x) for x in buckets) - present):
-            empty.write.mode("overwrite").parquet(f"{self.path}/bucket={b}")
+        before = read_pointer(self.spark, self.path) or Pointer()
+        kept = {b: f for b, f in before.parts.items() if b not in {str(int(b)) for b in buckets}}
+        return self._replace(df, buckets, keep=kept)
+
+    def _replace(self, df: DataFrame, buckets: list[int], keep: dict[str, str]) -> int:
+        before = read_pointer(self.spark, self.path) or Pointer()
+        wanted = [int(b) for b in buckets]
+        in_a = [b for b in wanted if before.parts.get(str(b), "").startswith("slot=a/")]
+        slot = F.when(F.col("bucket").isin(in_a), "b").otherwise("a") if in_a else F.lit("a")
+        written = Observation()
+        rows = df.where(F.col("bucket").isin(wanted)).withColumn("slot", slot)
+        rows = rows.observe(written, F.count(F.lit(1)).alias("n_rows"), F.collect_set("bucket").alias("buckets"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("slot", "bucket").parquet(self.path)
+        parts = keep | {str(b): f"slot={'b' if b in in_a else 'a'}/bucket={b}" for b in written.get["buckets"]}
+        publish(self.spark, self.path, Pointer(before.version + 1, df.schema.json(), parts))
+        return written.get["n_rows"]

@@ -19,7 +19,7 @@ def test_csv_export_round_trip_and_order(spark, data_dir, scratch):
     back = store.read_csv("panel_csv")
     assert rows(back) == rows(panel)
     keys = []
-    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
         with open(part) as fh:
             lines = fh.read().splitlines()
         assert lines[0] == ",".join(PANEL_COLUMNS)
