@@ -29,6 +29,8 @@ THRESHOLD = 0.3
 STEMS = (4, 5, 6, 8)
 #: Different words of one document that count for one of their beginnings, at most, so that no single document decides.
 MOST_WORDS = 4
+#: Words of the sample that the fit works on at a time, about, which bounds its memory.
+FIT_WORDS = 100_000
 #: How much likelier a feature must be in toxic documents than in others.
 LEAST_ODDS = 8
 
@@ -163,22 +165,36 @@ def fit(known: np.ndarray, offsets: np.ndarray, at: np.ndarray, found: np.ndarra
     Words of document k are those from ``offsets[k]`` on; words ``at`` have the features ``found``. They are toxic where the document is.
     ``classes`` are the numbers of clean and toxic documents that the sample stands for.
     """
-    n, first = int(offsets[-1]), chain_starts(offsets)
-    labels = np.zeros(n, int)
-    labels[at] = np.repeat(toxic, np.diff(offsets))[at]
+    n = int(offsets[-1])
     # No word without a known feature is toxic, so any word by itself is less likely so than one in the sample.
     model = Model(known, np.zeros(len(known)), -float(np.log(2 * n + 2)), np.zeros((2, 2)), np.array([-9.0, 0, 0]))
     if not n:
         return model
-    seen = np.bincount(found.reshape(-1), minlength=len(known) + 1)[:-1]
-    after_toxic = np.bincount(labels[1:][~first[1:] & (labels[:-1] == 1)], minlength=2)
+    cuts = np.unique(np.append(np.searchsorted(offsets, np.arange(0, n, FIT_WORDS)), len(toxic)))
+    blocks = [slice(i, j + 1) for i, j in zip(cuts, cuts[1:])]
+
+    def expect(block: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, slice]:
+        """Where the documents of a block and their words start, what the field expects of the words, and which of ``at`` are theirs."""
+        here = offsets[block] - offsets[block.start]
+        own, first = slice(*np.searchsorted(at, offsets[[block.start, block.stop - 1]])), chain_starts(here)
+        return here, first, *marginals(word_weights(int(here[-1]), at[own] - offsets[block.start], found[own], model), model.transition, first), own
+
+    seen, labels = np.bincount(found.reshape(-1), minlength=len(known) + 1)[:-1], toxic[np.searchsorted(offsets, at, "right") - 1]
+    after = at[labels] + 1
+    followed = after[~np.isin(after, offsets)]
+    both = int(np.isin(followed, at[labels]).sum())
+    after_toxic = np.array([len(followed) - both, both])
     for _ in range(steps):
-        marginal, pairs = marginals(word_weights(n, at, found, model), model.transition, first)
-        misses = np.repeat((labels - marginal)[at], found.shape[1])
-        model.weights[:] += np.bincount(found.reshape(-1), misses, len(known) + 1)[:-1] / (seen + 1)
-        model.transition[1] += (after_toxic - pairs[~first, 2:].sum(axis=0)) / (after_toxic.sum() + 10)
-    marginal, _ = marginals(word_weights(n, at, found, model), model.transition, first)
-    inputs, document = document_inputs(marginal, offsets), np.zeros(3)
+        slope, turn = np.zeros(len(known) + 1), after_toxic.astype(float)
+        for block in blocks:
+            _, first, marginal, pairs, own = expect(block)
+            misses = labels[own] - marginal[at[own] - offsets[block.start]]
+            slope += np.bincount(found[own].reshape(-1), np.repeat(misses, found.shape[1]), len(known) + 1)
+            turn -= pairs[~first, 2:].sum(axis=0)
+        model.weights[:] += slope[:-1] / (seen + 1)
+        model.transition[1] += turn / (after_toxic.sum() + 10)
+    expected_words = (expect(block) for block in blocks)
+    inputs, document = np.concatenate([document_inputs(marginal, here) for here, _, marginal, _, _ in expected_words]), np.zeros(3)
     weight = np.where(toxic, classes[1] / max(1, toxic.sum()), classes[0] / max(1, (~toxic).sum()))
     weight *= len(toxic) / weight.sum()
     for _ in range(25):
