@@ -442,6 +442,19 @@ def universe_return_covariance(spark: SparkSession, landing_dir: str) -> DataFra
     return rebalance.return_covariance(universe_monthly_returns(spark, landing_dir))
 
 
+def portfolio_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What the monthly rebalanced universe would have earned, each month holding what was selected before it."""
+    land = _land_panel(spark, landing_dir)
+    clean = land.clean()
+    return rebalance.backtest(rebalance.selection_by_month(clean, land.sector_quotas), rebalance.monthly_returns(clean))
+
+
+def universe_exclusion_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per seeded symbol: whether it is in the universe and, if not, at which step it dropped out."""
+    land = _land_panel(spark, landing_dir)
+    return rebalance.exclusion_report(land.status(), land.clean(), land.sector_quotas, land.policy)
+
+
 def panel_gap_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sessions without a bar inside each seeded symbol's history."""
     land = _land(spark, landing_dir)

@@ -14,8 +14,9 @@ from panelforge.operators.ranking import top_k_within_groups
 from panelforge.plans import universe
 from panelforge.plans.ingest import build_filled, check_macro
 from panelforge.plans.landing import Landing
-from panelforge.policy import DEFAULT_POLICY, ScreenPolicy
+from panelforge.policy import DEFAULT_POLICY, ETF_SECTOR, ScreenPolicy
 from panelforge.schemas import PANEL_COLUMNS
+from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import responses
 from panelforge.sources.macro import MissingSeriesError
 from panelforge.sources.tables import TableStore
@@ -117,6 +118,52 @@ def monthly_returns(history: DataFrame) -> DataFrame:
     return closes.select("ticker", "month", "month_close", change.alias("monthly_return"))
 
 
+def backtest(selections: DataFrame, returns: DataFrame) -> DataFrame:
+    """``month, n_held, n_priced, portfolio_return, value, drawdown``: what each month's selection earned in the month after it.
+
+    ``selections`` has the selected tickers of each month end and ``returns`` the monthly returns of all tickers. Tickers are
+    held in equal parts; those without a return are left out of the mean, and a month without any leaves the value as it is. Months
+    after the last one with returns are left out. There is one row a month, so the running figures take a single small task.
+    """
+    held = selections.select("ticker", F.trunc(F.add_months("month_end", 1), "month").alias("month"))
+    last = returns.agg(F.max("month")).scalar()
+    months = held.join(returns, ["ticker", "month"], "left").where(F.col("month") <= last).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_held"), F.count("monthly_return").alias("n_priced"), F.avg("monthly_return").alias("portfolio_return")
+    )
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    valued = months.withColumn("value", F.product(1 + F.coalesce("portfolio_return", F.lit(0.0))).over(so_far))
+    return valued.withColumn("drawdown", F.col("value") / F.greatest(F.lit(1.0), F.max("value").over(so_far)) - 1)
+
+
+def exclusion_report(status: DataFrame, clean: DataFrame, sector_quotas: DataFrame, policy: ScreenPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Where each seeded ticker left the selection: ``ticker, outcome, market, sector, aum, avg_volume, n_days``.
+
+    ``outcome`` is the first step that it failed, in the order of the ingest, the screen and the slots, or 'selected'. The panel is
+    summed up once to a row per ticker, which serves the screen, the selection and the report.
+    """
+    facts = clean.groupBy("ticker", "sector").agg(F.max("aum").alias("aum"), F.avg("volume").alias("avg_volume"), F.count(F.lit(1)).alias("n_days"))
+    ensure_checkpoint_dir(clean.sparkSession)
+    facts = facts.checkpoint()
+    assets = facts.where(screening.screen_passes("aum", policy=policy)).select("ticker", "sector", segment_of().alias("segment"), market_of().alias("market"), "aum")
+    selected = screening.select_assets(assets, sector_quotas).select("ticker", F.lit(True).alias("selected"))
+    slots = screening.quota_table(sector_quotas).select("market", "sector", F.lit(True).alias("has_slots"))
+    seeds = status.withColumn("market", market_of()).join(facts, "ticker", "left").join(selected, "ticker", "left").join(slots, ["market", "sector"], "left")
+    least = F.when(F.col("market") == "UK", policy.uk_min_aum).otherwise(policy.us_min_aum)
+    fund = F.coalesce(F.col("sector") == ETF_SECTOR, F.lit(False))
+    outcome = (
+        F.when(F.col("status") == "empty", "no_bars")
+        .when(F.col("status") == "error", "bad_profile")
+        .when(F.col("n_days").isNull(), "no_macro")
+        .when(F.col("n_days") < policy.min_days, "short_history")
+        .when(~fund & ~F.coalesce(F.col("aum") >= least, F.lit(False)), "too_small")
+        .when(~fund & ~F.coalesce(F.col("avg_volume") >= policy.min_avg_volume, F.lit(False)), "illiquid")
+        .when(F.col("has_slots").isNull(), "no_slots")
+        .when(F.col("selected").isNull(), "outranked")
+        .otherwise("selected")
+    )
+    return seeds.select("ticker", outcome.alias("outcome"), "market", "sector", "aum", "avg_volume", "n_days")
+
+
 def return_covariance(returns: DataFrame) -> DataFrame:
     """Sample covariance and correlation of the returns of each pair of tickers over their common months.
 

@@ -13,10 +13,11 @@ from panelforge.operators import audit
 from panelforge.plans import jobs, rebalance
 from panelforge.plans.landing import Landing
 from panelforge.policy import ScreenPolicy
-from panelforge.schemas import MACRO_RESPONSES, PROVIDER_RESPONSES
+from panelforge.schemas import MACRO_RESPONSES, PANEL, PROVIDER_RESPONSES
 from panelforge.sources.profiles import parse_payload
 from panelforge.sources.tables import TableStore
 from panelforge.streaming.current import landing_stream
+from tests.helpers import norm
 
 
 def test_gaps_skip_weekends_and_holidays(spark):
@@ -139,3 +140,31 @@ def test_last_month_is_the_current_selection(spark, data_dir):
     by_month, current = jobs.universe_by_month(spark, landing).collect(), jobs.universe_assets(spark, landing).collect()
     last = max(r.month_end for r in by_month)
     assert current and {tuple(r)[1:] for r in by_month if r.month_end == last} == {tuple(r) for r in current}
+
+
+def test_backtest_holds_what_was_selected_before(spark):
+    """Returns made up for the test; ticker C has none in March, and nothing is priced in April."""
+    day = dt.date
+    chosen = [(day(2024, 1, 31), "A"), (day(2024, 1, 31), "B"), (day(2024, 2, 29), "A"), (day(2024, 2, 29), "C"), (day(2024, 3, 31), "C"), (day(2024, 5, 31), "A")]
+    returns = [("A", day(2024, 1, 1), 9.0), ("A", day(2024, 2, 1), 0.1), ("B", day(2024, 2, 1), 0.3), ("A", day(2024, 3, 1), -0.5), ("B", day(2024, 5, 1), None)]
+    got = rebalance.backtest(spark.createDataFrame(chosen, "month_end date, ticker string"), spark.createDataFrame(returns, "ticker string, month date, monthly_return double"))
+    assert [tuple(norm(x) for x in r) for r in got.orderBy("month").collect()] == [
+        (day(2024, 2, 1), 2, 2, 0.2, 1.2, 0.0), (day(2024, 3, 1), 2, 1, -0.5, 0.6, -0.5), (day(2024, 4, 1), 1, 0, None, 0.6, -0.5)
+    ]
+
+
+def test_exclusion_report_names_every_step(spark):
+    """A panel made up for the test, with a screen of two days."""
+    policy = ScreenPolicy(min_days=2, us_min_aum=100, uk_min_aum=10, min_avg_volume=5)
+    assets = {
+        "short": ("Tech", 200, 9, 1), "small": ("Tech", 99, 9, 2), "unsized": ("Tech", None, 9, 2), "dry": ("Tech", 200, 4, 2), "fund": ("ETF", None, None, 2),
+        "noslot": ("Food", 200, 9, 2), "nosector": (None, 200, 9, 2), "second": ("Tech", 200, 9, 2), "first": ("Tech", 300, 9, 2), "uk.l": ("Tech", 10, 5, 3),
+    }
+    days = [(dt.date(2024, 1, 1 + k), t, sector, 1.0, volume, 0.0, aum, 1.0, 1.0) for t, (sector, aum, volume, n) in assets.items() for k in range(n)]
+    quotas = spark.createDataFrame([("US", "Tech", 1), ("US", "ETF", 1), ("UK", "Tech", 1)], "market string, sector string, quota int")
+    status = [(t, "ok", 1) for t in [*assets, "early"]] + [("gone", "empty", 0), ("bad", "error", 3)]
+    report = rebalance.exclusion_report(spark.createDataFrame(status, "ticker string, status string, n_bars long"), spark.createDataFrame(days, PANEL), quotas, policy)
+    assert {r.ticker: r.outcome for r in report.collect()} == {
+        "gone": "no_bars", "bad": "bad_profile", "early": "no_macro", "short": "short_history", "small": "too_small", "unsized": "too_small", "dry": "illiquid",
+        "noslot": "no_slots", "nosector": "no_slots", "second": "outranked", "first": "selected", "fund": "selected", "uk.l": "selected",
+    }
