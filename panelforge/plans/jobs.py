@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import audit, screening, timeseries
-from panelforge.plans import ingest, rebalance, universe
+from panelforge.plans import ingest, model, rebalance, universe
 from panelforge.plans.landing import Landing
 from panelforge.schemas import BAR_COLUMNS
 from panelforge.session import ensure_checkpoint_dir
@@ -449,6 +449,22 @@ def portfolio_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rebalance.backtest(rebalance.selection_by_month(clean, land.sector_quotas), rebalance.monthly_returns(clean))
 
 
+def model_training_set(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per selected asset and month: what was known then and the next month's return; replaces table ``model_training``."""
+    history = universe_asset_history(spark, landing_dir)
+    return _store(spark, landing_dir).replace(model.training_set(history, _land(spark, landing_dir).macro_wide), "model_training")
+
+
+def return_forecast(spark: SparkSession, landing_dir: str, first_month: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Forecast of each selected asset's next monthly return, for every month from ``first_month`` on."""
+    return model.forecast_returns(model_training_set(spark, landing_dir), first_month)
+
+
+def portfolio_weights(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Weights of the selected assets that make the portfolio's monthly return vary least."""
+    return model.portfolio_weights(universe_monthly_returns(spark, landing_dir))
+
+
 def universe_exclusion_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per seeded symbol: whether it is in the universe and, if not, at which step it dropped out."""
     land = _land_panel(spark, landing_dir)
