@@ -9,4 +9,4 @@ Every step is a ``DataFrame -> DataFrame`` function built from Spark's own
 expressions, so Catalyst plans it and the work is spread over the cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

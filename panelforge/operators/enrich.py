@@ -34,6 +34,10 @@ def sector_override(panel: DataFrame, sector_fixes: DataFrame) -> DataFrame:
     The listed sector wins whatever the row's own value, NULL included. Other
     rows pass unchanged and the row count is kept.
     """
-    fixes = sector_fix_table(sector_fixes)
-    joined = panel.join(fixes, on="ticker", how="left")
-    return joined.withColumn("sector", F.coalesce("fixed_sector", "sector")).select(*PANEL_COLUMNS)
+    return fix_sectors(panel, sector_fixes).select(*PANEL_COLUMNS)
+
+
+def fix_sectors(rows: DataFrame, sector_fixes: DataFrame) -> DataFrame:
+    """The same correction for any rows with a ticker and a sector."""
+    joined = rows.join(sector_fix_table(sector_fixes), on="ticker", how="left")
+    return joined.withColumn("sector", F.coalesce("fixed_sector", "sector")).drop("fixed_sector")

@@ -69,6 +69,16 @@ def ticker_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
+def metrics_of_totals(totals: DataFrame, by: tuple[str, ...] = ("ticker", "sector")) -> DataFrame:
+    """``ticker_metrics`` from stored totals (a row per ticker) in place of the panel's daily rows."""
+    n_traded = F.sum("n_traded")
+    return totals.groupBy(*by).agg(
+        F.max("aum").alias("max_aum"),
+        F.when(n_traded > 0, F.sum("traded") / F.nullif(n_traded, F.lit(0))).alias("avg_volume"),
+        F.sum("n_days").alias("n_days"),
+    )
+
+
 def stats_join_back(clean: DataFrame) -> DataFrame:
     """Every clean row with its ticker's ``avg_volume`` and ``n_days``.
 

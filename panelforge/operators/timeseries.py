@@ -119,6 +119,16 @@ def forward_fill(panel: DataFrame, columns: Iterable[str] = MACRO_COLUMNS) -> Da
     return panel.withColumns({c: F.last(c, ignorenulls=True).over(upto) for c in columns})
 
 
+def continue_fill(panel: DataFrame, carried: DataFrame, columns: Sequence[str] = MACRO_COLUMNS) -> DataFrame:
+    """Forward fill of rows that all follow a ticker's earlier ones, whose last known values are in ``carried``.
+
+    Equals the forward fill of all its rows. Tickers that aren't in ``carried`` are left out.
+    """
+    start = carried.select("ticker", *(F.col(c).alias(f"carried_{c}") for c in columns))
+    filled = forward_fill(panel, columns).join(start, "ticker")
+    return filled.withColumns({c: F.coalesce(c, f"carried_{c}") for c in columns}).select(*panel.columns)
+
+
 def backward_fill(panel: DataFrame, columns: Iterable[str] = MACRO_COLUMNS) -> DataFrame:
     """Fill what the forward fill left (a ticker's leading gap) from its first non-NULL value.
 

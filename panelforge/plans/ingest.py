@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from panelforge import __version__
 from panelforge.operators import audit, timeseries
 from panelforge.plans.landing import Landing
+from panelforge.plans.totals import appended_sessions, merge_totals, ticker_totals
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources import macro
 from panelforge.sources.bars import date_range_filter
@@ -81,9 +82,10 @@ def run_ingest(
     panel_table = BucketedTable(land.spark, store.path(table), n_buckets)
     n_rows = panel_table.replace_all(panel_table.with_bucket(panel))
     stored = panel_table.read().select(*PANEL_COLUMNS)
+    totals = store.replace(ticker_totals(stored), f"{table}_totals")
     commit_state(land, store, table, n_buckets)
     csv_path = store.export_csv(stored, csv_name, ["ticker", "trade_date"]) if csv_name else None
-    split = audit.market_split(stored, match="regex").first()
+    split = audit.market_split(totals, match="regex").first()
     n_tickers = split["n_uk"] + split["n_other"]
     log.info(
         "ingest %s: %d rows, %d tickers, console market split %d UK / %d other",
@@ -103,6 +105,9 @@ def run_ingest(
     )
 
 
+#: A bucket with more appended folders is written anew, so that its files stay few.
+MOST_APPENDED = 30
+
 #: Landed tables whose files a stored panel depends on; the others are small and compared by content.
 _FILED = ("price_bars", "asset_profiles")
 
@@ -205,6 +210,13 @@ def current_panel(land: Landing, store: TableStore, table: str = "panel_raw") ->
     return store.read(table).select(*PANEL_COLUMNS)
 
 
+def current_totals(land: Landing, store: TableStore, table: str = "panel_raw") -> DataFrame:
+    """Totals per ticker of the raw panel: the stored ones while they match the landing, else derived from it."""
+    if current_panel(land, store, table) is None:
+        return ticker_totals(land.panel())
+    return store.read(f"{table}_totals")
+
+
 def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw", n_buckets: int = 16) -> DataFrame:
     """Bring ``panel_raw`` up to date with the landing, redoing only what changed.
 
@@ -215,11 +227,10 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
       release, another number of buckets or other build parameters, or landed files that changed or went away: full ingest
       (a macro change can move every ticker's values);
     * nothing new: the table is left unchanged;
-    * new files: every ticker in them lands in a hash bucket; those
-      buckets are recomputed from the whole landing and replaced. A new file can
-      restate any earlier session, and the fills run over whole tickers, so
-      recomputing whole tickers keeps them exact; tickers that stop being ok
-      disappear with their bucket's rewrite.
+    * new files: tickers that only gained sessions get these appended, filled from their last known values, and no
+      older bar or panel row is read for them. The others can have earlier sessions restated or filled anew, so their
+      hash buckets are recomputed from the whole landing and replaced; tickers that stop being ok
+      disappear with their bucket's rewrite. The totals per ticker follow in the same way.
 
     An attempt that stopped before publishing left the panel as it was, and one that stopped before
     committing its state is redone, so the result equals a full rebuild whatever point the attempt reached.
@@ -241,9 +252,20 @@ def run_ingest_resume(land: Landing, store: TableStore, table: str = "panel_raw"
         return run_ingest(land, store, table=table, csv_name=None, n_buckets=n_buckets).panel
     panel_table = BucketedTable(spark, store.path(table), n_buckets)
     if any(new.values()):
-        fetched = [read_files(spark, name, [r.path for r in files]).select("ticker") for name, files in new.items() if files]
-        touched = panel_table.with_bucket(reduce(DataFrame.unionByName, fetched)).select("bucket").distinct()
-        buckets = sorted(r["bucket"] for r in touched.collect())
-        panel_table.replace_buckets(panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)), buckets)
+        fetched = {name: read_files(spark, name, [r.path for r in files]) for name, files in new.items() if files}
+        restated = reduce(DataFrame.unionByName, [rows.select("ticker") for rows in fetched.values()])
+        totals, appended = store.read(f"{table}_totals"), None
+        if "price_bars" in fetched and not land.fetched and land.fetched_until is None and panel_table.n_appended() < MOST_APPENDED:
+            appended, restated = appended_sessions(land, totals, fetched["price_bars"], restated)
+        buckets = sorted(r["bucket"] for r in panel_table.with_bucket(restated).select("bucket").distinct().collect())
+        kept = panel_table.with_bucket(totals).where(~F.col("bucket").isin(buckets)).drop("bucket")
+        if appended is not None:
+            appended = panel_table.with_bucket(appended).where(~F.col("bucket").isin(buckets)).checkpoint(eager=True)
+            panel_table.append(appended)
+            kept = merge_totals(kept.unionByName(ticker_totals(appended)))
+        if buckets:
+            panel_table.replace_buckets(panel_table.with_bucket(land.panel().select(*PANEL_COLUMNS)), buckets)
+            kept = kept.unionByName(ticker_totals(panel_table.read_buckets(buckets)))
+        store.replace(kept, f"{table}_totals")
         commit_state(land, store, table, n_buckets, state=current)
     return panel_table.read().select(*PANEL_COLUMNS)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators import audit, screening, timeseries
+from panelforge.operators import audit, enrich, screening, timeseries
 from panelforge.plans import ingest, model, rebalance, universe
 from panelforge.plans.landing import Landing
 from panelforge.schemas import BAR_COLUMNS
@@ -46,6 +46,16 @@ def _land_panel(spark: SparkSession, landing_dir: str) -> Landing:
     return land
 
 
+def _totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Totals per raw-panel ticker, which serve every report that needs no daily rows."""
+    return ingest.current_totals(_land(spark, landing_dir), _store(spark, landing_dir))
+
+
+def _clean_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The same with the hand-kept sector corrections."""
+    return enrich.fix_sectors(_totals(spark, landing_dir), _land(spark, landing_dir).sector_fixes)
+
+
 # Recorded answers -----------------------------------------------------------
 def fetch_price_histories(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bars that the provider's recorded answers land for the seeded symbols."""
@@ -275,23 +285,22 @@ def ingest_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def market_split_regex(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw-panel tickers split by the console's '.L' pattern."""
-    return audit.market_split(_land_panel(spark, landing_dir).panel(), match="regex")
+    return audit.market_split(_totals(spark, landing_dir), match="regex")
 
 
 def market_split_suffix(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw-panel tickers split by the '.L' suffix in any case."""
-    return audit.market_split(_land_panel(spark, landing_dir).panel(), match="suffix")
+    return audit.market_split(_totals(spark, landing_dir), match="suffix")
 
 
 def unknown_sector_tickers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw-panel tickers whose profile gave no sector."""
-    return audit.unknown_sector_tickers(_land_panel(spark, landing_dir).panel())
+    return audit.unknown_sector_tickers(_totals(spark, landing_dir))
 
 
 def seed_not_ingested(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Seed values with no raw-panel row."""
-    land = _land_panel(spark, landing_dir)
-    return audit.seed_not_ingested(land.watchlist, land.panel())
+    return audit.seed_not_ingested(_land(spark, landing_dir).watchlist, _totals(spark, landing_dir))
 
 
 def audit_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -301,9 +310,9 @@ def audit_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     pairs, a table of about one row per symbol; it is derived once and
     checkpointed, so the panel is built once for the whole report.
     """
-    land = _land_panel(spark, landing_dir)
+    land = _land(spark, landing_dir)
     ensure_checkpoint_dir(spark)
-    panel = land.panel().select("ticker", "sector").distinct().checkpoint(eager=True)
+    panel = _totals(spark, landing_dir).select("ticker", "sector").checkpoint(eager=True)
     return audit.audit_report(
         audit.seed_not_ingested(land.watchlist, panel),
         audit.ingested_not_seeded(land.price_bars, land.watchlist),
@@ -330,24 +339,22 @@ def segment_label(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def ticker_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per clean (ticker, sector): largest size, mean volume, days."""
-    return screening.ticker_metrics(_land_panel(spark, landing_dir).clean())
+    return screening.metrics_of_totals(_clean_totals(spark, landing_dir))
 
 
 def ticker_history_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per clean ticker: mean volume and days."""
-    return screening.ticker_history_stats(_land_panel(spark, landing_dir).clean())
+    return screening.metrics_of_totals(_clean_totals(spark, landing_dir), by=("ticker",)).drop("max_aum")
 
 
 def eligible_tickers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per clean (ticker, sector): screen inputs, segment and verdict."""
-    land = _land_panel(spark, landing_dir)
-    return screening.eligible_tickers(screening.ticker_metrics(land.clean()), land.policy)
+    return screening.eligible_tickers(ticker_metrics(spark, landing_dir))
 
 
 def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per segment: symbols and symbols passing the screen."""
-    land = _land_panel(spark, landing_dir)
-    return screening.quality_report(screening.eligible_tickers(screening.ticker_metrics(land.clean()), land.policy))
+    return screening.quality_report(eligible_tickers(spark, landing_dir))
 
 
 def stats_join_back(spark: SparkSession, landing_dir: str) -> DataFrame:

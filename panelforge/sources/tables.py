@@ -174,6 +174,11 @@ def bucket_of(ticker: str = "ticker", n_buckets: int = 16):
     return F.pmod(F.xxhash64(F.col(ticker)), F.lit(n_buckets)).cast("int")
 
 
+def _bucket_of_part(name: str) -> int:
+    """Bucket of a part, which is named ``<bucket>`` or, if it was appended, ``<bucket>+<number>``."""
+    return int(name.partition("+")[0])
+
+
 class BucketedTable:
     """A Parquet table partitioned by ``bucket`` = hash(ticker) mod ``n_buckets``.
 
@@ -193,7 +198,12 @@ class BucketedTable:
         return read_parts(self.spark, self.path, read_pointer(self.spark, self.path))
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:
-        return read_parts(self.spark, self.path, read_pointer(self.spark, self.path), [str(int(b)) for b in buckets])
+        pointer = read_pointer(self.spark, self.path)
+        return read_parts(self.spark, self.path, pointer, [p for p in pointer.parts if _bucket_of_part(p) in buckets])
+
+    def n_appended(self) -> int:
+        """How many appended folders the fullest bucket has."""
+        return max([int(p.partition("+")[2] or 0) for p in read_pointer(self.spark, self.path).parts], default=0)
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", bucket_of("ticker", self.n_buckets))
@@ -209,19 +219,34 @@ class BucketedTable:
         Returns the rows written.
         """
         before = read_pointer(self.spark, self.path) or Pointer()
-        kept = {b: f for b, f in before.parts.items() if b not in {str(int(b)) for b in buckets}}
+        kept = {p: f for p, f in before.parts.items() if _bucket_of_part(p) not in buckets}
         return self._replace(df, buckets, keep=kept)
 
+    def append(self, df: DataFrame) -> int:
+        """Add the rows of ``df`` (which carries ``bucket``) to their buckets, whose stored files are neither read nor written.
+
+        They go to a folder of their own until their bucket is replaced. Returns the rows written.
+        """
+        before, k = read_pointer(self.spark, self.path), self.n_appended() + 1
+        n_rows, buckets = self._write(df, F.lit(f"added{k}"))
+        parts = before.parts | {f"{b}+{k}": f"slot=added{k}/bucket={b}" for b in buckets}
+        publish(self.spark, self.path, Pointer(before.version + 1, before.schema, parts))
+        return n_rows
+
     def _replace(self, df: DataFrame, buckets: list[int], keep: dict[str, str]) -> int:
         before = read_pointer(self.spark, self.path) or Pointer()
         wanted = [int(b) for b in buckets]
         in_a = [b for b in wanted if before.parts.get(str(b), "").startswith("slot=a/")]
         slot = F.when(F.col("bucket").isin(in_a), "b").otherwise("a") if in_a else F.lit("a")
+        n_rows, filled = self._write(df.where(F.col("bucket").isin(wanted)), slot)
+        parts = keep | {str(b): f"slot={'b' if b in in_a else 'a'}/bucket={b}" for b in filled}
+        publish(self.spark, self.path, Pointer(before.version + 1, df.schema.json(), parts))
+        return n_rows
+
+    def _write(self, df: DataFrame, slot: Column) -> tuple[int, list[int]]:
+        """Write rows to the given slot of their buckets; returns their number and the buckets that have any."""
         written = Observation()
-        rows = df.where(F.col("bucket").isin(wanted)).withColumn("slot", slot)
-        rows = rows.observe(written, F.count(F.lit(1)).alias("n_rows"), F.collect_set("bucket").alias("buckets"))
+        rows = df.withColumn("slot", slot).observe(written, F.count(F.lit(1)).alias("n_rows"), F.collect_set("bucket").alias("buckets"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("slot", "bucket").parquet(self.path)
-        parts = keep | {str(b): f"slot={'b' if b in in_a else 'a'}/bucket={b}" for b in written.get["buckets"]}
-        publish(self.spark, self.path, Pointer(before.version + 1, df.schema.json(), parts))
-        return written.get["n_rows"]
+        return written.get["n_rows"], written.get["buckets"]
