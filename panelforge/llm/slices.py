@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 from panelforge.llm.text import Slice, text_bytes
 
 SLICE_BYTES = 4 << 20
+#: Bytes of text whose values meet in one range at most, on average.
+RANGE_BYTES = 32 << 20
 
 
 def deal(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> tuple[DataFrame, int]:
-    """``slice, doc_id, text`` and the number of slices, a power of two."""
-    total = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n = 1 << max(0, int(total // slice_bytes)).bit_length()
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("slice"), "doc_id", "text"), n
+    """``slice, doc_id, text`` and the number of ranges for the values of the slices, a power of two.
+
+    A slice sends a row to each range. So there are only as many ranges as shuffle partitions, which makes the rows grow with the
+    corpus and not with its square, unless the values of a range would get too many for a task.
+    """
+    total = int(docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0)
+    n = 1 << (total // slice_bytes).bit_length()
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(min(n, 1 << (partitions - 1).bit_length()), 1 << (total // RANGE_BYTES).bit_length())
+    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("slice"), "doc_id", "text"), ranges
 
 
 def read_slice(group: pa.Table) -> Slice:
@@ -35,7 +43,7 @@ def read_slice(group: pa.Table) -> Slice:
 def shared_values(dealt: DataFrame, n: int, values_of: Callable[[Slice], np.ndarray]) -> DataFrame:
     """``slice, range, places, counts``: which of a slice's distinct values more than one document has.
 
-    ``values_of`` gives the sorted distinct values of each document, one document after the other.
+    ``n`` is the number of ranges, and ``values_of`` gives the sorted distinct values of each document, one document after the other.
     ``places`` are places among the slice's distinct values of one range, ``counts`` the numbers of documents. Within a range the upper
     40 of the remaining bits are compared, so in rare cases a value counts as shared though it isn't.
     """

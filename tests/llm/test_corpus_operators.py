@@ -19,7 +19,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from panelforge.llm import decontamination, embedding_dedup, jaccard_join, license_scan, line_dedup, mixture
-from panelforge.llm import passage_dedup, quality, sharding, toxicity
+from panelforge.llm import passage_dedup, quality, sharding, slices, toxicity
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +106,22 @@ def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
     assert 0 < sent.agg(F.sum(F.length("data"))).first()[0] < 2 * 80 * len(text)
 
 
+def test_rows_between_slices_grow_with_the_corpus(spark, docs, monkeypatch):
+    sizes = []
+    for copies in (1, 4):
+        more = spark.range(400 * copies).selectExpr("id doc_id", "repeat(concat(id, ' word '), 40) text")
+        dealt, n = slices.deal(more, 4000)
+        values_of = lambda part: np.arange(1 << 12, dtype=np.uint64) << np.uint64(52)
+        sizes.append((dealt.select("slice").distinct().count(), n, slices.shared_values(dealt, n, values_of).count()))
+    (few, n, rows), (many, same, more_rows) = sizes
+    assert many > 2 * few and n == same == 8 and (rows, more_rows) == (few * n, many * n)
+    # Many slices and few ranges give what one slice gives.
+    whole = [sorted(map(repr, f(docs).collect())) for f in (passage_dedup.drop_repeated_passages, jaccard_join.join_similar)]
+    for module in (passage_dedup, jaccard_join):
+        monkeypatch.setattr(module, "deal", lambda found: slices.deal(found, 2000))
+    assert [sorted(map(repr, f(docs).collect())) for f in (passage_dedup.drop_repeated_passages, jaccard_join.join_similar)] == whole
+
+
 @pytest.mark.parametrize("block_windows", [1 << 20, 20])
 def test_benchmark_leaks(spark, docs, texts, block_windows):
     items = {1: " ".join(texts[60].split(" ")[5:40]), 2: "one", 3: None, 4: "", 5: texts[11], 6: "nowhere to be found in any of these texts at all"}
