@@ -19,6 +19,8 @@ from panelforge.llm.text import runs, stored
 THRESHOLD = 0.9
 BLOCK_ROWS = 4096
 STRIP = 512
+#: Above the error of scaling a sum of int8 products in float32: four roundings of 2**-24 each.
+ROUNDING = 1e-6
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,15 +35,16 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     unit_a, unit_b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
     (small_a, scale_a, rest_a), (small_b, scale_b, rest_b) = quantise(unit_a), quantise(unit_b)
     exact = np.float32 if a.shape[1] * 127 * 127 < 1 << 24 else np.float64  # holds every sum of int8 products
-    wide_b, found = small_b.astype(exact).T * scale_b.astype(exact), []
+    wide_b, found = small_b.astype(exact).T, []
     for at in range(0, len(a), STRIP):
         rows = slice(at, at + STRIP)
-        near = small_a[rows].astype(exact) @ wide_b
+        near = small_a[rows].astype(exact) @ wide_b  # whole numbers, so whatever the dimensions nothing is rounded yet
         near *= scale_a[rows, None].astype(exact)
-        # |x.y - x'.y'| <= |x - x'| |y'| + |y - y'| |x'| + |x - x'| |y - y'|, and rounding of the product itself
-        slack = rest_a[rows].max() * (1 + 2 * rest_b.max()) + rest_b.max() * (1 + rest_a[rows].max()) + 1e-5
+        near *= scale_b.astype(exact)
+        # |x.y - x'.y'| <= |x - x'| |y'| + |y - y'| |x'| + |x - x'| |y - y'|, and rounding of the scaled sum
+        slack = rest_a[rows].max() * (1 + 2 * rest_b.max()) + rest_b.max() * (1 + rest_a[rows].max()) + ROUNDING
         left, right = np.nonzero(near >= threshold - slack)
-        bound = rest_a[left + at] * (1 + 2 * rest_b[right]) + rest_b[right] * (1 + rest_a[left + at]) + 1e-5
+        bound = rest_a[left + at] * (1 + 2 * rest_b[right]) + rest_b[right] * (1 + rest_a[left + at]) + ROUNDING
         value = near[left, right].astype(np.float64)
         open_ = np.flatnonzero(np.abs(value - threshold) <= bound)
         for cut in range(0, len(open_), 1 << 16):
