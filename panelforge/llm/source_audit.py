@@ -5,7 +5,7 @@ words. The divergence of one group from another prices the difference of those s
 
 Every unordered pair of groups is merged by itself: a galloping search in the two groups' arrays of (term number, share), both sorted
 by term, finds the terms they have in common; terms that one group lacks, or both, have the share of a count of 0. Both directions
-come from the same merge. Vocabularies are cut into blocks of bounded size, which meet in a join, so each array is sent once.
+come from the same merge. Vocabularies are cut into blocks of bounded size. All arrays of a block meet in one task, so each is sent once.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ from panelforge.llm.text import LETTERS, LOWER, find_words, slices_of, stored, t
 LEAST_DOCS = 3
 #: Terms listed for each group.
 TOP_TERMS = 200
-#: Terms of a block, about.
+#: Terms of a block, and groups' uses of them, about.
 BLOCK_TERMS = 1 << 14
+BLOCK_USES = 1 << 19
+#: Stands for a group itself among its terms, so that groups without terms are known too.
+GROUP = ""
 #: Bytes of text that are counted at a time, and rows of counts that a task gathers before it sends them on.
 COUNTED_BYTES = 2 << 20
 GATHERED_ROWS = 1 << 18
@@ -38,12 +41,14 @@ def texts_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
 
 
 def count_batch(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    """``lang, source, term, n, n_docs`` of each part of a batch."""
+    """``lang, source, term, n, n_docs`` of each part of a batch, and the groups in it."""
     names = pa.table({"lang": batch.column("lang"), "source": batch.column("source"), "row": np.arange(len(batch))})
     groups = names.group_by(["lang", "source"]).aggregate([("row", "list")]).combine_chunks()
     group_of = np.zeros(len(batch), np.int64)
     for k, rows in enumerate(groups.column("row_list").to_pylist()):
         group_of[rows] = k
+    none = np.zeros(len(groups), np.int64)
+    yield pa.table({**{c: groups.column(c) for c in ("lang", "source")}, "term": pa.array([GROUP] * len(groups), pa.string()), "n": none, "n_docs": none})
     for part in slices_of(np.arange(len(batch)), *text_bytes(batch.column("text")), COUNTED_BYTES):
         words = find_words(part, LETTERS)
         _, first, term = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -64,7 +69,7 @@ def summed(parts: list[pa.Table]) -> pa.Table:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, n_docs``: occurrences of each term in each group, and documents with it.
+    """``lang, source, term, n, n_docs``: occurrences of each term in each group, and documents with it. Each group also has a row of its own.
 
     Tasks sum their counts before they send them. All counts of a term go to one partition, where later steps find them.
     """
@@ -109,33 +114,34 @@ def merge_pair(terms: list[np.ndarray], shares: list[np.ndarray], absent: list[i
     return price(used[0], used[1]) + rest * price(*neither), price(used[1], used[0]) + rest * price(*neither[::-1])
 
 
+def merge_block(block: pa.Table) -> pa.Table:
+    """``lang, source, item, value`` of a block of terms for every two groups. ``number`` is null in the row that has a group's ``absent`` share."""
+    sources = block.column("source").combine_chunks().dictionary_encode()
+    if isinstance(sources, pa.ChunkedArray):
+        sources = sources.combine_chunks()
+    known = block.column("number").is_valid().to_numpy()
+    owner, share = sources.indices.to_numpy(), block.column("share").fill_null(0).to_numpy().astype(np.int64)
+    names, absent = sources.dictionary, np.zeros(len(sources.dictionary), np.int64)
+    absent[owner[~known]] = share[~known]
+    distinct, term = np.unique(block.column("number").drop_null().to_numpy(), return_inverse=True)
+    order = np.lexsort((term, owner[known]))
+    cuts = np.searchsorted(owner[known][order], np.arange(1, len(names)))
+    terms, shares = np.split(term[order], cuts), np.split(share[known][order], cuts)
+    one, other = np.triu_indices(len(names), 1)
+    values = [merge_pair([terms[a], terms[b]], [shares[a], shares[b]], [absent[a], absent[b]], len(distinct)) for a, b in zip(one, other)]
+    ways = np.array(values, np.int64).reshape(-1, 2)
+    source, item = (names.take(pa.array(np.concatenate(k))) for k in ((one, other), (other, one)))
+    return pa.table({"lang": pa.repeat(block.column("lang")[0], len(source)), "source": source, "item": item, "value": ways.T.ravel()})
+
+
 def price_pairs(groups: DataFrame, known: DataFrame) -> DataFrame:
     """``lang, source, item, value``: how far each group is from every other one of its language."""
-    number = F.dense_rank().over(Window.partitionBy("lang", "block").orderBy("term")).alias("number")
-    numbered = known.select("lang", "source", "block", number, F.col("share").cast("int").alias("share"))
-    arrays = stored(numbered.groupBy("lang", "block", "source").agg(F.sort_array(F.collect_list(F.struct("number", "share"))).alias("terms")))
-    blocks = arrays.groupBy("lang", "block").agg(F.max(F.expr("terms[size(terms) - 1].number")).alias("n_terms"))
+    uses = known.select("lang", "source", "block", "number", F.col("share").cast("int").alias("share"))
     # Every group takes part in every block, also where it has no terms.
-    full = groups.select("lang", "source", "absent").join(blocks, "lang").join(arrays, ["lang", "block", "source"], "left")
-    sides = [full.select("lang", "block", "n_terms", *(F.col(c).alias(f"{c}_{k}") for c in ("source", "absent", "terms"))) for k in "ab"]
-    pairs = sides[0].join(sides[1].drop("n_terms"), ["lang", "block"]).where("source_a < source_b")
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = []
-            for row in range(len(batch)):
-                lists = [batch.column(f"terms_{k}")[row].values for k in "ab"]
-                terms, shares = ([np.zeros(0, np.int64) if x is None else x.field(c).to_numpy().astype(np.int64) for x in lists] for c in ("number", "share"))
-                values.append(merge_pair(terms, shares, [batch.column(f"absent_{k}")[row].as_py() for k in "ab"], batch.column("n_terms")[row].as_py()))
-            names = {"lang": batch.column("lang"), "a": batch.column("source_a"), "b": batch.column("source_b")}
-            yield pa.RecordBatch.from_pydict({**names, **{c: pa.array([v[k] for v in values], pa.int64()) for k, c in enumerate(("a_from_b", "b_from_a"))}})
-
-    merged = pairs.mapInArrow(merge, "lang string, a string, b string, a_from_b long, b_from_a long")
-    ways = F.expr("array(struct(a as source, b as item, a_from_b as value), struct(b as source, a as item, b_from_a as value))")
-    priced = merged.select("lang", F.explode(ways).alias("way")).groupBy("lang", "way.source", "way.item").agg(F.sum("way.value").alias("value"))
-    # Languages without a vocabulary have no blocks, and their groups do not differ.
-    silent = groups.where("absent is null").select("lang", "source")
-    return priced.unionByName(silent.join(silent.withColumnRenamed("source", "item"), "lang").where("source <> item").withColumn("value", F.lit(0).cast("long")))
+    blocks = F.explode(F.expr("sequence(0L, n_blocks - 1)")).alias("block")
+    whole = groups.select("lang", "source", blocks, F.lit(None).cast("long").alias("number"), F.col("absent").cast("int").alias("share"))
+    merged = uses.unionByName(whole).groupBy("lang", "block").applyInArrow(merge_block, "lang string, source string, item string, value long")
+    return merged.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -150,15 +156,20 @@ def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     word = Window.partitionBy("lang", "term")
-    counts = count_terms(docs).withColumns({"in_docs": F.sum("n_docs").over(word), "lang_n": F.sum("n").over(word), "place": F.row_number().over(word.orderBy("source"))})
-    used = stored(counts.where(F.col("in_docs") >= least_docs).select("lang", "source", "term", "n", "lang_n", (F.col("place") == 1).alias("first")))
-
-    langs = used.groupBy("lang").agg(F.count_if("first").alias("n_terms"), (F.sum("n") + F.count_if("first")).alias("lang_total"))
-    groups = docs.select("lang", "source").distinct().join(used.groupBy("lang", "source").agg(F.sum("n").alias("n_words")), ["lang", "source"], "left")
-    groups = groups.join(langs, "lang", "left").withColumn("total", F.expr("coalesce(n_words, 0) + n_terms"))
-    groups = stored(groups.withColumn("absent", F.expr("1 + 1000000000 div total")))
-    block = F.pmod(F.xxhash64("term"), F.lit(used.where("first").count() // BLOCK_TERMS + 1))
-    known = used.join(groups, ["lang", "source"]).withColumns({"block": block, "share": share("n", "total"), "expected": share("lang_n", "lang_total")})
+    counts = count_terms(docs).withColumn("row", F.monotonically_increasing_id())
+    first = F.min("row").over(word)
+    counts = counts.withColumns({"in_docs": F.sum("n_docs").over(word), "lang_n": F.sum("n").over(word), "number": first, "first": F.col("row") == first})
+    used = stored(counts.where((F.col("in_docs") >= least_docs) | (F.col("term") == GROUP)).drop("row", "n_docs", "in_docs"))
+
+    is_term = F.col("term") != GROUP
+    groups = used.groupBy("lang", "source").agg(F.sum("n").alias("n_words"), F.count_if(is_term & F.col("first")).alias("firsts"), F.count_if(is_term).alias("uses"))
+    lang = Window.partitionBy("lang")
+    groups = groups.withColumns({"n_terms": F.sum("firsts").over(lang), "lang_words": F.sum("n_words").over(lang), "lang_uses": F.sum("uses").over(lang)})
+    n_blocks = F.expr(f"greatest(n_terms div {BLOCK_TERMS}, lang_uses div {BLOCK_USES}) + 1")
+    groups = groups.select("lang", "source", n_blocks.alias("n_blocks"), F.expr("n_words + n_terms").alias("total"), F.expr("lang_words + n_terms").alias("lang_total"))
+    groups = stored(groups.withColumn("absent", F.expr("1 + 1000000000 div nullif(total, 0)")))
+    known = used.where(is_term).join(groups, ["lang", "source"])
+    known = known.withColumns({"block": F.expr("pmod(xxhash64(term), n_blocks)"), "share": share("n", "total"), "expected": share("lang_n", "lang_total")})
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     cost = F.expr("(share - expected) * (share - expected) div expected")

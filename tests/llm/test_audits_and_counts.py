@@ -113,6 +113,25 @@ def test_divergence_equals_brute_force(spark, monkeypatch, block_terms):
     assert ("fr", "a", "pair", "b", 0, 1) in got
 
 
+def test_divergence_takes_few_passes(spark):
+    """Every pass costs a task for each partition, however few rows there are."""
+    docs = spark.createDataFrame([(k, "one two three " * (k % 5), "en", f"s{k % 4}", *REST) for k in range(40)], KIND)
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    tracker, group = spark.sparkContext.statusTracker(), "passes of one audit"
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup(group, group)
+        assert source_audit.audit_sources(docs).count() == 4 * 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert 5 <= sum(s is not None and s.numCompletedTasks >= 13 for s in stages) <= 16
+
+
 def test_divergence_of_no_rows(spark):
     assert source_audit.audit_sources(spark.createDataFrame([], KIND)).collect() == []
 
