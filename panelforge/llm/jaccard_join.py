@@ -95,7 +95,7 @@ def join_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     entries = stored(heads.select(F.col("doc_id").alias("grp"), "n", "m", F.posexplode("rare").alias("at", "token")))
 
     step = F.floor(F.log("n") / float(np.log(100 / similarity)))
-    pivots = entries.withColumn("step", step).groupBy("token", "step").agg(F.min_by(F.struct("grp", "n", "m", "at"), "grp").alias("p"), F.count("*").alias("k"))
+    pivots = entries.withColumn("step", step).groupBy("token", "step").agg(F.min(F.struct("grp", "n", "m", "at")).alias("p"), F.count("*").alias("k"))
     tied = entries.withColumn("step", step).join(pivots.where("k > 1"), ["token", "step"]).where("grp <> p.grp").where(_possible("n", "m", "at", "p.n", "p.m", "p.at", similarity))
     tied = tied.groupBy("grp", F.col("p.grp").alias("a")).agg(F.count("*").alias("k"))
     best = tied.groupBy("grp").agg(F.max_by("a", F.struct("k", -F.col("a"))).alias("a"))

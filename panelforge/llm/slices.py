@@ -40,37 +40,45 @@ def read_slice(group: pa.Table) -> Slice:
     return Slice(group.column("doc_id").to_numpy(), *text_bytes(group.column("text")))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as bytes, all first bytes before all second ones and so on. Spark's compression shrinks them well where neighbours are alike."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers of ``packed``."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+
+
 def shared_values(dealt: DataFrame, n: int, values_of: Callable[[Slice], np.ndarray]) -> DataFrame:
     """``slice, range, places, counts``: which of a slice's distinct values more than one document has.
 
     ``n`` is the number of ranges, and ``values_of`` gives the sorted distinct values of each document, one document after the other.
-    ``places`` are places among the slice's distinct values of one range, ``counts`` the numbers of documents. Within a range the upper
-    40 of the remaining bits are compared, so in rare cases a value counts as shared though it isn't.
+    ``places`` are places among the slice's distinct values of one range, ``counts`` the numbers of documents, both ``packed``. Within a
+    range the upper 32 of the remaining bits are compared, so about one value in a thousand counts as shared though it isn't.
     """
     bits = n.bit_length() - 1
 
     def send(group: pa.Table) -> pa.Table:
         values, counts = np.unique(values_of(read_slice(group)), return_counts=True)
         cuts = range_cuts(values, n)
-        packed = ((values << np.uint64(bits)) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
+        upper = (values << np.uint64(bits)) >> np.uint64(32)
         full = np.flatnonzero(np.diff(cuts))
-        rows = [(packed[cuts[k] : cuts[k + 1]].tobytes(), counts[cuts[k] : cuts[k + 1]].astype(np.uint32).tobytes()) for k in full]
+        rows = [(packed(upper[cuts[k] : cuts[k + 1]]), packed(counts[cuts[k] : cuts[k + 1]])) for k in full]
         return pa.table({"range": pa.array(full, pa.int64()), "slice": pa.array([group.column("slice")[0].as_py()] * len(full), pa.int64()),
                          "vals": pa.array([v for v, _ in rows], pa.binary()), "counts": pa.array([c for _, c in rows], pa.binary())})
 
     def answer(group: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(v, np.uint8).reshape(-1, 5) for v in group.column("vals").to_pylist()]
-        sizes = np.cumsum([0, *map(len, packed)])
-        values = np.zeros((sizes[-1], 8), np.uint8)
-        values[:, :5] = np.concatenate(packed)
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group.column("counts").to_pylist()])
-        order = np.argsort(values := values.view(np.uint64)[:, 0], kind="stable")
+        parts = [unpacked(v) for v in group.column("vals").to_pylist()]
+        sizes, values = np.cumsum([0, *map(len, parts)]), np.concatenate(parts)
+        counts = np.concatenate([unpacked(c) for c in group.column("counts").to_pylist()])
+        order = np.argsort(values, kind="stable")
         first = np.flatnonzero(np.concatenate(([True], values[order][1:] != values[order][:-1])))
         total = np.empty(len(values), np.uint32)
         total[order] = np.repeat(np.add.reduceat(counts[order], first), np.diff(np.append(first, len(values))))
-        places = [np.flatnonzero(total[a:b] > 1).astype(np.uint32) for a, b in zip(sizes, sizes[1:])]
-        return pa.table({"slice": group.column("slice"), "range": group.column("range"), "places": pa.array([p.tobytes() for p in places], pa.binary()),
-                         "counts": pa.array([total[a:b][p].tobytes() for a, b, p in zip(sizes, sizes[1:], places)], pa.binary())})
+        places = [np.flatnonzero(total[a:b] > 1) for a, b in zip(sizes, sizes[1:])]
+        return pa.table({"slice": group.column("slice"), "range": group.column("range"), "places": pa.array([packed(p) for p in places], pa.binary()),
+                         "counts": pa.array([packed(total[a:b][p]) for a, b, p in zip(sizes, sizes[1:], places)], pa.binary())})
 
     sent = dealt.groupBy("slice").applyInArrow(send, "range long, slice long, vals binary, counts binary")
     return sent.groupBy("range").applyInArrow(answer, "slice long, range long, places binary, counts binary")
@@ -88,5 +96,5 @@ def counts_of(values: np.ndarray, answers: pa.Table, n: int) -> tuple[np.ndarray
     distinct = np.unique(values)
     cuts, counts = range_cuts(distinct, n), np.ones(len(distinct), np.int64)
     for k, places, found in zip(*(answers.column(c).to_pylist() for c in ("range", "places", "counts"))):
-        counts[cuts[k] + np.frombuffer(places, np.uint32)] = np.frombuffer(found, np.uint32)
+        counts[cuts[k] + unpacked(places)] = unpacked(found)
     return distinct, counts

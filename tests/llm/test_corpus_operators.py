@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import GroupedData
@@ -122,6 +123,19 @@ def test_rows_between_slices_grow_with_the_corpus(spark, docs, monkeypatch):
     assert [sorted(map(repr, f(docs).collect())) for f in (passage_dedup.drop_repeated_passages, jaccard_join.join_similar)] == whole
 
 
+def test_slices_exchange_few_bytes(spark):
+    """Sorted numbers and small counts take less than half their size, compressed as Spark does between tasks."""
+    docs = spark.createDataFrame([(k, " ".join(f"w{i}" for i in range(k // 2 * 3000, k // 2 * 3000 + 3000))) for k in range(40)], "doc_id long, text string")
+    dealt, n = slices.deal(docs)
+    values_of = lambda part: np.concatenate([np.zeros(0, np.uint64), *jaccard_join.shingle_sets(part)])
+    answers = [bytes(x) for r in slices.shared_values(dealt, n, values_of).collect() for x in (r.places, r.counts)]
+    assert sum(map(len, answers)) >= 8 * 20 * 2996
+    assert sum(len(pa.compress(x, "lz4_raw", asbytes=True)) for x in answers) < 0.3 * sum(map(len, answers))
+    numbers = np.sort(np.random.default_rng(3).integers(0, 1 << 32, 8000))
+    assert len(pa.compress(slices.packed(numbers), "lz4_raw", asbytes=True)) < 3.4 * len(numbers)
+    assert (slices.unpacked(slices.packed(numbers)) == numbers).all()
+
+
 @pytest.mark.parametrize("block_windows", [1 << 20, 20])
 def test_benchmark_leaks(spark, docs, texts, block_windows):
     items = {1: " ".join(texts[60].split(" ")[5:40]), 2: "one", 3: None, 4: "", 5: texts[11], 6: "nowhere to be found in any of these texts at all"}
