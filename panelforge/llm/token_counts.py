@@ -2,25 +2,33 @@
 
 The cache is a table of ``(tokenizer, digest, n_tokens)``: the digests of the tokenizer's file and library, and of the text.
 Counting joins the digests of all texts with it, encodes one copy of every text that it lacks, and appends these counts.
+Where a tokenizer never joins words, the texts encoded together have each distinct word encoded once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.text import stored
+from panelforge.llm.text import Slice, slices_of, stored, sums, text_bytes
 from panelforge.sources.tables import TableStore, has_files
 
 CACHE = "token_counts"
-#: Characters that are encoded at a time, about, which bounds the memory that encodings take.
+#: Bytes of text, about, among which equal words are encoded once.
+COUNTED_BYTES = 32 << 20
+#: Characters and pieces of text that are encoded at a time, about, which bounds the memory that encodings take.
 ENCODED_CHARS = 1 << 20
+ENCODED_PIECES = 1 << 14
+WHITE_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0D, 0x20])
 
 
 def content(text: str = "text") -> Column:
@@ -28,25 +36,63 @@ def content(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def word_starts(definition: str) -> np.ndarray:
+    """For each byte, whether white space and this byte after it always start a new word of the tokenizer with this definition.
+
+    A byte-level tokenizer takes the last white space before a word apart from any before it, so a text cut there has the tokens
+    of its pieces. That is not so before an added token, nor before bytes that may begin further white space. All false for
+    tokenizers that split texts in other ways.
+    """
+    parts = json.loads(definition)
+    splitting, added = parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
+    starts = np.zeros(256, bool)
+    if parts.get("normalizer") or splitting.get("type") != "ByteLevel" or splitting.get("add_prefix_space", True) or not splitting.get("use_regex", True):
+        return starts
+    if any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
+        return starts
+    starts[0x21:] = True
+    starts[[0xC2, 0xE1, 0xE2, 0xE3, *(t["content"].encode()[0] for t in added if t["content"])]] = False
+    return starts
+
+
+def cut(part: Slice, starts: np.ndarray) -> np.ndarray:
+    """Where the pieces of a slice start, and its end: every document, and white space before a byte of ``starts``."""
+    places = np.zeros(len(part.data) + 1, bool)
+    places[1:-1] = starts[part.data[1:]]
+    places[:-1] = places[1:] & WHITE_SPACE[part.data]
+    places[part.offsets[part.offsets > 0] - 1] = False  # what follows is in another document
+    places[part.offsets] = True
+    return np.flatnonzero(places)
+
+
+def count_slice(tokenizer: tokenizers.Tokenizer, part: Slice, starts: np.ndarray) -> np.ndarray:
+    """Tokens of each document of a slice. Each distinct piece is encoded once."""
+    bounds = cut(part, starts)
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(part.data)).dictionary_encode()
+    counts, waiting, size = [], [], 0
+    for piece in pieces.dictionary.to_pylist():
+        waiting.append(piece)
+        size += len(piece)
+        if size >= ENCODED_CHARS or len(waiting) >= ENCODED_PIECES:
+            counts += map(len, tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
+            waiting, size = [], 0
+    counts += map(len, tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
+    return sums(np.array(counts, np.int64)[pieces.indices.to_numpy()], np.searchsorted(bounds, part.offsets))
+
+
 def encode(texts: DataFrame, definition: str) -> DataFrame:
     """``digest, n_tokens`` of every row of ``digest, text``, by the tokenizer with this definition."""
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores have tasks of their own
-        tokenizer = tokenizers.Tokenizer.from_str(shared.value)
+        tokenizer, starts = tokenizers.Tokenizer.from_str(shared.value), word_starts(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            counts, waiting, size = [], [], 0
-            for text in batch.column("text"):
-                waiting.append(text.as_py())
-                size += len(waiting[-1])
-                if size >= ENCODED_CHARS:
-                    counts += map(len, tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
-                    waiting, size = [], 0
-            counts += map(len, tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
-            yield pa.RecordBatch.from_pydict({"digest": batch.column("digest"), "n_tokens": pa.array(counts, pa.int64())})
+            parts = slices_of(np.arange(len(batch)), *text_bytes(batch.column("text")), COUNTED_BYTES)
+            counts = [np.zeros(0, np.int64), *(count_slice(tokenizer, part, starts) for part in parts)]
+            yield pa.RecordBatch.from_pydict({"digest": batch.column("digest"), "n_tokens": pa.array(np.concatenate(counts))})
 
     return texts.select("digest", "text").mapInArrow(count, "digest binary, n_tokens long")
 
@@ -58,7 +104,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, store: TableStore) -> Dat
     to a text and none are cut off. ``n_bytes`` is the text's size in UTF-8. The cache is a folder of ``store`` that only grows; counts in it are
     never computed again, and runs side by side may both append the same ones.
 
-    Null and empty texts have 0 tokens. Repeated ids, and ids that are null, give one row each. A text is encoded as a whole.
+    Null and empty texts have 0 tokens. Repeated ids, and ids that are null, give one row each. The counts are those of
+    texts encoded as a whole.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()

@@ -7,10 +7,13 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
 from panelforge.llm import periodic_runs, queries, source_audit, token_counts
+from panelforge.llm.text import slices_of, text_bytes
 from panelforge.sources.tables import TableStore
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -163,6 +166,39 @@ def test_token_counts_are_cached_by_content(spark, tmp_path, monkeypatch, tokeni
     assert encoded == ["new"]
 
 
+class Recording:
+    """A tokenizer that keeps what it was given."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
+        self.tokenizer, self.given = tokenizer, []
+
+    def encode_batch_fast(self, texts: list[str], **options: bool) -> list[tokenizers.Encoding]:
+        self.given += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_equal_words_are_encoded_once(tokenizer_file):
+    rng = random.Random(13)
+    words = ["a", "the", "it's", "'s", "é", "дом", "字", "🙂", "42", "<", "<|endoftext|>", "<|endof", "...", "\x00", "\x1c", "\x7f", "\u0301", "«x»", "\ufeff"]
+    gaps = ["", " ", " ", "  ", "   ", "\n", "\n\n", " \n", "\r\n", "\t", "\x0b", "\x0c ", "\x85", "\xa0", " \xa0", "\xa0 ", "\u2003 ", "\u2028", "\u3000", "\u1680 ", "\u180e"]
+    # Made up for the test, with incomplete special strings and rare white space.
+    texts = ["", "ends in spaces  ", "x", " ", " ", "y", *("".join(rng.choice(gaps) + rng.choice(words) for _ in range(rng.randint(0, 12))) + rng.choice(gaps) for _ in range(20000))]
+    for name in (tokenizer_file, os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json")):
+        with open(name, encoding="utf-8") as file:
+            definition = file.read()
+        plain = tokenizers.Tokenizer.from_str(definition)
+        (part,) = slices_of(np.arange(len(texts)), *text_bytes(pa.array(texts)), 1 << 30)
+        counts = token_counts.count_slice(plain, part, token_counts.word_starts(definition))
+        assert counts.tolist() == [len(plain.encode(t, add_special_tokens=False).ids) for t in texts]
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    recording = Recording(tokenizers.Tokenizer.from_str(definition))
+    (part,) = slices_of(np.arange(2), *text_bytes(pa.array(["one two three " * 1000, "three two one " * 1000])))
+    assert token_counts.count_slice(recording, part, token_counts.word_starts(definition)).tolist() == [3001, 3001]
+    assert sorted(recording.given) == [" one", " one ", " three", " three ", " two", "one", "three"]
+
+
 def test_another_tokenizer_has_counts_of_its_own(spark, tmp_path, tokenizer_file):
     store, docs = TableStore(spark, str(tmp_path / "cache")), spark.createDataFrame([(1, "  Some  Words  ")], "doc_id long, text string")
     other = os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json")
